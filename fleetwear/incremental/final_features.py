@@ -69,7 +69,7 @@ class FinalFeatureLog:
             return
         before = self.state_after(batch - 1)
         feed, too_late = feed.where(has_keys()), _is_settled(before.frontier)
-        rows = before.open_rows.unionByName(feed.where(~too_late))
+        rows = before.open_rows.unionByName(feed.where(~too_late | (F.col("kind") == "maintenance")))
         telemetry, errors, maintenance = split_feed(rows)
         axis = TickAxis.of(telemetry)
         frontier = max(filter(None, [before.frontier, self._frontier(axis)]), default=None)

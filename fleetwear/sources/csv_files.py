@@ -2,16 +2,34 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwear.functions.csv import LINE_END
-from fleetwear.schemas import INPUTS, KEYS
+from fleetwear.schemas import INPUTS, KEYS, TABLES
 from fleetwear.sources.csv_lines import parse_chunks
+from fleetwear.sources.tables import is_parquet, read_table
 
 CHUNK_LINES = 10_000
 
 
+def read_landed_files(spark: SparkSession, location: str) -> DataFrame:
+    """Reads a table of files, or the CSV files under a folder, whose names then start with their kind.
+
+    A file's id is made of its modification time and a hash of its path, so it rises with arrival and stays
+    the same from run to run.
+    """
+    if is_parquet(spark, location):
+        return read_table(spark, location, TABLES["csv_files"])
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.csv")
+    return reader.load(location).selectExpr(
+        "shiftleft(unix_seconds(modificationTime), 31) + shiftrightunsigned(xxhash64(path), 33) AS file_id",
+        "regexp_extract(path, '/([a-z]*)[^/]*$') AS kind",
+        "path AS file_name",
+        "CAST(content AS STRING) AS csv_text",
+    )
+
+
 def parse_files(
     files: DataFrame, kinds: Sequence[str] | None = None, chunk_lines: int = CHUNK_LINES
 ) -> DataFrame:

@@ -1,8 +1,11 @@
 import os
+from functools import partial
 
 import pytest
 
 from fleetwear.session import build_session
+from fleetwear.sources.tables import InputPaths, read_inputs, small_table
+from tests.samples import unruly_fleet, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -13,6 +16,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/New_York",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -28,3 +32,25 @@ def data_dir():
 @pytest.fixture(scope="session")
 def tiny_data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def unruly_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("unruly"), unruly_fleet())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def fleet(spark, unruly_dir):
+    """The five raw inputs of the unruly fleet."""
+    return read_inputs(spark, InputPaths.in_folder(unruly_dir))
+
+
+@pytest.fixture(scope="session")
+def table(spark):
+    """Makes a DataFrame of some tuples and a schema."""
+    return partial(small_table, spark)
