@@ -11,9 +11,11 @@ def each(template: str, names: Iterable, separator: str = ", ") -> str:
 
 
 HAS_KEYS = "machineid IS NOT NULL AND datetime IS NOT NULL"
-NUMBER = "(CASE WHEN NOT isnan(@::DOUBLE) THEN @::DOUBLE END)"
 BIN_END = "(time_bucket(INTERVAL 3 HOUR, datetime) + INTERVAL 3 HOUR)"
 
+# NaN is told by its text, because DuckDB answers numeric tests from Parquet statistics, which leave NaN out.
+NUMBER = "(CASE WHEN @::VARCHAR NOT LIKE '%nan' THEN @::DOUBLE END)"
+
 INSTANT_MEANS = f"""
 SELECT machineid, datetime, {each(f"avg({NUMBER}) AS @", SENSORS)}
 FROM telemetry WHERE {HAS_KEYS} GROUP BY ALL

@@ -8,6 +8,7 @@ LINE_END = r"\r?\n"
 
 # The ways in which a field says that it has no value.
 NULL_WORDS = ["", "NA", "NaN"]
+_USUAL_NULL_WORDS = ["", "na", "n/a", "<na>", "nan", "nat", "none", "null"]
 
 # What a field of each type must look like. Spark's casts alone would also take padded text, "1d" or "2015".
 _INTEGER = r"\A[+-]?[0-9]+\z"
@@ -54,7 +55,10 @@ def try_parse(text: Column, kind: DataType) -> Column:
 
 
 def parse(text: Column, kind: DataType, what: str) -> Column:
-    """Like `try_parse`, but malformed text stops the job with an error that names `what` and the text."""
+    """Like `try_parse`, but malformed text stops the job with an error that names `what` and the text.
+
+    As one field can stop a whole job, all the usual words for a missing value are accepted, in any case.
+    """
     expected = "yyyy-MM-dd HH:mm:ss time" if kind == TimestampNTZType() else kind.simpleString()
     complaint = F.concat(F.lit(f"Malformed value in {what}: '"), text, F.lit(f"' is not a valid {expected}"))
-    return F.when(text.isNotNull(), F.coalesce(try_parse(text, kind), F.raise_error(complaint)))
+    return F.coalesce(try_parse(text, kind), F.when(~F.lower(text).isin(_USUAL_NULL_WORDS), F.raise_error(complaint)))

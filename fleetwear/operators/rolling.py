@@ -74,7 +74,7 @@ def roll(
     width = 1
     for step, parts in enumerate(steps):
         alongside = running if step == 0 else spanning if step == len(steps) - 1 else []
-        blocks = _pool(blocks, measures, width, parts, alongside)
+        blocks = _pool(blocks, measures if parts > 1 else [], width, parts, alongside)
         width *= parts
     results = {
         **{f"{name}mean_{label}": f"{name}_mean{length}" for name in measures},

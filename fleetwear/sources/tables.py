@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
 from fleetwear import schemas
-from fleetwear.functions.csv import field_text, parse
+from fleetwear.functions.csv import parse
 from fleetwear.functions.time import TIME_FORMAT
 from fleetwear.functions.values import present
 from fleetwear.sources import filesystem
@@ -89,7 +89,7 @@ def _convert(found: StructField, declared: StructField, path: str) -> Column:
     if found.dataType == declared.dataType:
         return column
     if found.dataType == StringType():
-        return parse(field_text(column), declared.dataType, f"column {declared.name} of {path}")
+        return parse(column, declared.dataType, f"column {declared.name} of {path}")
     return column.cast(declared.dataType)
 
 

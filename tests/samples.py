@@ -41,7 +41,7 @@ def zipped(members: dict[str, str], method: int = zipfile.ZIP_DEFLATED) -> bytes
 
 
 def dataset_csv(rows: list[tuple]) -> str:
-    lines = [DATASET.names, *[["" if value is None else str(value) for value in row] for row in rows]]
+    lines = [DATASET.names, *[["" if value is None else str(value).replace("nan", "NaN") for value in row] for row in rows]]
     return "".join(",".join(line) + "\n" for line in lines)
 
 
