@@ -15,10 +15,7 @@ _SERIES = ["split", "machineid", "comp"]
 
 def _moments(predictions: DataFrame) -> DataFrame:
     """One row per split, machine, component and time at which it was `predicted` to fail, `failed`, or both."""
-    roles = [
-        {"comp": F.col("predicted_failure"), "is_prediction": F.lit(True)},
-        {"comp": F.col("failure"), "is_prediction": F.lit(False)},
-    ]
+    roles = [{"comp": "predicted_failure", "is_prediction": "true"}, {"comp": "failure", "is_prediction": "false"}]
     about_component = F.col("predicted_failure").isin(COMPONENTS) | F.col("failure").isin(COMPONENTS)
     return (
         predictions.where(has_keys() & about_component)
@@ -81,31 +78,29 @@ def warning_times(predictions: DataFrame, lookback: timedelta = DAY) -> DataFram
     Failures are not joined to their warnings. Each puts a marker at both ends of its period among the
     warnings in time order: a running count at the two gives the number, and the first sees the earliest.
     """
-    time = F.col("datetime")
     opens, warns, closes = range(3)
     marks = [
-        {"at": time - F.lit(lookback), "role": F.lit(opens), "applies": F.expr("own AND failed")},
-        {"at": time, "role": F.lit(warns), "applies": F.col("predicted")},
-        {"at": time, "role": F.lit(closes), "applies": F.expr("own AND failed")},
+        {"moment": "period_start", "role": f"{opens}", "applies": "own AND failed"},
+        {"moment": "datetime", "role": f"{warns}", "applies": "predicted"},
+        {"moment": "datetime", "role": f"{closes}", "applies": "own AND failed"},
     ]
     timeline = (
         overlapping_blocks(_moments(predictions), back=lookback)
+        .withColumn("period_start", F.col("datetime") - F.lit(lookback))
         .select(*_SERIES, "block", "datetime", rows_of(marks))
         .where("applies")
     )
-    role = F.col("role")
-    warning = F.when(role == warns, time)
+    warning = F.when(F.col("role") == warns, F.col("datetime"))
     block = Window.partitionBy(*_SERIES, "block")
-    markers = timeline.withColumns(
-        {
-            "so_far": F.count(warning).over(block.orderBy("at", "role")),
-            "next_warning": F.min(warning).over(block.orderBy(F.desc("at"), F.desc("role"))),
-        }
-    ).where(role != warns)
-    failures = markers.groupBy(*_SERIES, "block", "datetime").agg(
-        (F.max("so_far") - F.min("so_far")).alias("warning_count"), F.min("next_warning").alias("first_warning")
-    )
-    lead_hours = F.when(F.col("warning_count") > 0, elapsed("first_warning", time, HOUR))
-    return failures.select(
-        "split", "machineid", "datetime", F.col("comp").alias("failure"), "warning_count", lead_hours.alias("lead_hours")
+    seen_from_markers = {
+        "so_far": F.count(warning).over(block.orderBy("moment", "role")),
+        "next_warning": F.min(warning).over(block.orderBy(F.desc("moment"), F.desc("role"))),
+    }
+    return (
+        timeline.withColumns(seen_from_markers)
+        .where(F.col("role") != warns)
+        .groupBy("split", "machineid", "datetime", F.col("comp").alias("failure"), "block")
+        .agg(F.expr("max(so_far) - min(so_far) AS warning_count"), F.min("next_warning").alias("first_warning"))
+        .withColumn("lead_hours", F.when(F.col("warning_count") > 0, elapsed("first_warning", "datetime", HOUR)))
+        .drop("block", "first_warning")
     )

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwear.functions.values import share
+from fleetwear.functions.values import rows_of, share, sql_strings
 from fleetwear.schemas import LABELS
 
 # The metrics of the full report in their order, with the titles under which they are presented.
@@ -43,6 +43,11 @@ BASELINES = [name for name in METRICS if name.startswith(("majority_", "random_"
 COUNTS = ["actual_rows", "predicted_rows", "correct_rows"]
 
 
+def precision_and_recall() -> dict[str, Column]:
+    """Both scores from the `COUNTS` of a label, each 0 for a zero divisor."""
+    return {"precision": share("correct_rows", "predicted_rows"), "recall": share("correct_rows", "actual_rows")}
+
+
 class Evaluation:
     """The metrics of each group of predictions, such as each split.
 
@@ -57,57 +62,40 @@ class Evaluation:
         weight: str | None = None,
     ):
         self.by, self.labels = list(by), list(labels)
-        self._places = range(1, len(self.labels) + 1)
+        self._places = {place: sql_strings([label]) for place, label in enumerate(self.labels, 1)}
         # A value is coded by its place among the labels, from 1; all other values and null share the code 0.
-        coded = predictions.select(
+        coded = predictions.selectExpr(
             *self.by,
-            self._code("failure").alias("actual"),
-            self._code("predicted_failure").alias("predicted"),
-            (F.col(weight) if weight else F.lit(1)).cast("long").alias("weight"),
+            f"coalesce(array_position(array({sql_strings(labels)}), failure), 0) AS actual",
+            f"coalesce(array_position(array({sql_strings(labels)}), predicted_failure), 0) AS predicted",
+            f"bigint({weight or 1}) AS weight",
         )
         self._groups = coded.groupBy(*self.by)
 
-    def _code(self, name: str) -> Column:
-        return F.coalesce(F.array_position(F.lit(self.labels), F.col(name)), F.lit(0))
-
-    def _label(self, place: str) -> Column:
-        return F.element_at(F.lit(self.labels), F.col(place))
-
-    def _unfold(self, rows: list[dict[str, str]]) -> DataFrame:
-        """Per group, one output row for each of `rows`, which give their columns as aggregate SQL."""
-        structs = [", ".join(f"{sql} AS {name}" for name, sql in row.items()) for row in rows]
-        table = F.expr(f"array({', '.join(f'struct({fields})' for fields in structs)})")
-        return self._groups.agg(table.alias("table")).select(*self.by, F.inline("table"))
-
     def confusion_matrix(self) -> DataFrame:
         """The `row_count` of every pair of an `actual` and a `predicted` label, zeros included."""
         cells = [
-            {"a": str(a), "p": str(p), "row_count": _rows(f"actual = {a} AND predicted = {p}")}
-            for a in self._places
-            for p in self._places
+            {"actual": actual, "predicted": predicted, "row_count": _rows(f"actual = {a} AND predicted = {p}")}
+            for a, actual in self._places.items()
+            for p, predicted in self._places.items()
         ]
-        names = [self._label("a").alias("actual"), self._label("p").alias("predicted")]
-        return self._unfold(cells).select(*self.by, *names, "row_count")
+        return self._groups.agg(rows_of(cells))
 
     def _per_label(self) -> DataFrame:
         counts = [
             {
-                "place": str(place),
+                "label": label,
+                "place": f"{place}",
                 "actual_rows": _rows(f"actual = {place}"),
                 "predicted_rows": _rows(f"predicted = {place}"),
                 "correct_rows": _rows(f"actual = {place} AND predicted = {place}"),
                 "matrix_actual": _rows(f"actual = {place} AND predicted > 0"),
                 "matrix_predicted": _rows(f"actual > 0 AND predicted = {place}"),
             }
-            for place in self._places
+            for place, label in self._places.items()
         ]
-        scores = {
-            "label": self._label("place"),
-            "precision": share("correct_rows", "predicted_rows"),
-            "recall": share("correct_rows", "actual_rows"),
-        }
         f1 = F.expr("try_divide(2 * precision * recall, precision + recall)")
-        return self._unfold(counts).withColumns(scores).withColumn("f1", f1)
+        return self._groups.agg(rows_of(counts)).withColumns(precision_and_recall()).withColumn("f1", f1)
 
     def class_metrics(self) -> DataFrame:
         """Each label's counts, precision and recall (0 for a zero divisor) and F1 (null if both are 0)."""

@@ -98,12 +98,7 @@ def anomalies(telemetry: DataFrame, threshold: float = 4.0, min_deviation: float
     previous = [f"{lagged(name, 1)} AS {name}" for name in STATS_24H]
     adjoining = f"own AND {lagged('tick', 1)} = tick - 1 AS has_baseline"
     per_sensor = [
-        {
-            "sensor": F.lit(name),
-            "reading": F.col(name),
-            "baseline_mean": F.col(f"{name}mean_24h"),
-            "baseline_sd": F.col(f"{name}sd_24h"),
-        }
+        {"sensor": f"'{name}'", "reading": name, "baseline_mean": f"{name}mean_24h", "baseline_sd": f"{name}sd_24h"}
         for name in SENSORS
     ]
     return (

@@ -1,12 +1,16 @@
-"""Expressions that split CSV lines into fields and give the fields their types."""
+"""Spark SQL that splits CSV lines into fields and gives the fields their types.
+
+These functions take and return SQL text. A dataset needs several hundred such expressions, and text reaches
+the JVM in one call where `Column` objects take a dozen for each operator.
+"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, StringType, TimestampNTZType
 
+from fleetwear.functions.values import sql_strings
+
 LINE_END = r"\r?\n"
 
-# The ways in which a field says that it has no value.
+# The ways in which a field of a landed file says that it has no value, and the ways that other tools do.
 NULL_WORDS = ["", "NA", "NaN"]
 _USUAL_NULL_WORDS = ["", "na", "n/a", "<na>", "nan", "nat", "none", "null"]
 
@@ -22,43 +26,50 @@ _SHAPES = {
 # A comma and the field after it. Possessive repeats keep the match linear on lines of any length.
 _COMMA_AND_FIELD = r',((?:[^,"]++|"[^"]*+"?)*+)'
 
-
-def _unquote(field: Column) -> Column:
-    inner = F.substring(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+_UNQUOTE = """field -> IF(field LIKE '"%"', replace(substring(field, 2, length(field) - 2), '""', '"'), field)"""
 
 
-def split_fields(line: Column) -> Column:
+def split_fields(line: str) -> str:
     """The fields of a line: split at commas outside double quotes, unquoted and never trimmed."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD), 1)
-    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
+    quoted = f"transform(regexp_extract_all(',' || {line}, r'{_COMMA_AND_FIELD}'), {_UNQUOTE})"
+    return f"""IF(contains({line}, '"'), {quoted}, split({line}, ','))"""
 
 
-def header_names(line: Column) -> Column:
+def header_names(line: str) -> str:
     """The column names on a header line, in lower case and without a byte order mark."""
-    return split_fields(F.lower(F.regexp_replace(line, "\\A\ufeff", "")))
+    return split_fields(rf"lower(regexp_replace({line}, r'\A\x{{FEFF}}', ''))")
+
+
+def has_columns(names: str, columns: list[str]) -> str:
+    """Whether an array of header names includes all the columns."""
+    return f"size(array_except(array({sql_strings(columns)}), {names})) = 0"
 
 
-def field_text(field: Column) -> Column:
+def field_text(field: str) -> str:
     """A field's text, or null if it stands for a missing value."""
-    return F.when(~field.isin(NULL_WORDS), field)
+    return f"IF({field} IN ({sql_strings(NULL_WORDS)}), NULL, {field})"
 
 
-def try_parse(text: Column, kind: DataType) -> Column:
+def try_parse(text: str, kind: DataType) -> str:
     """The value that a text spells out, or null if it is not a well-formed, finite value of the type."""
     if kind == StringType():
         return text
-    value = text.try_cast(kind)
+    value = f"try_cast({text} AS {kind.simpleString()})"
+    if kind not in _SHAPES:
+        return value
+    well_formed = f"{text} RLIKE r'{_SHAPES[kind]}'"
     if kind == DoubleType():
-        value = F.when(F.abs(value) < float("inf"), value)
-    return F.when(text.rlike(_SHAPES[kind]), value)
+        well_formed += f" AND abs({value}) < double('Infinity')"
+    return f"IF({well_formed}, {value}, NULL)"
 
 
-def parse(text: Column, kind: DataType, what: str) -> Column:
+def parse(text: str, kind: DataType, what: str) -> str:
     """Like `try_parse`, but malformed text stops the job with an error that names `what` and the text.
 
     As one field can stop a whole job, all the usual words for a missing value are accepted, in any case.
     """
     expected = "yyyy-MM-dd HH:mm:ss time" if kind == TimestampNTZType() else kind.simpleString()
-    complaint = F.concat(F.lit(f"Malformed value in {what}: '"), text, F.lit(f"' is not a valid {expected}"))
-    return F.coalesce(try_parse(text, kind), F.when(~F.lower(text).isin(_USUAL_NULL_WORDS), F.raise_error(complaint)))
+    message = sql_strings([f"Malformed value in %s: '%s' is not a valid {expected}", what])
+    complain = f"raise_error(format_string({message}, {text}))"
+    has_value = f"lower({text}) NOT IN ({sql_strings(_USUAL_NULL_WORDS)})"
+    return f"coalesce({try_parse(text, kind)}, IF({has_value}, {complain}, NULL))"

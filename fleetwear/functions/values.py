@@ -1,11 +1,16 @@
 """Expressions for missing values, codes and ratios."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def sql_strings(texts: Iterable[str]) -> str:
+    """Texts as SQL literals, separated by commas."""
+    return ", ".join("'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" for text in texts)
+
+
 def present(name: str) -> Column:
     """A numeric column as doubles, with NaN turned into null so that aggregates skip it."""
     return F.expr(f"nanvl(CAST(`{name}` AS DOUBLE), NULL)")
@@ -28,8 +33,7 @@ def last_present(name: str, order: str) -> Column:
 
 def code_counts(name: str, codes: Sequence[str], suffix: str = "") -> list[Column]:
     """Aggregates: per code, the number of rows that hold exactly that code, as `<code><suffix>`."""
-    column = F.col(name)
-    return [F.count_if(column == code).alias(code + suffix) for code in codes]
+    return [F.expr(f"count_if(`{name}` = {sql_strings([code])}) AS `{code}{suffix}`") for code in codes]
 
 
 def one_hot(name: str, levels: Sequence[str]) -> Column:
@@ -44,11 +48,7 @@ def share(part: str, whole: str) -> Column:
     return F.expr(f"coalesce(try_divide(`{part}`, `{whole}`), 0D)")
 
 
-def named(columns: Mapping[str, Column]) -> list[Column]:
-    """The columns under the names that they are listed by."""
-    return [column.alias(name) for name, column in columns.items()]
-
-
-def rows_of(rows: Sequence[Mapping[str, Column]]) -> Column:
-    """Generator: turns one row into several, each given as its columns by name."""
-    return F.inline(F.array(*[F.struct(*named(row)) for row in rows]))
+def rows_of(rows: Iterable[Mapping[str, str]]) -> Column:
+    """Generator: turns one row or group into several rows, each given as the SQL of its columns by name."""
+    structs = [", ".join(f"{sql} AS `{name}`" for name, sql in row.items()) for row in rows]
+    return F.expr(f"inline(array({', '.join(f'struct({fields})' for fields in structs)}))")

@@ -36,12 +36,12 @@ def precursor_shares(errors: DataFrame, failures: DataFrame, within: timedelta =
     }
     pairs = [
         {
-            "errorid": F.lit(code),
-            "comp": F.lit(comp),
-            "error_count": F.count(code),
-            "errors_followed": F.expr(f"count(IF(before_{comp}, {code}, NULL))"),
-            "failure_count": F.count(comp),
-            "failures_preceded": F.expr(f"count(IF(after_{code}, {comp}, NULL))"),
+            "errorid": f"'{code}'",
+            "comp": f"'{comp}'",
+            "error_count": f"count({code})",
+            "errors_followed": f"count(IF(before_{comp}, {code}, NULL))",
+            "failure_count": f"count({comp})",
+            "failures_preceded": f"count(IF(after_{code}, {comp}, NULL))",
         }
         for code, comp in product(ERROR_CODES, COMPONENTS)
     ]

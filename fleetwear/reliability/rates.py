@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwear.functions.time import HOUR, period_number
-from fleetwear.functions.values import code_counts, has_keys, rows_of
+from fleetwear.functions.values import has_keys, rows_of
 from fleetwear.schemas import COMPONENTS, KEYS
+from fleetwear.sources.scratch import materialize
 
 
 def distinct_failures(failures: DataFrame) -> DataFrame:
@@ -29,29 +30,21 @@ def failure_rates(telemetry: DataFrame, failures: DataFrame, machines: DataFrame
             F.max("datetime").alias("last_at"),
         )
     )
-    while_monitored = F.when(F.col("datetime").between(F.col("first_at"), F.col("last_at")), F.col("comp"))
-    per_machine = (
-        monitored.join(distinct_failures(failures), "machineid", "left")
-        .withColumn("comp", while_monitored)
-        .groupBy("machineid", "hours")
-        .agg(*code_counts("comp", COMPONENTS))
-    )
-    per_model = (
-        per_machine.join(machines, "machineid", "left")
+    fleet = materialize(monitored.join(machines.select("machineid", "model"), "machineid", "left"))
+    # Failures go straight into the aggregate by model, so adaptive execution is free to split this join.
+    failed = distinct_failures(failures).join(fleet, "machineid").where("datetime BETWEEN first_at AND last_at")
+    per_component = [
+        {
+            "comp": f"'{comp}'",
+            "machine_count": "count(hours)",
+            "monitored_hours": "sum(hours)",
+            "failure_count": f"count_if(comp = '{comp}')",
+        }
+        for comp in COMPONENTS
+    ]
+    return (
+        fleet.unionByName(failed.select("model", "comp"), allowMissingColumns=True)
         .groupBy("model")
-        .agg(
-            F.count("*").alias("machine_count"),
-            F.sum("hours").alias("monitored_hours"),
-            *[F.sum(comp).alias(comp) for comp in COMPONENTS],
-        )
-    )
-    per_component = rows_of([{"comp": F.lit(comp), "failure_count": F.col(comp)} for comp in COMPONENTS])
-    rates = per_model.select("model", "machine_count", "monitored_hours", per_component)
-    return rates.selectExpr(
-        "model",
-        "comp",
-        "machine_count",
-        "monitored_hours",
-        "failure_count",
-        "1000 * failure_count / monitored_hours AS per_1000_hours",
+        .agg(rows_of(per_component))
+        .withColumn("per_1000_hours", F.expr("1000 * failure_count / monitored_hours"))
     )

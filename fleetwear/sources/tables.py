@@ -4,8 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, fields
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -81,16 +80,14 @@ def _conform(df: DataFrame, schema: StructType, path: str) -> DataFrame:
     missing = [name for name in schema.names if name not in found]
     if missing:
         raise SchemaError(f"{path} lacks the column(s) {', '.join(missing)}; it has {', '.join(df.columns)}")
-    return df.select(*[_convert(found[field.name], field, path).alias(field.name) for field in schema])
+    return df.selectExpr(*[f"{_convert(found[field.name], field, path)} AS `{field.name}`" for field in schema])
 
 
-def _convert(found: StructField, declared: StructField, path: str) -> Column:
-    column = F.col(f"`{found.name}`")
-    if found.dataType == declared.dataType:
-        return column
-    if found.dataType == StringType():
+def _convert(found: StructField, declared: StructField, path: str) -> str:
+    column = f"`{found.name}`"
+    if found.dataType == StringType() != declared.dataType:
         return parse(column, declared.dataType, f"column {declared.name} of {path}")
-    return column.cast(declared.dataType)
+    return f"CAST({column} AS {declared.dataType.simpleString()})"
 
 
 def read_dataset(spark: SparkSession, path: str, schema: StructType = schemas.DATASET) -> DataFrame:
