@@ -36,8 +36,11 @@ def earliest(columns: Sequence[str], order: str) -> list[Column]:
 
 
 def resample(instants: DataFrame, width: timedelta = BIN) -> GroupedData:
-    """Groups rows by machine and bin [T - width, T), with T as the `datetime`. Empty bins give no group."""
-    return instants.groupBy("machineid", bin_end("datetime", width).alias("datetime"))
+    """Groups one row per machine and time by machine and bin [T - width, T), with T as the `datetime`.
+
+    A bin's few rows lie in different partitions, so aggregating before the shuffle would only make them wider.
+    """
+    return instants.withColumn("datetime", bin_end("datetime", width)).repartition(*KEYS).groupBy(*KEYS)
 
 
 def resample_blocks(rolled: DataFrame, *aggregates: Column) -> DataFrame:

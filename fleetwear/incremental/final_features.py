@@ -3,7 +3,7 @@
 import json
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,10 +26,9 @@ _FEED_KINDS = ["telemetry", "errors", "maintenance"]
 
 def as_feed(telemetry: DataFrame, errors: DataFrame, maintenance: DataFrame) -> DataFrame:
     """The three inputs, as tables or as streams, in one with the schema `FEED`."""
-    first, *others = [rows.withColumn("kind", F.lit(k)) for rows, k in zip((telemetry, errors, maintenance), _FEED_KINDS)]
-    for rows in others:
-        first = first.unionByName(rows, allowMissingColumns=True)
-    return first.select(*FEED.names)
+    inputs = zip(_FEED_KINDS, (telemetry, errors, maintenance))
+    tagged = [rows.withColumn("kind", F.lit(kind)) for kind, rows in inputs]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged).select(*FEED.names)
 
 
 def split_feed(feed: DataFrame) -> list[DataFrame]:

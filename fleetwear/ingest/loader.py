@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
+from fleetwear.ingest.register import newest_entries
 from fleetwear.schemas import INPUTS, struct
 from fleetwear.session import concurrently
 from fleetwear.sources.csv_files import file_statuses, parse_files
 from fleetwear.sources.csv_lines import good_lines, rejects
 from fleetwear.sources.scratch import cached
 from fleetwear.sources.stored import BatchLog
+from fleetwear.sources.tables import Inputs
 
 _PLACE = struct(file_id=LongType(), line_no=LongType())
 _REJECTS = struct(_PLACE, kind=StringType(), reason=StringType(), raw_line=StringType())
@@ -41,15 +43,21 @@ class CsvLoader:
     def load_batch(self, batch: int, files: DataFrame) -> None:
         """Loads files as a numbered batch. Each is parsed once, whatever the number of tables."""
         with cached(parse_files(files, list(self._tables))) as parsed:
-            good = good_lines(parsed)
-            writes = [partial(log.write, batch, good.where(F.col("kind") == kind)) for kind, log in self._tables.items()]
-            concurrently(files.sparkSession, [*writes, partial(self._rejects.write, batch, rejects(parsed, "file_id"))])
+            outputs = {log: good_lines(parsed).where(F.col("kind") == kind) for kind, log in self._tables.items()}
+            outputs[self._rejects] = rejects(parsed, "file_id")
+            concurrently(files.sparkSession, [partial(log.write, batch, rows) for log, rows in outputs.items()])
             self._files.write(batch, file_statuses(parsed))
 
     def rows(self, kind: str) -> DataFrame:
         """The good lines of one kind, each with its `file_id` and `line_no`."""
         return self._tables[kind].read(self._files.batches())
 
+    def inputs(self) -> Inputs:
+        """The tables of all five kinds as inputs of the feature job, with each machine's newest entry."""
+        tables = {kind: self.rows(kind) for kind in INPUTS}
+        tables["machines"] = newest_entries(tables["machines"])
+        return Inputs(**{kind: rows.drop(*_PLACE.names) for kind, rows in tables.items()})
+
     def rejects(self) -> DataFrame:
         """The bad lines with their reasons. An unusable file appears as its line 1."""
         return self._rejects.read(self._files.batches())

@@ -5,15 +5,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetwear.features.table import build_dataset
 from fleetwear.ingest import exports
 from fleetwear.ingest.loader import CsvLoader, quarantine
 from fleetwear.ingest.register import MachineRegister
 from fleetwear.plans.feature_job import DEFAULT_PERIOD
+from fleetwear.schemas import DATASET
 from fleetwear.sources import archives
 from fleetwear.sources.csv_files import file_statuses, parse_files
 from fleetwear.sources.csv_lines import rejects
 from fleetwear.sources.scratch import new_folder
-from fleetwear.sources.tables import load, read_dataset
+from fleetwear.sources.tables import load, read_csv
 
 
 def validate_csv_files(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -43,6 +45,13 @@ def ingest_event_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reduce(DataFrame.union, [table.select(*columns) for table in tables])
 
 
+def landed_files_dataset(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Loads the landed files of all five kinds, and returns the labelled feature rows of their machines."""
+    loader = CsvLoader(spark, new_folder(spark, "ingest"))
+    loader.load(load(spark, sf_dir, "csv_files"))
+    return build_dataset(loader.inputs())
+
+
 def upsert_machine_register(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stores the register, merges the landed machine files into it and returns it."""
     register = MachineRegister(spark, new_folder(spark, "register"))
@@ -70,7 +79,7 @@ def export_dataset_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Writes the default period of the training set as CSV and returns what the training job would read."""
     path = new_folder(spark, "dataset")
     exports.export_period(load(spark, sf_dir, "training_set"), path, *DEFAULT_PERIOD)
-    return read_dataset(spark, path)
+    return read_csv(spark, path, DATASET)
 
 
 def sorted_telemetry_export(spark: SparkSession, sf_dir: str) -> DataFrame:

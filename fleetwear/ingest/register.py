@@ -12,6 +12,12 @@ from fleetwear.sources.stored import KeyedTable
 _ENTRIES = struct(MACHINES, file_id=LongType(), line_no=LongType(), action=StringType())
 
 
+def newest_entries(lines: DataFrame) -> DataFrame:
+    """Each machine's last line in its newest file. Tasks drop their older lines before the shuffle."""
+    recency = F.row_number().over(Window.partitionBy("machineid").orderBy(F.desc("file_id"), F.desc("line_no")))
+    return lines.withColumn("recency", recency).where("recency = 1").drop("recency")
+
+
 class MachineRegister:
     """One row per machine, with the file and line that its values come from.
 
@@ -32,8 +38,7 @@ class MachineRegister:
 
         A line takes effect only if it is newer than the one stored, so files may come again or out of order.
         """
-        recency = F.row_number().over(Window.partitionBy("machineid").orderBy(F.desc("file_id"), F.desc("line_no")))
-        newest = good_lines(parse_files(files, ["machines"])).withColumn("recency", recency).where("recency = 1")
+        newest = newest_entries(good_lines(parse_files(files, ["machines"])))
         stored = self.table.read().selectExpr("machineid", "struct(file_id, line_no) AS source", "action AS was")
         changes = (
             newest.join(stored, "machineid", "left")

@@ -1,6 +1,6 @@
 """What the ingestion queries return, stated plainly in DuckDB SQL over views named after the tables."""
 
-from fleetwear.features.sql import NUMBER, each
+from fleetwear.features.sql import LABELED_DATASET, NUMBER, each
 from fleetwear.schemas import FEATURES, INPUTS, SENSORS
 
 _COLUMNS = ["datetime", "machineid", *SENSORS, "errorid", "comp", "failure", "model", "age"]
@@ -68,15 +68,27 @@ SELECT file_id, line_no, kind, datetime::TIMESTAMP AS datetime, machineid::BIGIN
 FROM ({_LINES}) WHERE reason IS NULL AND kind IN ('errors', 'maintenance', 'failures')
 """
 
+_NEWEST_ENTRIES = f"""
+SELECT DISTINCT ON (machineid) *
+FROM (SELECT machineid::BIGINT AS machineid, model, age::INT AS age, file_id, line_no
+      FROM ({_LINES}) WHERE reason IS NULL AND kind = 'machines')
+ORDER BY file_id DESC, line_no DESC
+"""
+
 MERGED_MACHINE_REGISTER = f"""
 SELECT machineid, {each("CASE WHEN file_id IS NULL THEN old.@ ELSE new.@ END AS @", ["model", "age"])}, file_id,
        CASE WHEN file_id IS NULL THEN 'keep' WHEN old.machineid IS NULL THEN 'insert' ELSE 'update' END AS action
-FROM machines old FULL JOIN (
-    SELECT DISTINCT ON (machineid) *
-    FROM (SELECT machineid::BIGINT AS machineid, model, age::INT AS age, file_id, line_no
-          FROM ({_LINES}) WHERE reason IS NULL AND kind = 'machines')
-    ORDER BY file_id DESC, line_no DESC
-) new USING (machineid)
+FROM machines old FULL JOIN ({_NEWEST_ENTRIES}) new USING (machineid)
+"""
+
+LANDED_FILES_DATASET = f"""
+WITH telemetry AS MATERIALIZED ({INGEST_TELEMETRY_CSV}),
+     logged AS MATERIALIZED ({INGEST_EVENT_CSV}),
+     error_log AS (SELECT datetime, machineid, code AS errorid FROM logged WHERE kind = 'errors'),
+     maintenance AS (SELECT datetime, machineid, code AS comp FROM logged WHERE kind = 'maintenance'),
+     failures AS (SELECT datetime, machineid, code AS failure FROM logged WHERE kind = 'failures'),
+     machines AS ({_NEWEST_ENTRIES})
+{LABELED_DATASET}
 """
 
 EXPORTED_DATASET = f"""

@@ -20,9 +20,8 @@ def sort_and_number(df: DataFrame, order: Sequence[Column], name: str) -> DataFr
     """Sorts the rows and numbers them from 1 in a leading column. Partitions come out in that order too."""
     # The arrival position lets a range border fall inside a long run of equal rows.
     ordered = df.withColumn("_arrival", F.monotonically_increasing_id()).orderBy(*order, "_arrival")
-    ranges = checkpoint(
-        ordered.select(*df.columns, F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().alias("_id"))
-    )
+    places = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    ranges = checkpoint(ordered.withColumns(places).drop("_arrival"))
     through = F.sum("_rows").over(Window.orderBy("_range"))
     one_per_partition = (
         ranges.groupBy("_range")

@@ -26,8 +26,8 @@ def long_values(df: DataFrame, columns: Sequence[str], name: str, keep: Sequence
 
 def fill_from_right(df: DataFrame, columns: Sequence[str], limit: int = 7) -> DataFrame:
     """Fills each missing number from the nearest originally present one up to `limit` columns to its right."""
-    values = [present(name) for name in columns]
-    return df.withColumns({name: F.coalesce(*values[i : i + limit + 1]) for i, name in enumerate(columns)})
+    numbers = df.withColumns({name: present(name) for name in columns})
+    return numbers.withColumns({name: F.coalesce(*columns[i : i + limit + 1]) for i, name in enumerate(columns)})
 
 
 def _with_value(telemetry: DataFrame, sensor: str) -> DataFrame:

@@ -5,16 +5,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetwear.features.events import reading_times, with_error_counts
 from fleetwear.features.table import build_dataset
 from fleetwear.functions.time import Time
-from fleetwear.operators.describe import describe_numeric, preview
+from fleetwear.operators.describe import preview
 from fleetwear.plans.report import Report
-from fleetwear.profiling.inputs import row_counts
-from fleetwear.schemas import ERROR_CODES, KEYS
+from fleetwear.profiling.inputs import error_count_summary, row_counts
+from fleetwear.schemas import KEYS
 from fleetwear.session import concurrently
 from fleetwear.sources.scratch import materialize
-from fleetwear.sources.tables import InputPaths, Inputs, read_inputs, write_dataset
+from fleetwear.sources.tables import InputPaths, read_inputs, write_dataset
 
 # The first and last time of the period that is exported by default.
 DEFAULT_PERIOD = ("2015-06-15 01:00:00", "2015-10-15 01:00:00")
@@ -37,16 +36,10 @@ def run_feature_job(
     inputs, report = read_inputs(spark, paths), Report(spark)
     about_inputs = {
         "Input rows": partial(row_counts, inputs.by_name()),
-        "Errors per reading": partial(describe_error_counts, inputs),
+        "Errors per reading": partial(error_count_summary, inputs.telemetry, inputs.errors),
     }
-    dataset, _ = concurrently(
-        spark, [lambda: materialize(build_dataset(inputs, first, last, horizon_bins)), partial(report.add, about_inputs)]
-    )
+    rows = build_dataset(inputs, first, last, horizon_bins)
+    dataset, _ = concurrently(spark, [partial(materialize, rows), partial(report.add, about_inputs)])
     about_dataset = {"First rows": partial(preview, dataset, [*KEYS, "failure"])}
     concurrently(spark, [partial(write_dataset, dataset, out), partial(report.add, about_dataset)])
     return FeatureJobResult(dataset, report)
-
-
-def describe_error_counts(inputs: Inputs) -> DataFrame:
-    """Summary statistics of the number of errors of each code at a reading."""
-    return describe_numeric(with_error_counts(reading_times(inputs.telemetry), inputs.errors), ERROR_CODES)

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetwear.features.queries import feature_table
 from fleetwear.learning.splits import DATASET_SPLITS
 from fleetwear.operators.correlation import correlations
 from fleetwear.operators.describe import describe_numeric, preview
 from fleetwear.profiling import audits, datasets, inputs
 from fleetwear.schemas import KEYS, NUMERIC_PREDICTORS, SENSORS
+from fleetwear.sources.scratch import materialize
 from fleetwear.sources.tables import load
 
 
@@ -27,6 +29,16 @@ def describe_telemetry(spark: SparkSession, sf_dir: str) -> DataFrame:
     return describe_numeric(load(spark, sf_dir, "telemetry"), SENSORS)
 
 
+def describe_error_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Summary statistics of the errors per reading, as the feature job reports them."""
+    return inputs.error_count_summary(load(spark, sf_dir, "telemetry"), load(spark, sf_dir, "error_log"))
+
+
+def describe_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Summary statistics of the feature table, as training from the raw inputs reports them."""
+    return describe_numeric(materialize(feature_table(spark, sf_dir)), NUMERIC_PREDICTORS)
+
+
 def approx_sensor_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated quartiles and tails of each sensor by machine model, from a single scan."""
     return inputs.sensor_quantiles(load(spark, sf_dir, "telemetry"), load(spark, sf_dir, "machines"))

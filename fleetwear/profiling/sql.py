@@ -1,7 +1,16 @@
 """What the profiling queries return, stated plainly in DuckDB SQL over views named after the tables."""
 
 from fleetwear.evaluation.sql import COMPONENT_LIST, LABEL_LIST
-from fleetwear.features.sql import HAS_KEYS, NUMBER, SENSOR_STATS_3H, TELEMETRY_FEATURES, TICKED_MEANS, each
+from fleetwear.features.sql import (
+    ERRORS_ON_READINGS,
+    FEATURE_TABLE,
+    HAS_KEYS,
+    NUMBER,
+    SENSOR_STATS_3H,
+    TELEMETRY_FEATURES,
+    TICKED_MEANS,
+    each,
+)
 from fleetwear.reliability.sql import DISTINCT_FAILURES
 from fleetwear.schemas import ERROR_CODES, FEATURES, LABELS, NUMERIC_PREDICTORS, SENSORS, STATS_3H
 
@@ -30,17 +39,22 @@ FROM (
 ) WHERE category IS NOT NULL GROUP BY 1, 2
 """
 
-_SUMMARY = """
+_SUMMARY = f"""
 SELECT '@' AS column_name, count(x) AS value_count, avg(x) AS mean, stddev_samp(x) AS sd, min(x) AS min_value,
        quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75,
        max(x) AS max_value
+FROM (SELECT {NUMBER} AS x FROM described)
 """
 
-DESCRIBE_TELEMETRY = each(f"{_SUMMARY} FROM (SELECT {NUMBER} AS x FROM telemetry)", SENSORS, _UNION)
 
-DESCRIBE_TRAINING_SET = each(
-    f"{_SUMMARY} FROM (SELECT {NUMBER} AS x FROM training_set)", ["machineid", *NUMERIC_PREDICTORS], _UNION
-)
+def _describe(query: str, columns: list[str]) -> str:
+    return f"WITH described AS MATERIALIZED ({query}) {each(_SUMMARY, columns, _UNION)}"
+
+
+DESCRIBE_TELEMETRY = _describe("FROM telemetry", SENSORS)
+DESCRIBE_ERROR_COUNTS = _describe(ERRORS_ON_READINGS, ERROR_CODES)
+DESCRIBE_FEATURES = _describe(FEATURE_TABLE, NUMERIC_PREDICTORS)
+DESCRIBE_TRAINING_SET = _describe("FROM training_set", ["machineid", *NUMERIC_PREDICTORS])
 
 PREVIEW_TRAINING_SET = f"""
 SELECT row_number() OVER (ORDER BY machineid, datetime, failure, {each("@", FEATURES)}, model, age)::INT

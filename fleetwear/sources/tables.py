@@ -4,7 +4,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass, fields
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -23,8 +24,8 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A written value may hold a line break, so each part is read by one task; this keeps the parts small.
-_ROWS_PER_CSV_PART = 1_000_000
+# A file of this name marks a CSV folder in which values hold line breaks, so that its parts cannot be split.
+_HAS_LINE_BREAKS = "_HAS_LINE_BREAKS"
 
 
 class SchemaError(ValueError):
@@ -69,10 +70,15 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """
     if is_parquet(spark, path):
         return _conform(spark.read.parquet(path), schema, path)
+    return materialize(read_csv(spark, path, schema))
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Reads CSV like `read_table`, but parses the lines only as and when they are used."""
     reader = spark.read.options(**_CSV_DIALECT, mode="FAILFAST", enforceSchema=False)
-    if filesystem.is_finished(spark, path):
+    if filesystem.glob(spark, f"{path}/{_HAS_LINE_BREAKS}"):
         reader = reader.options(multiLine=True, lineSep="\n")
-    return materialize(_conform(reader.csv(path), schema, path))
+    return _conform(reader.csv(path), schema, path)
 
 
 def _conform(df: DataFrame, schema: StructType, path: str) -> DataFrame:
@@ -100,15 +106,14 @@ def write_dataset(dataset: DataFrame, path: str) -> None:
 
     Null, NaN and empty text become empty fields; `read_dataset` gives every other value back unchanged.
     """
-    without_nan = dataset.withColumns({name: present(name) for name, kind in dataset.dtypes if kind == "double"})
-    without_nan.write.options(
-        **_CSV_DIALECT,
-        timestampNTZFormat=TIME_FORMAT,
-        emptyValue="",
-        lineSep="\n",
-        maxRecordsPerFile=_ROWS_PER_CSV_PART,
-    ).csv(path, mode="overwrite")
-    filesystem.mark_finished(dataset.sparkSession, path)
+    numbers = {name: present(name) for name, kind in dataset.dtypes if kind == "double"}
+    texts = F.concat_ws("", *[name for name, kind in dataset.dtypes if kind == "string"])
+    written = Observation()
+    rows = dataset.withColumns(numbers).observe(written, F.count_if(texts.rlike(r"[\r\n]")).alias("line_breaks"))
+    writer = rows.write.options(**_CSV_DIALECT, timestampNTZFormat=TIME_FORMAT, emptyValue="", lineSep="\n")
+    writer.csv(path, mode="overwrite")
+    if written.get.get("line_breaks"):
+        filesystem.write_text(dataset.sparkSession, f"{path}/{_HAS_LINE_BREAKS}", "")
 
 
 @dataclass(frozen=True)

@@ -41,8 +41,8 @@ def zipped(members: dict[str, str], method: int = zipfile.ZIP_DEFLATED) -> bytes
 
 
 def dataset_csv(rows: list[tuple]) -> str:
-    lines = [DATASET.names, *[["" if value is None else str(value).replace("nan", "NaN") for value in row] for row in rows]]
-    return "".join(",".join(line) + "\n" for line in lines)
+    lines = [["" if value is None else str(value).replace("nan", "NaN") for value in row] for row in rows]
+    return "".join(",".join(line) + "\n" for line in [DATASET.names, *lines])
 
 
 def planted_dataset(size: int = 600) -> list[tuple]:
@@ -84,7 +84,7 @@ _READINGS = (
 )
 CSV_FILES = [
     (1, "telemetry", "a.csv", _READINGS),
-    (2, "errors", "e.csv", '﻿"errorID",note,MACHINEID,datetime\r\n" e,""1""",,7,2015-06-01 00:00:00\r\n\r\n'),
+    (2, "errors", "e.csv", '\ufeff"errorID",note,MACHINEID,datetime\r\n" e,""1""",,7,2015-06-01 00:00:00\r\n\r\n'),
     (3, "maintenance", "m.csv", "datetime,machineID,comp\n2015-06-01 00:00:00,7,NA\n2015-06-01 00:00:00,,comp1"),
     (4, "failures", "f.csv", "datetime,unit,failure\n2015-06-01 00:00:00,7,comp1\n"),
     (5, "failures", "g.csv", "datetime,machineID,failure"),
@@ -140,6 +140,7 @@ def unruly_fleet(seed: int = 11) -> dict[str, list[tuple]]:
         for machine in machines[:2]
         for time in chance.sample(ticks, 120)
     ]
+    landed = [",".join(map(str, reading)) for reading in ramp(7, range(3600, 3660))]
     return {
         "telemetry": roughen(telemetry),
         "late_telemetry": roughen(late, keys=(1, 2)),
@@ -149,5 +150,5 @@ def unruly_fleet(seed: int = 11) -> dict[str, list[tuple]]:
         "machines": [(1, "model1", 3), (2, None, None), (3, "model1, refit", 0), (8, "model2", 1)],
         "training_set": roughen(dataset),
         "prediction_log": roughen(predictions, keys=(1, 2)) + [(7, 1, hours[0], None, "other", "none")],
-        "csv_files": CSV_FILES,
+        "csv_files": [*CSV_FILES, (14, "telemetry", "c.csv", "\n".join([_HEADER, *landed]))],
     }

@@ -25,7 +25,7 @@ TEXT = dataset_csv([ROW, (None,) * 30])
 STORED = zipped({"dataset.csv": TEXT}, zipfile.ZIP_STORED)
 ARCHIVES = {
     1: STORED,
-    2: zipped({"notes.txt": "x", "dataset.csv": "﻿" + TEXT.upper().replace("\n", "\r\n") + "\r\njunk"}),
+    2: zipped({"notes.txt": "x", "dataset.csv": "\ufeff" + TEXT.upper().replace("\n", "\r\n") + "\r\njunk"}),
     3: zipped({"old/dataset.csv": TEXT}),
     4: zipped({"dataset.csv": TEXT.replace("comp4", "part4")}),
     5: zipped({"dataset.csv": ""}),

@@ -50,7 +50,8 @@ def test_training_saves_models_that_score_and_evaluate(spark, tmp_path, capsys):
     assert set(summary.loc[[1, 2]].recall) == {1} and set(summary.loc[3].test_rows) == {0}
     assert [len(section) for section in result.report.sections.values()] == [1, 5, 27, 9, 15, 23, 3]
 
-    assert_same_rows(run_scoring_job(spark, dataset, models, scored), result.models.predict(read_dataset(spark, dataset)))
+    before_saving = result.models.predict(read_dataset(spark, dataset))
+    assert_same_rows(run_scoring_job(spark, dataset, models, scored), before_saving)
     main(["evaluate", f"--predictions={scored}"])
     assert capsys.readouterr().out.count("kappa") == 2
 

@@ -45,7 +45,8 @@ def test_rolling_windows_of_any_length(table, length):
     chance = random.Random(length)
     series = {tick: (chance.gauss(1e6, 1), chance.randrange(3)) for tick in range(-60, 160) if tick != 20}
     series[90] = (None, 1)
-    rows = table([(1, t, t, *row) for t, row in series.items()], "machineid int, tick long, bin_tick long, x double, n int")
+    schema = "machineid int, tick long, bin_tick long, x double, n int"
+    rows = table([(1, tick, tick, *values) for tick, values in series.items()], schema)
     rolled = roll(assign_blocks(rows, length - 1, block_ticks=45), ["x"], ["n"], length, "w").where("own").collect()
     assert sorted(row.tick for row in rolled) == list(series)
     for row in rolled:
@@ -73,26 +74,20 @@ def test_fills_reach_across_empty_blocks_but_not_across_keys(table, fill, direct
     assert set(map(tuple, filled.collect())) == {(key, time, nearest(key, time)) for key, time, _ in rows}
 
 
-def test_numbering_spreads_a_run_of_equal_rows_over_partitions(spark):
+def test_numbering_spreads_a_run_of_equal_rows_over_partitions(spark, configure):
     rows = spark.range(3000, numPartitions=3).selectExpr("IF(id < 2900, 5, id % 9) AS x")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        numbered = sort_and_number(rows, [F.desc("x")], "n").withColumn("part", F.spark_partition_id()).collect()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    numbered = sort_and_number(rows, [F.desc("x")], "n").withColumn("part", F.spark_partition_id()).collect()
     assert [row.n for row in numbered] == list(range(1, 3001))
     assert [row.x for row in numbered] == sorted((row.x for row in rows.collect()), reverse=True)
     assert len({row.part for row in numbered if row.x == 5}) > 4
 
 
 @pytest.mark.parametrize("largest_group", [None, 1000])
-def test_running_totals(spark, largest_group):
+def test_running_totals(spark, configure, largest_group):
     rows = spark.range(1000).selectExpr("IF(id % 10 = 0, 'small', 'large') AS key", "id", "id % 7 AS x")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        totals = running_totals(rows, ["key"], "id", {"total": "x"}, largest_group).orderBy("id").collect()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    totals = running_totals(rows, ["key"], "id", {"total": "x"}, largest_group).orderBy("id").collect()
     for key in ("small", "large"):
         group = [row for row in totals if row.key == key]
         assert [row.total for row in group] == list(accumulate(row.x for row in group))
@@ -116,17 +111,14 @@ def test_describe_is_exact_for_values_of_any_size(table, monkeypatch, small_grou
     np.testing.assert_allclose(found, frame.describe().T.to_numpy(), rtol=1e-8)
 
 
-def test_correlations_use_each_pair_s_own_rows(spark, table):
+def test_correlations_use_each_pair_s_own_rows(table, configure):
     chance = np.random.default_rng(2)
     frame = pd.DataFrame({"a": 1e7 + chance.normal(size=90), "b": chance.normal(size=90), "never": math.nan})
     frame["c"] = (frame.a - 3 * frame.b).where(chance.random(90) > 0.3)
     frame["constant_with_c"] = np.where(frame.c.isna(), chance.normal(size=90), 0.1)
     rows = table(list(frame.itertuples(index=False)), ", ".join(f"{name} double" for name in frame))
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
-    try:
-        pairs = correlations(rows.repartition(3), list(frame)).collect()
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    pairs = correlations(rows.repartition(3), list(frame)).collect()
     assert len(pairs) == 10
     for pair in pairs:
         both = frame[[pair.column_a, pair.column_b]].dropna()

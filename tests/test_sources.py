@@ -21,7 +21,7 @@ def rows_in(df):
 
 def test_csv_columns_are_found_by_name(spark, tmp_path):
     path = tmp_path / "machines.txt"
-    path.write_text('﻿AGE,note,"machineID",model\r\n3,x,1," a,""b"\r\nNA,y,2,\r\n')
+    path.write_text('\ufeffAGE,note,"machineID",model\r\n3,x,1," a,""b"\r\nNA,y,2,\r\n')
     assert rows_in(read_table(spark, str(path), MACHINES)) == [(1, ' a,"b', 3), (2, None, None)]
 
 
@@ -61,12 +61,9 @@ def test_an_export_includes_both_bounds_and_writes_plain_csv(table, tmp_path):
     assert part.read_text().splitlines() == [",".join(DATASET.names), *lines]
 
 
-def test_sorted_files_are_in_order_by_name(spark, fleet, tmp_path):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        export_sorted(fleet.telemetry, str(tmp_path / "out"))
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+def test_sorted_files_are_in_order_by_name(configure, fleet, tmp_path):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    export_sorted(fleet.telemetry, str(tmp_path / "out"))
     parts = sorted((tmp_path / "out").glob("*.parquet"))
     numbers = [number for part in parts for number in pq.read_table(part)["row_no"].to_pylist()]
     assert len(parts) > 1
