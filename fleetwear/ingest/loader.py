@@ -12,7 +12,7 @@ from fleetwear.schemas import INPUTS, struct
 from fleetwear.session import concurrently
 from fleetwear.sources.csv_files import file_statuses, parse_files
 from fleetwear.sources.csv_lines import good_lines, rejects
-from fleetwear.sources.scratch import cached
+from fleetwear.sources.scratch import cached, store
 from fleetwear.sources.stored import BatchLog
 from fleetwear.sources.tables import Inputs
 
@@ -69,6 +69,4 @@ class CsvLoader:
 
 def quarantine(files: DataFrame, path: str) -> DataFrame:
     """Stores every bad data line of the usable files with its place and reason, replacing an earlier list."""
-    bad_lines = rejects(parse_files(files), "file_id").where("line_no > 1")
-    bad_lines.write.parquet(path, mode="overwrite")
-    return files.sparkSession.read.schema(bad_lines.schema).parquet(path)
+    return store(rejects(parse_files(files), "file_id").where("line_no > 1"), path)

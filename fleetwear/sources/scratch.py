@@ -45,8 +45,12 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def materialize(df: DataFrame, *partition_by: str) -> DataFrame:
     """Computes the rows once into a Parquet table, so that later reads can skip columns and partitions."""
-    path = new_folder(df.sparkSession, "table")
-    df.write.partitionBy(*partition_by).parquet(path)
+    return store(df, new_folder(df.sparkSession, "table"), *partition_by)
+
+
+def store(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Writes a Parquet table in place of an earlier one, and returns the rows as stored."""
+    df.write.partitionBy(*partition_by).parquet(path, mode="overwrite")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -1,5 +1,6 @@
 """Reading input tables under their declared schemas, and writing labelled datasets as CSV."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, fields
 
@@ -62,12 +63,14 @@ def is_parquet(spark: SparkSession, path: str) -> bool:
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Reads a Parquet table, or CSV with a header, as the columns of `schema`.
+    """Reads Parquet, CSV with a header, or a catalog table by its name, as the columns of `schema`.
 
     Columns are found by name, in any order or case. A missing column raises `SchemaError`, and a malformed
     time or number stops the read with an error that quotes it. CSV is parsed once, here, into a scratch
     table: every line is checked before a job writes anything, and later scans are columnar.
     """
+    if re.fullmatch(r"\w+(\.\w+)*", path) and not filesystem.exists(spark, path) and spark.catalog.tableExists(path):
+        return _conform(spark.table(path), schema, path)
     if is_parquet(spark, path):
         return _conform(spark.read.parquet(path), schema, path)
     return materialize(read_csv(spark, path, schema))

@@ -25,6 +25,11 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
     assert rows_in(read_table(spark, str(path), MACHINES)) == [(1, ' a,"b', 3), (2, None, None)]
 
 
+def test_an_input_may_be_a_catalog_table(spark, table):
+    table([(3, "a", 1)], "AGE long, model string, machineID int").createOrReplaceTempView("register")
+    assert rows_in(read_table(spark, "register", MACHINES)) == [(1, "a", 3)]
+
+
 def test_a_missing_column_is_named(spark, table, tmp_path):
     (tmp_path / "errors.csv").write_text("datetime,unit,errorID\n")
     table([], FAILURES).write.parquet(str(tmp_path / "failures"))
