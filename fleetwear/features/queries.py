@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetwear.features import events, labels, sensors, table
 from fleetwear.operators import reshape
 from fleetwear.schemas import FEATURES, KEYS
-from fleetwear.sources.tables import load
+from fleetwear.sources.tables import feature_inputs, load
 
 
 def sensor_stats_3h(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -76,8 +76,7 @@ def component_age(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def feature_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All sensor, error, age and machine features over the whole history, without labels."""
-    names = ["telemetry", "error_log", "maintenance", "machines"]
-    return table.build_features(*[load(spark, sf_dir, name) for name in names])
+    return table.build_features(*feature_inputs(spark, sf_dir))
 
 
 def labeled_dataset(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -87,7 +86,7 @@ def labeled_dataset(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def latest_machine_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each machine's newest feature row and how stale it is, for scoring the fleet now."""
-    return table.with_staleness(table.latest_rows(feature_table(spark, sf_dir)))
+    return table.with_staleness(table.latest_features(*feature_inputs(spark, sf_dir)))
 
 
 def horizon_labels(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -41,7 +41,9 @@ class CsvLoader:
             self.load_batch(batch, new)
 
     def load_batch(self, batch: int, files: DataFrame) -> None:
-        """Loads files as a numbered batch. Each is parsed once, whatever the number of tables."""
+        """Loads files as a numbered batch, unless that is in already. Each is parsed once for all tables."""
+        if self._files.has(batch):
+            return
         with cached(parse_files(files, list(self._tables))) as parsed:
             outputs = {log: good_lines(parsed).where(F.col("kind") == kind) for kind, log in self._tables.items()}
             outputs[self._rejects] = rejects(parsed, "file_id")
@@ -67,6 +69,24 @@ class CsvLoader:
         return self._files.read()
 
 
+class RepeatFilter:
+    """Lets each file through once, by its name and text, whichever batches its copies come in.
+
+    Only digests are stored and compared, so the texts of many copies never meet in one task.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._seen = BatchLog(spark, path, struct(file_name=StringType(), digest=StringType(), file_id=LongType()))
+
+    def first_copies(self, batch: int, files: DataFrame) -> DataFrame:
+        """The files of a batch that no earlier batch had; of equal ones, that with the lowest id."""
+        earlier = self._seen.read(self._seen.batches(before=batch))
+        digest = F.expr("coalesce(sha2(csv_text, 256), '') AS digest")
+        distinct = files.groupBy("file_name", digest).agg(F.min("file_id").alias("file_id"))
+        self._seen.write(batch, distinct.join(earlier, ["file_name", "digest"], "anti"))
+        return files.join(self._seen.read([batch]), "file_id", "semi")
+
+
 def quarantine(files: DataFrame, path: str) -> DataFrame:
     """Stores every bad data line of the usable files with its place and reason, replacing an earlier list."""
     return store(rejects(parse_files(files), "file_id").where("line_no > 1"), path)

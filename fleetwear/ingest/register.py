@@ -1,9 +1,10 @@
 """The machine register, kept current from landed machine files."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
+from fleetwear.operators.ordering import newest_per_key
 from fleetwear.schemas import MACHINES, struct
 from fleetwear.sources.csv_files import parse_files
 from fleetwear.sources.csv_lines import good_lines
@@ -13,9 +14,8 @@ _ENTRIES = struct(MACHINES, file_id=LongType(), line_no=LongType(), action=Strin
 
 
 def newest_entries(lines: DataFrame) -> DataFrame:
-    """Each machine's last line in its newest file. Tasks drop their older lines before the shuffle."""
-    recency = F.row_number().over(Window.partitionBy("machineid").orderBy(F.desc("file_id"), F.desc("line_no")))
-    return lines.withColumn("recency", recency).where("recency = 1").drop("recency")
+    """Each machine's last line in its newest file."""
+    return newest_per_key(lines, ["machineid"], ["file_id", "line_no"])
 
 
 class MachineRegister:

@@ -5,8 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetwear.features.labels import with_horizon_label
-from fleetwear.features.queries import feature_table
-from fleetwear.features.table import latest_rows
+from fleetwear.features.table import latest_features
 from fleetwear.learning import inspection
 from fleetwear.learning.baseline import odds_ratios
 from fleetwear.learning.classifier import Boosting, FailureClassifier
@@ -17,7 +16,7 @@ from fleetwear.learning.walk_forward import WalkForward
 from fleetwear.schemas import NUMERIC_PREDICTORS
 from fleetwear.session import concurrently
 from fleetwear.sources.scratch import materialize
-from fleetwear.sources.tables import load
+from fleetwear.sources.tables import feature_inputs, load
 
 FIRST_SPLIT, LAST_SPLIT = DATASET_SPLITS[0], DATASET_SPLITS[-1]
 
@@ -67,5 +66,5 @@ def logistic_failure_baseline(spark: SparkSession, sf_dir: str) -> DataFrame:
 def fleet_risk_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fleet's machines by present risk, under a classifier that has learned from the whole training set."""
     fit = partial(FailureClassifier.fit, load(spark, sf_dir, "training_set"), QUICK_BOOSTING)
-    classifier, latest = concurrently(spark, [fit, lambda: materialize(latest_rows(feature_table(spark, sf_dir)))])
-    return rank_by_risk(classifier, latest)
+    latest = partial(materialize, latest_features(*feature_inputs(spark, sf_dir)))
+    return rank_by_risk(*concurrently(spark, [fit, latest]))

@@ -16,6 +16,12 @@ from fleetwear.sources.scratch import checkpoint
 SMALL_GROUP = 1_000_000
 
 
+def newest_per_key(df: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """Each key's row with the highest `version`. Spark has each task pass on only its own best row of a key."""
+    recency = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc, version)))
+    return df.withColumn("_recency", recency).where("_recency = 1").drop("_recency")
+
+
 def sort_and_number(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Sorts the rows and numbers them from 1 in a leading column. Partitions come out in that order too."""
     # The arrival position lets a range border fall inside a long run of equal rows.

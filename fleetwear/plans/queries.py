@@ -11,7 +11,7 @@ from fleetwear.plans.feature_job import DEFAULT_PERIOD, run_feature_job
 from fleetwear.plans.training_job import run_raw_training_job, run_scoring_job, run_training_job
 from fleetwear.schemas import KEYS
 from fleetwear.sources.scratch import new_folder
-from fleetwear.sources.tables import InputPaths, load, table_path
+from fleetwear.sources.tables import InputPaths, feature_inputs, load, table_path
 
 
 def feature_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -51,8 +51,7 @@ def score_with_saved_models(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def resumable_feature_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stores the feature table by month in two sittings, and returns a summary of what is stored."""
-    inputs = [load(spark, sf_dir, name) for name in ("telemetry", "error_log", "maintenance", "machines")]
-    path = new_folder(spark, "backfill")
+    inputs, path = feature_inputs(spark, sf_dir), new_folder(spark, "backfill")
     FeatureBackfill(spark, path).run(*inputs, max_months=MONTHS_AT_ONCE)
     resumed = FeatureBackfill(spark, path)
     resumed.run(*inputs)

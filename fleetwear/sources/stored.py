@@ -5,14 +5,16 @@ see half a batch and a repeated batch replaces itself. A write costs as much as
 table is.
 """
 
+import math
 from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, LongType, StructType
 
 from fleetwear.functions.time import day_of
+from fleetwear.operators.ordering import newest_per_key
 from fleetwear.schemas import struct
 from fleetwear.sources import filesystem
 from fleetwear.sources.tables import small_table
@@ -30,9 +32,10 @@ class BatchLog:
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark, self.path, self.schema = spark, path, schema
 
-    def batches(self) -> list[int]:
+    def batches(self, before: float = math.inf) -> list[int]:
         """The numbers of the finished batches, ascending."""
-        return sorted(map(int, filesystem.finished_values(self.spark, self.path, "batch")))
+        finished = map(int, filesystem.finished_values(self.spark, self.path, "batch"))
+        return sorted(batch for batch in finished if batch < before)
 
     def next_batch(self) -> int:
         return max(self.batches(), default=-1) + 1
@@ -112,8 +115,7 @@ class KeyedTable:
         if not later:
             return base
         changes = self._changes.read(later, days, since)
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_batch")))
-        newest = changes.withColumn("_age", age).where("_age = 1") if len(later) > 1 else changes
+        newest = newest_per_key(changes, self.keys, ["_batch"]) if len(later) > 1 else changes
         return base.join(changes, self.keys, "anti").select(*self.schema.names).unionByName(self._live(newest))
 
     def compact(self) -> None:

@@ -38,6 +38,11 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(folder, name))
 
 
+def feature_inputs(spark: SparkSession, folder: str) -> list[DataFrame]:
+    """The telemetry, errors, maintenance and machines of a data folder."""
+    return [load(spark, folder, name) for name in ("telemetry", "error_log", "maintenance", "machines")]
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
