@@ -6,6 +6,7 @@ from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from fleetwear import schemas
 from fleetwear.evaluation.metrics import Evaluation
@@ -34,18 +35,20 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _features(spark: SparkSession, options: argparse.Namespace) -> Report:
     """Turn the five raw inputs into a labelled dataset in CSV."""
-    period = options.first, options.last
-    return run_feature_job(spark, _input_paths(options), options.out, *period, options.horizon_bins).report
+    paths, period = _input_paths(options), (options.first, options.last)
+    return run_feature_job(spark, paths, options.out, *period, options.horizon_bins, _attributes(options)).report
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> Report:
     """Fit, save and evaluate a classifier per time split of a labelled dataset."""
-    return run_training_job(spark, options.dataset, options.out, *_training(options, DATASET_SPLITS)).report
+    splits, settings = _training(options, DATASET_SPLITS)
+    return run_training_job(spark, options.dataset, options.out, splits, settings, _attributes(options)).report
 
 
 def _train_raw(spark: SparkSession, options: argparse.Namespace) -> Report:
     """Fit and save a classifier per time split, straight from the five raw inputs."""
-    return run_raw_training_job(spark, _input_paths(options), options.out, *_training(options, RAW_SPLITS)).report
+    paths, (splits, settings) = _input_paths(options), _training(options, RAW_SPLITS)
+    return run_raw_training_job(spark, paths, options.out, splits, settings, _attributes(options)).report
 
 
 def _train_archives(spark: SparkSession, options: argparse.Namespace) -> str:
@@ -57,7 +60,8 @@ def _train_archives(spark: SparkSession, options: argparse.Namespace) -> str:
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> str:
     """Write each split's test rows with the prediction of its saved classifier."""
-    return f"{run_scoring_job(spark, options.dataset, options.models, options.out).count()} rows scored"
+    predictions = run_scoring_job(spark, options.dataset, options.models, options.out, _attributes(options))
+    return f"{predictions.count()} rows scored"
 
 
 def _evaluate(spark: SparkSession, options: argparse.Namespace) -> Report:
@@ -100,6 +104,10 @@ def _input_paths(options: argparse.Namespace) -> InputPaths:
     return InputPaths(**{kind: getattr(options, kind) for kind in schemas.INPUTS})
 
 
+def _attributes(options: argparse.Namespace) -> StructType:
+    return StructType.fromDDL(options.attributes) if options.attributes else schemas.ATTRIBUTES
+
+
 def _training(options: argparse.Namespace, default_splits: Sequence[Split]) -> tuple[Sequence[Split], Boosting]:
     settings = Boosting(**{field.name: getattr(options, field.name) for field in fields(Boosting)})
     return [Split(*bounds) for bounds in options.split] or default_splits, settings
@@ -121,10 +129,15 @@ def _parser() -> argparse.ArgumentParser:
     features.add_argument("--last", type=as_datetime, help="last date or time to keep")
     features.add_argument("--horizon-bins", type=int, default=0, help="3-hour bins before a failure to label too")
 
-    _add_training_options(job("train", _train, "dataset", "out"))
-    _add_training_options(job("train-raw", _train_raw, *schemas.INPUTS, "out"))
-    _add_training_options(job("train-archives", _train_archives, "archives", "out"))
-    job("score", _score, "dataset", "models", "out")
+    train = job("train", _train, "dataset", "out")
+    train_raw = job("train-raw", _train_raw, *schemas.INPUTS, "out")
+    train_archives = job("train-archives", _train_archives, "archives", "out")
+    score = job("score", _score, "dataset", "models", "out")
+    for command in (train, train_raw, train_archives):
+        _add_training_options(command)
+    for command in (features, train, train_raw, score):
+        command.add_argument("--attributes", help='the columns of the register; default: "model string, age int"')
+
     job("evaluate", _evaluate, "predictions")
     job("ingest", _ingest, "files", "out")
 

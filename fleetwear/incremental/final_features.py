@@ -7,14 +7,14 @@ from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql.types import StringType
 
 from fleetwear.features.table import build_features
 from fleetwear.functions.time import BIN, DAY, SECOND, timestamp_bound
 from fleetwear.functions.values import has_keys
 from fleetwear.operators.rolling import WINDOW_TICKS
 from fleetwear.operators.ticks import TickAxis
-from fleetwear.schemas import COMPONENTS, FEATURES, INPUTS, KEYED, TELEMETRY, all_of, struct
+from fleetwear.schemas import COMPONENTS, INPUTS, TELEMETRY, feature_schema, struct
 from fleetwear.session import concurrently
 from fleetwear.sources import filesystem
 from fleetwear.sources.stored import BatchLog
@@ -56,8 +56,7 @@ class FinalFeatureLog:
     """
 
     def __init__(self, spark: SparkSession, path: str, machines: DataFrame, lateness: timedelta):
-        attributes = machines.drop("machineid").schema
-        self.features = BatchLog(spark, f"{path}/features", struct(KEYED, all_of(DoubleType(), FEATURES), attributes))
+        self.features = BatchLog(spark, f"{path}/features", feature_schema(machines.drop("machineid").schema))
         self.late = BatchLog(spark, f"{path}/late", FEED)
         self._open_rows = BatchLog(spark, f"{path}/state", FEED)
         self._spark, self._machines, self._lateness = spark, machines, lateness

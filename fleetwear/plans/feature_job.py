@@ -4,13 +4,14 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from fleetwear.features.table import build_dataset
 from fleetwear.functions.time import Time
 from fleetwear.operators.describe import preview
 from fleetwear.plans.report import Report
 from fleetwear.profiling.inputs import error_count_summary, row_counts
-from fleetwear.schemas import KEYS
+from fleetwear.schemas import ATTRIBUTES, KEYS
 from fleetwear.session import concurrently
 from fleetwear.sources.scratch import materialize
 from fleetwear.sources.tables import InputPaths, read_inputs, write_dataset
@@ -26,14 +27,20 @@ class FeatureJobResult:
 
 
 def run_feature_job(
-    spark: SparkSession, paths: InputPaths, out: str, first: Time | None, last: Time | None, horizon_bins: int = 0
+    spark: SparkSession,
+    paths: InputPaths,
+    out: str,
+    first: Time | None,
+    last: Time | None,
+    horizon_bins: int = 0,
+    attributes: StructType = ATTRIBUTES,
 ) -> FeatureJobResult:
     """Writes the labelled feature rows from `first` through `last` to the CSV folder `out`, replacing it.
 
     With `horizon_bins`, a failure also labels that many bins before it. The rows are complete in the shared
     folder before `out` is touched, so bad input leaves the earlier output as it was.
     """
-    inputs, report = read_inputs(spark, paths), Report(spark)
+    inputs, report = read_inputs(spark, paths, attributes), Report(spark)
     about_inputs = {
         "Input rows": partial(row_counts, inputs.by_name()),
         "Errors per reading": partial(error_count_summary, inputs.telemetry, inputs.errors),

@@ -55,10 +55,26 @@ TELEMETRY = struct(_LOGGED, all_of(DoubleType(), SENSORS))
 ERRORS = struct(_LOGGED, errorid=StringType())
 MAINTENANCE = struct(_LOGGED, comp=StringType())
 FAILURES = struct(_LOGGED, failure=StringType())
-MACHINES = struct(machineid=LongType(), model=StringType(), age=IntegerType())
 
-FEATURE_TABLE = struct(KEYED, all_of(DoubleType(), FEATURES), model=StringType(), age=IntegerType())
-DATASET = struct(FEATURE_TABLE, failure=StringType())
+# What the register says about a machine, unless a job is told otherwise.
+ATTRIBUTES = struct(model=StringType(), age=IntegerType())
+
+
+def register_schema(attributes: StructType) -> StructType:
+    return struct(struct(machineid=LongType()), attributes)
+
+
+def feature_schema(attributes: StructType) -> StructType:
+    return struct(KEYED, all_of(DoubleType(), FEATURES), attributes)
+
+
+def dataset_schema(attributes: StructType) -> StructType:
+    return struct(feature_schema(attributes), failure=StringType())
+
+
+MACHINES = register_schema(ATTRIBUTES)
+FEATURE_TABLE = feature_schema(ATTRIBUTES)
+DATASET = dataset_schema(ATTRIBUTES)
 
 # The five raw inputs, by the kind under which their files are delivered.
 INPUTS = {

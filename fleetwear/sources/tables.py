@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, fields
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
@@ -91,36 +91,35 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def _conform(df: DataFrame, schema: StructType, path: str) -> DataFrame:
     found = {field.name.lstrip("\ufeff").lower(): field for field in df.schema}
-    missing = [name for name in schema.names if name not in found]
+    missing = [name for name in schema.names if name.lower() not in found]
     if missing:
         raise SchemaError(f"{path} lacks the column(s) {', '.join(missing)}; it has {', '.join(df.columns)}")
-    return df.selectExpr(*[f"{_convert(found[field.name], field, path)} AS `{field.name}`" for field in schema])
+    return df.selectExpr(*[_convert(found[field.name.lower()], field, path) for field in schema]).toDF(*schema.names)
 
 
 def _convert(found: StructField, declared: StructField, path: str) -> str:
     column = f"`{found.name}`"
-    if found.dataType == StringType() != declared.dataType:
+    if found.dataType == StringType() and declared.dataType != StringType():
         return parse(column, declared.dataType, f"column {declared.name} of {path}")
     return f"CAST({column} AS {declared.dataType.simpleString()})"
 
 
-def read_dataset(spark: SparkSession, path: str, schema: StructType = schemas.DATASET) -> DataFrame:
-    """Reads a labelled dataset, as a table or as CSV."""
-    return read_table(spark, path, schema)
+def read_dataset(spark: SparkSession, path: str, attributes: StructType = schemas.ATTRIBUTES) -> DataFrame:
+    """Reads a labelled dataset whose machines have the given attributes, as a table or as CSV."""
+    return read_table(spark, path, schemas.dataset_schema(attributes))
 
 
 def write_dataset(dataset: DataFrame, path: str) -> None:
     """Writes a folder of CSV parts with a header, replacing earlier output.
 
-    Null, NaN and empty text become empty fields; `read_dataset` gives every other value back unchanged.
+    Null, NaN and empty text become empty fields; `read_dataset` gives every other value back unchanged. The
+    text columns are read a second time to look for line breaks, so store a dataset that is costly to compute.
     """
-    numbers = {name: present(name) for name, kind in dataset.dtypes if kind == "double"}
-    texts = F.concat_ws("", *[name for name, kind in dataset.dtypes if kind == "string"])
-    written = Observation()
-    rows = dataset.withColumns(numbers).observe(written, F.count_if(texts.rlike(r"[\r\n]")).alias("line_breaks"))
-    writer = rows.write.options(**_CSV_DIALECT, timestampNTZFormat=TIME_FORMAT, emptyValue="", lineSep="\n")
+    numbers = dataset.withColumns({name: present(name) for name, kind in dataset.dtypes if kind == "double"})
+    writer = numbers.write.options(**_CSV_DIALECT, timestampNTZFormat=TIME_FORMAT, emptyValue="", lineSep="\n")
     writer.csv(path, mode="overwrite")
-    if written.get.get("line_breaks"):
+    texts = F.concat_ws("", *[name for name, kind in dataset.dtypes if kind == "string"])
+    if dataset.where(texts.rlike(r"[\r\n]")).count():
         filesystem.write_text(dataset.sparkSession, f"{path}/{_HAS_LINE_BREAKS}", "")
 
 
@@ -154,7 +153,7 @@ class InputPaths:
         return cls(*[table_path(folder, name) for name in names])
 
 
-def read_inputs(spark: SparkSession, paths: InputPaths, register: StructType = schemas.MACHINES) -> Inputs:
-    """Reads the five raw inputs. Every column of the `register` schema becomes a machine feature."""
-    declared = {**schemas.INPUTS, "machines": register}
+def read_inputs(spark: SparkSession, paths: InputPaths, attributes: StructType = schemas.ATTRIBUTES) -> Inputs:
+    """Reads the five raw inputs. Each of the register's `attributes` becomes a machine feature."""
+    declared = {**schemas.INPUTS, "machines": schemas.register_schema(attributes)}
     return Inputs(**{kind: read_table(spark, getattr(paths, kind), declared[kind]) for kind in declared})

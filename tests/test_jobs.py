@@ -66,6 +66,15 @@ def test_training_from_raw_inputs_predicts_held_out_failures(spark, data_dir, tm
     assert WalkForward.load(spark, str(tmp_path)).splits == [split]
 
 
+def test_other_register_columns_become_predictors(spark, fleet, unruly_dir, tmp_path):
+    fleet.machines.selectExpr("machineid", "IF(machineid = 1, 'north', 'south') AS site").write.parquet(f"{tmp_path}/m")
+    paths = {**vars(InputPaths.in_folder(unruly_dir)), "machines": f"{tmp_path}/m", "out": f"{tmp_path}/models"}
+    options = ["--attributes=Site string", "--rounds=1", "--split", "2015-07-01", "2015-07-02"]
+    main(["train-raw", *[f"--{name}={path}" for name, path in paths.items()], *options])
+    (classifier,) = WalkForward.load(spark, paths["out"]).classifiers
+    assert classifier.encoder.names[-3:] == ["comp4", "Site_north", "Site_south"]
+
+
 def test_the_archive_workflow_publishes_last_and_goes_on_after_a_stop(spark, tmp_path):
     archives, rows = tmp_path / "archives", planted_dataset()
     archives.mkdir()
