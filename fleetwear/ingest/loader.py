@@ -25,7 +25,7 @@ class CsvLoader:
     """Keeps, under one folder, a typed table per kind, the rejected lines and files, and a list of loaded files.
 
     The list is written last and decides what counts as loaded. After a stop, nothing of the unfinished batch
-    is visible, and the next load replaces it.
+    is visible, and the next load replaces it. A folder must always be loaded with the same `kinds`.
     """
 
     def __init__(self, spark: SparkSession, path: str, kinds: Sequence[str] = tuple(INPUTS)):

@@ -1,13 +1,22 @@
-"""Joins that broadcast a side only after counting it."""
+"""Joins that broadcast a side only after measuring it."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetwear.sources.tables import in_plan
+
 # A million rows of a few fixed-width key columns make a broadcast of some tens of megabytes.
 BROADCAST_KEYS = 1_000_000
 
+# The same bound for a table with text in it, which is measured as JSON.
+BROADCAST_BYTES = 32 << 20
+
+# No key beyond this many of the commonest can hold over a thousandth of the rows.
+_HOT_KEYS = 1000
+_SALTS = 1024
+
 
 def prefilter(rows: DataFrame, wanted: DataFrame, on: Sequence[str], limit: int = BROADCAST_KEYS) -> DataFrame:
     """Drops rows without a partner in `wanted` while they are scanned, if `wanted` is small enough.
@@ -22,3 +31,20 @@ def prefilter(rows: DataFrame, wanted: DataFrame, on: Sequence[str], limit: int
 def broadcast_if_small(keys: DataFrame, row_count: int, limit: int = BROADCAST_KEYS) -> DataFrame:
     """Marks a table of fixed-width keys for broadcast if it has few rows; a larger one is joined by shuffle."""
     return F.broadcast(keys) if row_count <= limit else keys
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Left-joins rows, of which one key may hold most, to a table with one row per key.
+
+    A table within `limit` bytes is broadcast. Otherwise the rows of the commonest keys, and those without a
+    key, are spread over many tasks by a salt, and the table's rows for those keys are copied to each.
+    """
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size <= limit:
+        return rows.join(F.broadcast(table), key, "left")
+    commonest = in_plan(rows.groupBy(key).agg(F.count("*").alias("_hot")).orderBy(F.desc("_hot")).limit(_HOT_KEYS))
+    salts = F.when(F.col("_hot").isNotNull() | F.col(key).isNull(), _SALTS).otherwise(1)
+    rows, table = (side.join(F.broadcast(commonest), key, "left") for side in (rows, table))
+    spread = rows.withColumn("_salt", F.spark_partition_id() % salts).drop("_hot")
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_hot")
+    return spread.join(copied.hint("merge"), [key, "_salt"], "left").drop("_salt")

@@ -23,7 +23,7 @@ class FeatureBackfill:
     """A stored feature table with one folder per calendar month of `datetime`.
 
     A month counts only once all its rows are stored. Windows and ages reach back across month borders, so the
-    months add up to exactly the whole feature table.
+    months add up to exactly the whole feature table. A month whose inputs have grown since must be redone.
     """
 
     def __init__(self, spark: SparkSession, path: str):

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetwear.functions.time import HOUR, period_number
 from fleetwear.functions.values import has_keys, rows_of
+from fleetwear.operators.joins import look_up
 from fleetwear.schemas import COMPONENTS, KEYS
 from fleetwear.sources.scratch import materialize
 
@@ -31,8 +32,7 @@ def failure_rates(telemetry: DataFrame, failures: DataFrame, machines: DataFrame
         )
     )
     fleet = materialize(monitored.join(machines.select("machineid", "model"), "machineid", "left"))
-    # Failures go straight into the aggregate by model, so adaptive execution is free to split this join.
-    failed = distinct_failures(failures).join(fleet, "machineid").where("datetime BETWEEN first_at AND last_at")
+    failed = look_up(distinct_failures(failures), fleet, "machineid").where("datetime BETWEEN first_at AND last_at")
     per_component = [
         {
             "comp": f"'{comp}'",

@@ -90,7 +90,7 @@ def test_the_archive_workflow_publishes_last_and_goes_on_after_a_stop(spark, tmp
     assert not (tmp_path / "out" / "models").exists()
     with patch("fleetwear.plans.archive_job.parse_archives", side_effect=Stop):
         summary = workflow().run().collect()
-        with patch.object(WalkForward, "fit", side_effect=Stop):
+        with patch.object(WalkForward, "fit", side_effect=Stop), patch.object(WalkForward, "save", side_effect=Stop):
             assert sorted(workflow().run().collect()) == sorted(summary)
 
     finished = workflow()

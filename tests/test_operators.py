@@ -15,7 +15,7 @@ from fleetwear.functions.time import DAY, as_datetime, bin_end, elapsed
 from fleetwear.operators import reshape
 from fleetwear.operators.correlation import correlations
 from fleetwear.operators.describe import describe_numeric
-from fleetwear.operators.joins import prefilter
+from fleetwear.operators.joins import look_up, prefilter
 from fleetwear.operators.ordering import running_totals, sort_and_number
 from fleetwear.operators.rolling import assign_blocks, roll
 from fleetwear.operators.timeline import backward_fill, forward_fill
@@ -147,3 +147,13 @@ def test_the_shards_of_a_matrix_row_add_up_to_it(fleet):
 def test_a_prefilter_keeps_all_rows_when_its_keys_are_too_many(spark):
     rows, wanted = spark.range(10), spark.range(3)
     assert [prefilter(rows, wanted, ["id"], limit).count() for limit in (3, 2)] == [3, 10]
+
+
+def test_a_lookup_in_a_large_table_spreads_a_hot_key_and_loses_no_row(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    keys = "CASE id % 4 WHEN 0 THEN id WHEN 1 THEN NULL ELSE 7 END AS key"
+    rows = spark.range(8000, numPartitions=16).selectExpr("id", keys)
+    names = spark.range(6000).selectExpr("id AS key", "concat('name', id) AS name")
+    joined = look_up(rows, names, "key", limit=0)
+    assert_same_rows(joined, rows.join(names, "key", "left"))
+    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 2500
