@@ -40,10 +40,10 @@ FROM (
 """
 
 _SUMMARY = f"""
-SELECT '@' AS column_name, count(x) AS value_count, avg(x) AS mean, stddev_samp(x) AS sd, min(x) AS min_value,
-       quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75,
-       max(x) AS max_value
-FROM (SELECT {NUMBER} AS x FROM described)
+SELECT '@' AS column_name, count(x) AS value_count, avg(x) AS mean, stddev_samp(x - lowest) AS sd,
+       min(x) AS min_value, quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50,
+       quantile_cont(x, 0.75) AS p75, max(x) AS max_value
+FROM (SELECT x, min(x) OVER () AS lowest FROM (SELECT {NUMBER} AS x FROM described))
 """
 
 

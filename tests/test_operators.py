@@ -100,7 +100,7 @@ def test_describe_is_exact_for_values_of_any_size(table, monkeypatch, small_grou
     frame = pd.DataFrame(
         {
             "around_zero": chance.normal(0, 1e-4, 102),
-            "crowded": 1e9 + chance.random(102) * 100,
+            "crowded": 1e11 + chance.random(102) * 100,
             "spread": chance.normal(0, 1, 102) * 10.0 ** chance.integers(-20, 20, 102),
             "one_value": [2.5] + [math.nan] * 101,
             "no_value": math.nan,
