@@ -7,6 +7,7 @@ from fleetwear.functions.time import Time, in_range
 from fleetwear.functions.values import present
 from fleetwear.operators.ordering import sort_and_number
 from fleetwear.schemas import KEYS, SENSORS
+from fleetwear.sources.scratch import store
 from fleetwear.sources.tables import write_dataset
 
 
@@ -15,12 +16,12 @@ def export_period(dataset: DataFrame, path: str, first: Time, last: Time) -> Non
     write_dataset(dataset.where(in_range("datetime", first, last)), path)
 
 
-def export_sorted(telemetry: DataFrame, path: str) -> None:
-    """Writes every reading with its `row_no` by machine, time and values, nulls last, replacing earlier output.
+def export_sorted(telemetry: DataFrame, path: str) -> DataFrame:
+    """Stores and returns every reading with its `row_no` by machine, time and values, nulls last.
 
     The Parquet files hold the rows in that order when they are read by name. A machine with many rows is
     spread over several.
     """
     readings = telemetry.select(*KEYS, *[present(name).alias(name) for name in SENSORS])
     numbered = sort_and_number(readings, [F.asc_nulls_last(name) for name in readings.columns], "row_no")
-    numbered.write.parquet(path, mode="overwrite")
+    return store(numbered, path)

@@ -84,6 +84,4 @@ def export_dataset_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sorted_telemetry_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stores all readings in machine and time order and returns them with their numbers."""
-    path = new_folder(spark, "sorted")
-    exports.export_sorted(load(spark, sf_dir, "telemetry"), path)
-    return spark.read.parquet(path)
+    return exports.export_sorted(load(spark, sf_dir, "telemetry"), new_folder(spark, "sorted"))

@@ -68,6 +68,17 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Raises `FileExistsError` unless a path is free or holds only the part files of an earlier write.
+
+    Spark empties a folder that it overwrites, so a mistyped output path could otherwise cost other data.
+    """
+    files, location = _resolve(spark, path)
+    others = [found for found in glob(spark, f"{path}/[!_.]*") if not found.rpartition("/")[2].startswith("part-")]
+    if others or files.isFile(location):
+        raise FileExistsError(f"will not replace {path}: {(others or [path])[0]} is not earlier output")
+
+
 def mark_finished(spark: SparkSession, folder: str) -> None:
     """Records that everything in a folder has been written. Overwriting the folder takes the record along."""
     write_text(spark, f"{folder}/{_FINISHED}", "")

@@ -10,6 +10,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetwear.sources import filesystem
+
 _SETTING = "spark.checkpoint.dir"
 _choosing_folder = threading.Lock()
 
@@ -45,12 +47,15 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def materialize(df: DataFrame, *partition_by: str) -> DataFrame:
     """Computes the rows once into a Parquet table, so that later reads can skip columns and partitions."""
-    return store(df, new_folder(df.sparkSession, "table"), *partition_by)
+    path = new_folder(df.sparkSession, "table")
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def store(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
+def store(df: DataFrame, path: str) -> DataFrame:
     """Writes a Parquet table in place of an earlier one, and returns the rows as stored."""
-    df.write.partitionBy(*partition_by).parquet(path, mode="overwrite")
+    filesystem.require_replaceable(df.sparkSession, path)
+    df.write.parquet(path, mode="overwrite")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -115,6 +115,7 @@ def write_dataset(dataset: DataFrame, path: str) -> None:
     Null, NaN and empty text become empty fields; `read_dataset` gives every other value back unchanged. The
     text columns are read a second time to look for line breaks, so store a dataset that is costly to compute.
     """
+    filesystem.require_replaceable(dataset.sparkSession, path)
     numbers = dataset.withColumns({name: present(name) for name, kind in dataset.dtypes if kind == "double"})
     writer = numbers.write.options(**_CSV_DIALECT, timestampNTZFormat=TIME_FORMAT, emptyValue="", lineSep="\n")
     writer.csv(path, mode="overwrite")

@@ -1,4 +1,4 @@
-"""The whole jobs, from files to files."""
+"""The whole jobs, from files to files. Broken files and lines are made up for the tests."""
 
 from datetime import date
 from unittest.mock import patch

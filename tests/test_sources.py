@@ -1,4 +1,4 @@
-"""Reading inputs, writing datasets, stored tables and scratch space."""
+"""Reading inputs, writing datasets, stored tables and scratch space. Broken files are made up for the tests."""
 
 import math
 from datetime import date, datetime
@@ -58,6 +58,16 @@ def test_a_dataset_comes_back_from_csv_unchanged(spark, table, tmp_path):
     assert rows_in(read_dataset(spark, path)) == sorted([*kept, (None,) * 30], key=repr)
 
 
+def test_output_replaces_nothing_but_earlier_output(fleet, table, tmp_path):
+    (tmp_path / "readings.csv").write_text("someone else's")
+    for path in (tmp_path, tmp_path / "readings.csv"):
+        with pytest.raises(FileExistsError, match="readings.csv"):
+            write_dataset(table([], DATASET), str(path))
+        with pytest.raises(FileExistsError, match="readings.csv"):
+            export_sorted(fleet.telemetry, str(path))
+    assert (tmp_path / "readings.csv").read_text() == "someone else's"
+
+
 def test_an_export_includes_both_bounds_and_writes_plain_csv(table, tmp_path):
     rows = [(1, at(hour), *[None] * 25, "", 2, "none") for hour in (17, 18, 20, 21)]
     export_period(table(rows, DATASET).coalesce(1), str(tmp_path / "out"), date(2015, 1, 2), "2015-01-02 02:00:00")
