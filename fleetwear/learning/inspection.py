@@ -1,6 +1,6 @@
 """Looking inside a fitted classifier: what it relies on, and how it does after each boosting round."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
 from functools import partial, reduce
 
@@ -64,41 +64,53 @@ def staged_outcomes(classifier: FailureClassifier, sides: dict[str, DataFrame])
     One pass serves all rounds. MLlib tells which leaf of each tree a row falls into; tasks add up the leaves'
     values tree by tree and hand on only their counts.
     """
-    tagged = [labelled(rows).withColumn("_side", F.lit(i)) for i, rows in enumerate(sides.values())]
-    rows = classifier.with_vector(reduce(DataFrame.unionByName, tagged))
-    leaf_values = _leaf_values(rows.sparkSession, classifier)
+    tagged = [labelled(rows).withColumn("_side", F.lit(number)) for number, rows in enumerate(sides.values())]
+    leaves = _leaves_reached(classifier, reduce(DataFrame.unionByName, tagged))
+    leaf_values = _leaf_values(leaves.sparkSession, classifier)
+    nameable = [NO_FAILURE, *leaf_values]
+    counter = _outcome_counter(leaf_values, (classifier.settings.rounds, len(sides), len(LABELS), len(nameable)))
+    counted = leaves.mapInArrow(counter, "tree int, side int, actual int, named int, rows long")
+    return counted.select(
+        F.lit(list(sides))[F.col("side")].alias("side"),
+        (F.col("tree") + 1).alias("round_no"),
+        F.lit(LABELS)[F.col("actual")].alias("failure"),
+        F.lit(nameable)[F.col("named")].alias("predicted_failure"),
+        "rows",
+    )
+
+
+def _leaves_reached(classifier: FailureClassifier, rows: DataFrame) -> DataFrame:
+    """Per row: the numbers of its `side` and `actual` label, and for each detector its leaf in every tree."""
+    rows = classifier.with_vector(rows)
     for comp, detector in classifier.detectors.items():
         unused = dict.fromkeys([detector.rawPredictionCol, detector.probabilityCol], "")
         outputs = {**unused, detector.predictionCol: f"_{comp}", detector.leafCol: f"_{comp}_leaves"}
         rows = detector.transform(rows, outputs)
-    case = F.col("_side") * len(LABELS) + F.array_position(F.lit(LABELS), F.col("failure")) - 1
-    leaves = [vector_to_array(F.col(f"_{comp}_leaves"), "float32").alias(comp) for comp in leaf_values]
-    nameable = [NO_FAILURE, *leaf_values]
-    shape = (classifier.settings.rounds, len(sides) * len(LABELS), len(nameable))
+    return rows.select(
+        F.col("_side").alias("side"),
+        (F.array_position(F.lit(LABELS), F.col("failure")) - 1).alias("actual"),
+        *[vector_to_array(F.col(f"_{comp}_leaves"), "float32").alias(comp) for comp in classifier.detectors],
+    )
+
+
+def _outcome_counter(leaf_values: dict[str, np.ndarray], shape: tuple[int, int, int, int]) -> Callable:
+    """A task that counts `_leaves_reached` by tree, side, actual label and the label named up to that tree."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trees, counts = np.arange(shape[0]), np.zeros(np.prod(shape), np.int64)
+        trees, counts = np.arange(shape[0]), np.zeros(shape, np.int64)
         for batch in batches:
+            # 'none' comes first with a margin of 0, so it is named unless a component is above that.
             margins = [np.zeros((batch.num_rows, len(trees)))]
             for comp, values in leaf_values.items():
                 reached = batch[comp].flatten().to_numpy().astype(int).reshape(-1, len(trees))
                 margins.append(values[trees, reached].cumsum(axis=1))
-            cells = np.ravel_multi_index((trees, batch["case"].to_numpy()[:, None], np.argmax(margins, axis=0)), shape)
-            counts += np.bincount(cells.ravel(), minlength=len(counts))
-        found = np.flatnonzero(counts)
-        yield pa.record_batch([*np.unravel_index(found, shape), counts[found]], ["tree", "case", "named", "rows"])
-
-    def pick(options: list[str], index: str):
-        return F.lit(options)[F.expr(f"CAST({index} AS INT)")]
+            side, actual = (batch[name].to_numpy()[:, None] for name in ("side", "actual"))
+            cells = np.ravel_multi_index((trees, side, actual, np.argmax(margins, axis=0)), shape)
+            counts += np.bincount(cells.ravel(), minlength=counts.size).reshape(shape)
+        places = [axis.astype(np.int32) for axis in counts.nonzero()]
+        yield pa.record_batch([*places, counts[counts > 0]], ["tree", "side", "actual", "named", "rows"])
 
-    counted = rows.select(case.alias("case"), *leaves).mapInArrow(count, "tree long, case long, named long, rows long")
-    return counted.select(
-        pick(list(sides), f"`case` DIV {len(LABELS)}").alias("side"),
-        (F.col("tree") + 1).cast("int").alias("round_no"),
-        pick(LABELS, f"`case` % {len(LABELS)}").alias("failure"),
-        pick(nameable, "named").alias("predicted_failure"),
-        "rows",
-    )
+    return count
 
 
 def _leaf_values(spark: SparkSession, classifier: FailureClassifier) -> dict[str, np.ndarray]:

@@ -5,7 +5,7 @@ Windows are partitioned by machine and block, so their size is bounded whatever
 has. A 3-hour bin belongs to one block as a whole, so binning the windows' results needs no further shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,52 +64,46 @@ def roll(
     """
     if length < 2:
         raise ValueError(f"a window needs at least two ticks, but got {length}")
-    given = blocks.columns
-    steps = _pooling_steps(length)
-    running = [f"sum({name}) OVER ({_BLOCK_ORDER} ROWS UNBOUNDED PRECEDING) AS {name}_total" for name in counts]
-    spanning = [
-        f"tick - {lagged('tick', length - 1)} = {length - 1} AS unbroken",
-        *[f"{name}_total - {lagged(f'{name}_total - {name}', length - 1)} AS {name}_sum" for name in counts],
-    ]
-    width = 1
-    for step, parts in enumerate(steps):
-        alongside = running if step == 0 else spanning if step == len(steps) - 1 else []
-        blocks = _pool(blocks, measures if parts > 1 else [], width, parts, alongside)
-        width *= parts
-    results = {
-        **{f"{name}mean_{label}": f"{name}_mean{length}" for name in measures},
-        **{f"{name}sd_{label}": f"sqrt({name}_var{length} * {length} / {length - 1})" for name in measures},
-        **{f"{name}count": f"CAST({name}_sum AS DOUBLE)" for name in counts},
-    }
-    return blocks.selectExpr(*given, *[f"IF(unbroken, {sql}, NULL) AS {name}" for name, sql in results.items()])
+    short = max(size for size in range(1, 7) if length % size == 0)
 
+    # A count's sum is the difference of two running totals. These ride along with the two passes of pooling.
+    totals = [f"sum({name}) OVER ({_BLOCK_ORDER} ROWS UNBOUNDED PRECEDING) AS {name}_total" for name in counts]
+    sums = [f"{name}_total - {lagged(f'{name}_total - {name}', length - 1)} AS {name}_sum" for name in counts]
+    unbroken = f"tick - {lagged('tick', length - 1)} = {length - 1} AS unbroken"
 
-def _pooling_steps(length: int) -> list[int]:
-    """Two or more small factors whose product is the length."""
-    steps = []
-    while length > 1 or len(steps) < 2:
-        steps.append(next((parts for parts in range(6, 1, -1) if length % parts == 0), length))
-        length //= steps[-1]
-    return steps
+    values = blocks.selectExpr("*", *[f"{name} AS {name}_mean" for name in measures])
+    short_windows = _pool(values, measures, width=1, parts=short, alongside=totals)
+    windows = _pool(short_windows, measures, width=short, parts=length // short, alongside=[unbroken, *sums])
+    results = {
+        **{f"{name}mean_{label}": f"{name}_mean" for name in measures},
+        **{f"{name}sd_{label}": f"sqrt({name}_variance * {length} / {length - 1})" for name in measures},
+        **{f"{name}count": f"double({name}_sum)" for name in counts},
+    }
+    if_unbroken = [f"IF(unbroken, {sql}, NULL) AS {name}" for name, sql in results.items()]
+    return windows.selectExpr(*blocks.columns, *if_unbroken)
 
 
-def _pool(blocks: DataFrame, measures: Sequence[str], width: int, parts: int, alongside: list[str]) -> DataFrame:
-    """From mean and variance over `width` rows to those over `parts` times as many, in one window pass.
+def _pool(windows: DataFrame, measures: Sequence[str], width: int, parts: int, alongside: list[str]) -> DataFrame:
+    """Extends each `<name>_mean` and `<name>_variance` from `width` rows to `parts` times as many, in one pass.
 
-    The parts' means are taken relative to the newest one, so equal values give a variance of exactly 0.
+    The variance of the whole is the parts' mean variance plus the variance of their means. Those means are
+    taken as offsets from the newest one, so equal values give exactly 0. A null in any part gives null.
     """
-    looks_back, pooled = [], []
+    earlier_parts = range(width, width * parts, width)
+    looks_back, pooled = {}, {}
     for name in measures:
-        mean = f"{name}_mean{width}" if width > 1 else name
-        offsets, squares = ["0D"], [f"{name}_var{width}" if width > 1 else "0D"]
-        for rows in range(width, width * parts, width):
-            looks_back.append(f"{lagged(mean, rows)} - {mean} AS {name}_offset{rows}")
-            offsets.append(f"{name}_offset{rows}")
-            squares.append(f"{name}_offset{rows} * {name}_offset{rows}")
-            if width > 1:
-                looks_back.append(f"{lagged(f'{name}_var{width}', rows)} AS {name}_inner{rows}")
-                squares.append(f"{name}_inner{rows}")
-        shift = f"(({' + '.join(offsets)}) / {parts})"
-        pooled.append(f"{mean} + {shift} AS {name}_mean{width * parts}")
-        pooled.append(f"({' + '.join(squares)}) / {parts} - {shift} * {shift} AS {name}_var{width * parts}")
-    return blocks.selectExpr("*", *looks_back, *alongside).selectExpr("*", *pooled)
+        mean, variance = f"{name}_mean", f"{name}_variance"
+        offsets = {f"{name}_offset{rows}": f"{lagged(mean, rows)} - {mean}" for rows in earlier_parts}
+        variances = {f"{variance}{rows}": lagged(variance, rows) for rows in earlier_parts if width > 1}
+        looks_back |= offsets | variances
+
+        shift = _sum_over(offsets, parts)
+        between = f"{_sum_over([f'{offset} * {offset}' for offset in offsets], parts)} - {shift} * {shift}"
+        within = _sum_over([variance, *variances] if width > 1 else [], parts)
+        pooled |= {mean: F.expr(f"{mean} + {shift}"), variance: F.expr(f"{between} + {within}")}
+    named = [f"{sql} AS {name}" for name, sql in looks_back.items()]
+    return windows.selectExpr("*", *named, *alongside).withColumns(pooled)
+
+
+def _sum_over(terms: Iterable[str], divisor: int) -> str:
+    return f"(({' + '.join(terms) or '0D'}) / {divisor})"

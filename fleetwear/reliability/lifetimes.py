@@ -3,7 +3,7 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fleetwear.functions.time import DAY, elapsed
@@ -125,7 +125,7 @@ def _totals(lengths: DataFrame) -> DataFrame:
 
 
 def _weighted_sums(lengths: DataFrame, searches: dict[str, _ShapeSearch]) -> DataFrame:
-    def own(values: list[float]):
+    def own(values: list[float]) -> Column:
         return F.map_from_arrays(F.lit(list(searches)), F.lit(values))[F.col("comp")]
 
     x = F.log(F.col("life_days") / own([search.longest for search in searches.values()]))

@@ -1,5 +1,7 @@
 """The streaming jobs, fed with a replay of a data folder's tables. Each returns its final result."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from fleetwear.schemas import KEYS, SENSORS
 from fleetwear.sources.scratch import new_folder
 from fleetwear.sources.tables import load
 from fleetwear.streaming import jobs
+from fleetwear.streaming.job import StreamJob
 from fleetwear.streaming.replay import Replay
 
 
@@ -17,7 +20,7 @@ def _replay(spark: SparkSession, sf_dir: str, names: list[str], paced_by: str |
     return Replay(spark, {name: load(spark, sf_dir, name) for name in names}, paced_by=paced_by)
 
 
-def _run(spark: SparkSession, replay: Replay, job, *fixed) -> DataFrame:
+def _run(spark: SparkSession, replay: Replay, job: Callable[..., StreamJob], *fixed: DataFrame) -> DataFrame:
     """Plays a replay through a job that takes its streams, any `fixed` arguments and a folder."""
     return replay.through(job(*replay.streams.values(), *fixed, new_folder(spark, "stream")))
 
