@@ -23,10 +23,15 @@ from fleetwear.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class Fitting:
-    """The model is fitted on at most `max_rows` labelled documents, and on their `max_terms` most telling words."""
+    """The model is fitted on at most `max_rows` labelled documents, and on their `max_terms` most telling words.
+
+    A word must be tied to the grades with at least `min_chi_square`, which chance reaches once in a thousand. A long
+    text holds nearly every word, so even small weights of harmless ones would add up.
+    """
 
     max_rows: int = 20_000
     max_terms: int = 1000
+    min_chi_square: float = 10.83
     penalty: float = 0.5
     steps: int = 400
     seed: int = 11
@@ -84,8 +89,8 @@ def grade_by_intensity(examples: DataFrame, steps: Sequence[int] = (3, 6), fitti
     A word counts as abusive if at least three examples hold it, and nineteen in twenty of those are flagged.
     """
     flags = examples.withColumn("grade", (F.col("grade") > 0).cast("int"))
-    abusive = _term_counts(flags).where("holders >= 3 AND grade_sum >= 0.95 * holders")
-    words = [row.term for row in abusive.orderBy(F.desc("grade_sum"), "term").limit(fitting.max_terms).collect()]
+    abusive = _term_counts(flags, [1]).where("holders >= 3 AND reaching[0] >= 0.95 * holders")
+    words = [row.term for row in abusive.orderBy(F.desc("holders"), "term").limit(fitting.max_terms).collect()]
     used = F.size(F.array_intersect("terms", _constant(words, "array<string>")))
     rise = let(used, lambda count: sum((count >= step).cast("int") for step in steps))
     return flags.withColumn("grade", F.when(F.col("grade") > 0, 1 + rise).otherwise(0))
@@ -93,14 +98,10 @@ def grade_by_intensity(examples: DataFrame, steps: Sequence[int] = (3, 6), fitti
 
 def fit_severity_model(examples: DataFrame, fitting: Fitting = Fitting()) -> SeverityModel:
     """Fits the model to `labelled_examples`. With one grade it always predicts that, and with none 0."""
-    rows, mean = examples.agg(F.count("*"), F.avg("grade")).first()
-    if not rows:
-        return SeverityModel({}, [0], [])
-    holders = F.col("holders")
-    association = (F.col("grade_sum") - holders * mean) ** 2 / (holders * (rows + 1 - holders))
-    telling = _term_counts(examples).where(holders > 1).orderBy(association.desc(), "term").limit(fitting.max_terms)
-    words = [row.term for row in telling.collect()]
-
+    sizes = dict(examples.groupBy("grade").count().collect())
+    if len(sizes) < 2:
+        return SeverityModel({}, list(sizes) or [0], [])
+    words = _telling_words(examples, sizes, fitting)
     vocabulary = _constant(words, "array<string>")
     numbers = F.transform(F.array_intersect("terms", vocabulary), lambda term: F.array_position(vocabulary, term) - 1)
     sample = examples.select("version", "grade", numbers.cast("array<int>").alias("terms")).toArrow().sort_by("version")
@@ -120,8 +121,6 @@ def fit_cumulative_link(
     `rows` and `features` list the ones of a sparse 0/1 matrix, and `ranks` numbers each row's grade from 0. Each
     threshold after the first is stored as the logarithm of its distance from the one before, which keeps the order.
     """
-    if not ranks.max():
-        return np.zeros(width), np.zeros(0)
     values = np.zeros(width + ranks.max())
     weights, spacing = values[:width], values[width:]
     mean, square = np.zeros_like(values), np.zeros_like(values)
@@ -147,9 +146,25 @@ def fit_cumulative_link(
     return weights, thresholds()
 
 
-def _term_counts(examples: DataFrame) -> DataFrame:
+def _telling_words(examples: DataFrame, sizes: Mapping[int, int], fitting: Fitting) -> list[str]:
+    """The words whose presence goes most clearly with lying above or below some threshold."""
+    grades, rows, holders = sorted(sizes)[1:], sum(sizes.values()), F.col("holders")
+
+    def chi_square(place: int, lowest: int) -> Column:
+        share = sum(size for grade, size in sizes.items() if grade >= lowest) / rows
+        surplus = F.col("reaching")[place] - holders * share
+        return F.try_divide(surplus**2, holders * (1 - holders / rows) * share * (1 - share))
+
+    evidence = F.array_max(F.array(*[chi_square(place, lowest) for place, lowest in enumerate(grades)]))
+    telling = _term_counts(examples, grades).where((holders > 1) & (evidence >= fitting.min_chi_square))
+    return [row.term for row in telling.orderBy(evidence.desc(), "term").limit(fitting.max_terms).collect()]
+
+
+def _term_counts(examples: DataFrame, grades: Sequence[int]) -> DataFrame:
+    """Per `term`, its `holders`, and how many of them are `reaching` each of some grades."""
+    reaching = F.array(*[F.count_if(F.col("grade") >= grade) for grade in grades])
     mentions = examples.select("grade", F.explode("terms").alias("term"))
-    return mentions.groupBy("term").agg(F.count("*").alias("holders"), F.sum("grade").alias("grade_sum"))
+    return mentions.groupBy("term").agg(F.count("*").alias("holders"), reaching.alias("reaching"))
 
 
 def _constant(value: object, kind: str) -> Column:
