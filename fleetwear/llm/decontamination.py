@@ -11,6 +11,7 @@ from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cache
 from itertools import accumulate
 
 import pyarrow as pa
@@ -95,17 +96,21 @@ def _with_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, block_c
             sent.destroy()
         index = QgramIndex.of(list(items), overlap.q, overlap.edit_percent)
         sent = docs.sparkSession.sparkContext.broadcast((tuple(index), list(items.values())))
-        rows = rows.withColumn("leaks", F.concat("leaks", _leaks_in(F.col("row.text"), sent)))
+        rows = rows.withColumn("leaks", _more_leaks(F.col("row.text"), F.col("leaks"), sent))
     return rows
 
 
-def _leaks_in(text: Column, block: Broadcast) -> Column:
+def _more_leaks(text: Column, known: Column, block: Broadcast) -> Column:
+    """The leaks of one block of passages, merged with those known from earlier blocks."""
+
     @F.arrow_udf(from_arrow_type(_LEAKS))
-    def search(texts: pa.Array) -> pa.Array:
+    def search(texts: pa.Array, earlier: pa.Array) -> pa.Array:
         index, items = QgramIndex(*block.value[0]), block.value[1]
-        return pa.array([leaks for group in _groups(texts) for leaks in _search(index, items, group)], _LEAKS)
+        new = (leaks for group in _groups(texts) for leaks in _search(index, items, group))
+        old = ([tuple(leak.values()) for leak in leaks] for leaks in earlier.to_pylist())
+        return pa.array([_merged(one + other) for one, other in zip(old, new)], _LEAKS)
 
-    return search(F.make_valid_utf8(text))
+    return search(F.make_valid_utf8(text), known)
 
 
 def _groups(texts: pa.Array) -> Iterator[list[str]]:
@@ -123,27 +128,24 @@ def _search(index: QgramIndex, items: list[list[int | None]], texts: list[str])
     """Searches the texts as one, kept apart by more line breaks than any match could bridge."""
     gap, normal = "\n" * index.band_step, [normalize(text) for text in texts]
     starts = list(accumulate((len(text) + len(gap) for text in normal), initial=0))
-    matches = defaultdict(lambda: defaultdict(list))
+    leaks, origins = [[] for _ in texts], cache(lambda row: _origins(texts[row]))
     for passage, start, end, edits in index.search(code_points(gap.join(normal))):
         row = bisect_right(starts, (start + end) // 2) - 1
-        for item_id in items[passage]:
-            matches[row][item_id].append((max(start - starts[row], 0), min(end - starts[row], len(normal[row])), edits))
-    leaks = [[] for _ in texts]
-    for row, by_item in matches.items():
-        origin = _origins(texts[row])
-        for item_id, spans in by_item.items():
-            leaks[row] += [(item_id, origin[start], origin[end - 1] + 1, edits) for start, end, edits in _merged(spans)]
+        first, last = max(start - starts[row], 0), min(end - starts[row], len(normal[row])) - 1
+        leaks[row] += [(item_id, origins(row)[first], origins(row)[last] + 1, edits) for item_id in items[passage]]
     return leaks
 
 
-def _merged(spans: Iterable[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    merged = []
-    for start, end, edits in sorted(spans):
-        if merged and start <= merged[-1][1]:
-            start, earlier_end, earlier_edits = merged.pop()
+def _merged(leaks: Iterable[tuple]) -> list[tuple]:
+    """Joins the stretches of one item that overlap or touch."""
+    by_item = defaultdict(list)
+    for item_id, start, end, edits in sorted(leaks, key=lambda leak: leak[1:]):
+        merged = by_item[item_id]
+        if merged and start <= merged[-1][2]:
+            _, start, earlier_end, earlier_edits = merged.pop()
             end, edits = max(end, earlier_end), min(edits, earlier_edits)
-        merged.append((start, end, edits))
-    return merged
+        merged.append((item_id, start, end, edits))
+    return [leak for merged in by_item.values() for leak in merged]
 
 
 def _origins(text: str) -> list[int]:
