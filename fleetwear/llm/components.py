@@ -7,7 +7,9 @@ Every node has a home partition. Two steps alternate, after "Connected Component
 - *jump* brings each link to the home of its smaller end, and passes it on to that end's own parent.
 
 Neither adds links. A task joins the nodes that share a home to the smallest of them, and only that one to the
-root, so the root of a huge component has a child per partition rather than per member.
+root, so the root of a huge component has a child per partition rather than per member. Once the
+roots that still have to be merged are few enough for one task, that task finishes them, which spares the long tail
+of passes over all links.
 """
 
 from collections.abc import Iterable, Iterator
@@ -19,9 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwear.llm.skew import shuffle_partitions
+from fleetwear.operators.joins import broadcast_if_small
 from fleetwear.sources.scratch import materialize
 
-LINKS_PER_TASK = 1_000_000
+LINKS_PER_TASK = 500_000
 
 _FOREST = "node long, parent long, root long, node_home int, parent_home int"
 
@@ -38,7 +41,7 @@ def merge_roots(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.nda
     return root
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """`id` and `component_id`, the smallest id reachable, for every end of a link between two different nodes.
 
     `links` has two integer columns and is read twice. Links may repeat and point either way.
@@ -47,14 +50,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     count = links.count()
     if not count:
         return links.limit(0).toDF("id", "component_id")
-    homes = max(shuffle_partitions(links), count // LINKS_PER_TASK + 1)
+    homes = max(shuffle_partitions(links), count // links_per_task + 1)
     forest = links.mapInArrow(partial(_merge_each_batch, homes), _FOREST)
     while True:
         at_home = forest.where("node != parent").repartitionById(homes, "node_home").select("node", "parent")
         forest = materialize(at_home.mapInArrow(partial(_gather, homes), _FOREST))
-        roots = forest.groupBy("node").agg(F.min("root").alias("least"), F.max("root").alias("most"))
-        if not roots.where("least != most").count():
-            return roots.selectExpr("node AS id", "least AS component_id")
+        # A node has at most one root from each partition.
+        roots = forest.groupBy("node").agg(F.min("root").alias("least"), F.collect_set("root").alias("roots"))
+        conflicts = roots.select(F.explode("roots").alias("root"), "least").where("root != least")
+        if conflicts.count() <= links_per_task:
+            merged = conflicts.repartition(1).mapInArrow(partial(_gather, 1), _FOREST).selectExpr("node AS least", "root")
+            settled = roots.join(broadcast_if_small(merged, 2 * links_per_task), "least", "left")
+            return settled.selectExpr("node AS id", "coalesce(root, least) AS component_id")
         both_ends = F.explode(F.create_map(F.lit(True), "parent_home", F.lit(False), "node_home"))
         sent = forest.where("node != parent").select("node", "parent", both_ends.alias("at_parent", "home"))
         forest = sent.repartitionById(homes, "home").drop("home").mapInArrow(partial(_jump, homes), _FOREST)

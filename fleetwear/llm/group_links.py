@@ -27,7 +27,7 @@ ROW_BYTES = 2 << 10
 
 
 def links_within_groups(members: DataFrame, matcher: Matcher, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Links `id` to `root`, so that the links connect the same ids as all matching pairs within groups would.
+    """Links `id` to `root`, so that each `group`'s links connect the same ids as all its matching pairs would.
 
     `members` has one row per `group` and `id`, with the `item` to compare and its size in `bytes`.
     """
@@ -50,7 +50,7 @@ def links_within_groups(members: DataFrame, matcher: Matcher, block_bytes: int =
             f"group long, id long, root long, core boolean, bytes long, item {item}",
         )
     )
-    links = met.where("id != root").select("id", "root")
+    links = met.where("id != root").select("group", "id", "root")
 
     unsettled, core = met.where("item IS NOT NULL"), F.col("core")
     sizes = unsettled.groupBy("group").agg(rows, blocks(~core).alias("loose"), blocks(core).alias("firm"))
@@ -64,7 +64,7 @@ def links_within_groups(members: DataFrame, matcher: Matcher, block_bytes: int =
         .select("group", "root", "item", block.alias("block"), F.explode(partners).alias("partner"))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .groupBy("group", "low", "high")
-        .applyInArrow(lambda table: _meet_block(matcher, table), "id long, root long")
+        .applyInArrow(lambda table: _meet_block(matcher, table), "group long, id long, root long")
     )
     return links.unionByName(materialize(more))
 
@@ -88,7 +88,7 @@ def _meet_block(matcher: Matcher, table: pa.Table) -> pa.Table:
     before = table["root"].to_numpy()
     after = _relabel(matcher(table["item"].combine_chunks()), before, sources, 0 if low == high else sources)
     joined, first = np.unique(before[before != after], return_index=True)
-    return pa.table({"id": joined, "root": after[before != after][first]})
+    return pa.table({"group": table["group"][: len(joined)], "id": joined, "root": after[before != after][first]})
 
 
 def _relabel(is_linked: LinkTest, labels: np.ndarray, sources: int, first_target: int) -> np.ndarray:

@@ -74,8 +74,9 @@ class MultiIndex:
 
 
 def hamming_links(signatures: DataFrame, index: MultiIndex, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Links that connect exactly the ids that all pairs within `index.radius` connect.
+    """Links of `id` to `root` that connect exactly the ids that all pairs within `index.radius` connect.
 
+    Each link names a `group`, and the two ends of any such pair are both among the linked ids of some group.
     `signatures` is a stored table with one row per `id`, and its `signature` as `MultiIndex.pack` gives it.
     """
     masks, chunk, value = index.masks, F.col("pos").cast("long"), F.col("col")

@@ -2,8 +2,8 @@
 
 1. Each text is reduced to a signature and a fingerprint of its shingle set. Documents with equal sets are
    represented by one of them from here on.
-2. The Hamming join connects representatives with close signatures into candidate groups.
-3. Within each candidate group, links are confirmed on the full shingle sets. Only these texts are read again.
+2. The Hamming join finds the groups of representatives in which signatures are close.
+3. Within each group, close pairs are confirmed on the full shingle sets. Only these texts are shingled again.
 
 Shingles are compared by 64-bit hashes.
 """
@@ -64,18 +64,22 @@ class Resemblance:
         return self.index.pack(first * self._factors >> (64 - self.index.bits))
 
     def confirm(self, texts: pa.Array) -> LinkTest:
-        """The exact test on the full sets of some texts, each of which has a word."""
+        """The exact test on the full sets, for those pairs of some texts with words whose signatures are close."""
         sets = [self.shingles(text) for text in texts.to_pylist()]
+        is_close = self.index.within_radius(pa.array(map(self.signature, sets)))
         sizes = np.array([len(shingles) for shingles in sets])
         vocabulary, numbers = np.unique(np.concatenate(sets), return_inverse=True)
         sets = np.split(numbers, np.cumsum(sizes[:-1]))
 
         def is_linked(row: int, others: np.ndarray) -> np.ndarray:
-            held = np.zeros(len(vocabulary), bool)
-            held[sets[row]] = True
-            hits = held[np.concatenate([sets[other] for other in others])]
-            shared = np.add.reduceat(hits, np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
-            return 100 * shared >= self.min_percent * (sizes[row] + sizes[others] - shared)
+            linked = is_close(row, others)
+            if len(close := others[linked]):
+                held = np.zeros(len(vocabulary), bool)
+                held[sets[row]] = True
+                hits = held[np.concatenate([sets[other] for other in close])]
+                shared = np.add.reduceat(hits, np.cumsum(sizes[close]) - sizes[close], dtype=np.int64)
+                linked[np.flatnonzero(linked)] = 100 * shared >= self.min_percent * (sizes[row] + sizes[close] - shared)
+            return linked
 
         return is_linked
 
@@ -109,10 +113,10 @@ def near_duplicate_groups(
     sets = materialize(sketches.groupBy("fingerprint").agg(F.count("*").alias("copies"), F.min("id").alias("id"), *shared))
 
     close = hamming_links(sets.where("n_shingles > 0").select("id", "signature"), resemblance.index, block_bytes)
-    candidates = materialize(connected_components(close))
-    members = newest_per_key(prefilter(texts, candidates, ["id"]), ["id"], ["version"]).join(candidates, "id")
-    members = members.selectExpr("component_id AS group", "id", "text AS item", "length(text) AS bytes")
-    confirmed = connected_components(links_within_groups(members, resemblance.confirm, block_bytes))
+    candidates = close.select("group", F.explode(F.array("id", "root")).alias("id"))
+    members = newest_per_key(prefilter(texts, candidates, ["id"]), ["id"], ["version"]).join(candidates.distinct(), "id")
+    members = members.selectExpr("group", "id", "text AS item", "length(text) AS bytes")
+    confirmed = connected_components(links_within_groups(members, resemblance.confirm, block_bytes).drop("group"))
 
     root = F.coalesce("component_id", "id").alias("root")
     roots = materialize(sets.join(confirmed, "id", "left").select("fingerprint", "copies", root))
