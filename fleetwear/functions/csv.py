@@ -71,5 +71,9 @@ def parse(text: str, kind: DataType, what: str) -> str:
     expected = "yyyy-MM-dd HH:mm:ss time" if kind == TimestampNTZType() else kind.simpleString()
     message = sql_strings([f"Malformed value in %s: '%s' is not a valid {expected}", what])
     complain = f"raise_error(format_string({message}, {text}))"
-    has_value = f"lower({text}) NOT IN ({sql_strings(_USUAL_NULL_WORDS)})"
-    return f"coalesce({try_parse(text, kind)}, IF({has_value}, {complain}, NULL))"
+    return f"coalesce({try_parse(text, kind)}, IF({has_value(text)}, {complain}, NULL))"
+
+
+def has_value(text: str) -> str:
+    """Whether a text is none of the usual words for a missing value."""
+    return f"lower({text}) NOT IN ({sql_strings(_USUAL_NULL_WORDS)})"

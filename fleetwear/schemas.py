@@ -56,7 +56,7 @@ ERRORS = struct(_LOGGED, errorid=StringType())
 MAINTENANCE = struct(_LOGGED, comp=StringType())
 FAILURES = struct(_LOGGED, failure=StringType())
 
-# What the register says about a machine, unless a job is told otherwise.
+# What the register must say about a machine, unless a job is told otherwise.
 ATTRIBUTES = struct(model=StringType(), age=IntegerType())
 
 
@@ -85,6 +85,12 @@ INPUTS = {
     "machines": MACHINES,
 }
 
+# The three live inputs, led by the time on the collector's clock at which each row arrived.
+FEEDS = {
+    kind: struct(struct(arrived_at=TimestampNTZType()), INPUTS[kind]) for kind in ("telemetry", "errors", "maintenance")
+}
+FEED_TABLES = {"telemetry": "telemetry_feed", "errors": "error_feed", "maintenance": "maintenance_feed"}
+
 # The tables of a data folder, each stored as `<name>.parquet`.
 TABLES = {
     "telemetry": TELEMETRY,
@@ -92,6 +98,7 @@ TABLES = {
     "maintenance": MAINTENANCE,
     "failures": FAILURES,
     "machines": MACHINES,
+    **{name: FEEDS[kind] for kind, name in FEED_TABLES.items()},
     "late_telemetry": struct(struct(delivery=IntegerType()), TELEMETRY),
     "csv_files": struct(file_id=LongType(), kind=StringType(), file_name=StringType(), csv_text=StringType()),
     "training_set": DATASET,

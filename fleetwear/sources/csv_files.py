@@ -14,17 +14,18 @@ CHUNK_LINES = 10_000
 
 
 def read_landed_files(spark: SparkSession, location: str) -> DataFrame:
-    """Reads a table of files, or the CSV files under a folder, whose names then start with their kind.
+    """Reads a table of files, or all CSV files under a folder.
 
-    A file's id is made of its modification time and a hash of its path, so it rises with arrival and stays
-    the same from run to run.
+    A file's kind is the first one that its name holds, in any case, and else 'unknown'. Its id is made of its
+    modification time and a hash of its path and content, so it rises with arrival.
     """
     if is_parquet(spark, location):
         return read_table(spark, location, TABLES["csv_files"])
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.csv")
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
+    named_kind = f"regexp_substr(lower(substring_index(path, '/', -1)), '{'|'.join(INPUTS)}')"
     return reader.load(location).selectExpr(
-        "shiftleft(unix_seconds(modificationTime), 31) + shiftrightunsigned(xxhash64(path), 33) AS file_id",
-        "regexp_extract(path, '/([a-z]*)[^/]*$') AS kind",
+        "shiftleft(unix_seconds(modificationTime), 31) + shiftrightunsigned(xxhash64(path, content), 33) AS file_id",
+        f"coalesce({named_kind}, 'unknown') AS kind",
         "path AS file_name",
         "CAST(content AS STRING) AS csv_text",
     )

@@ -1,19 +1,21 @@
 """Reading input tables under their declared schemas, and writing labelled datasets as CSV."""
 
+import csv
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass, fields
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from fleetwear import schemas
-from fleetwear.functions.csv import parse
+from fleetwear.functions.csv import has_value, parse, try_parse
 from fleetwear.functions.time import TIME_FORMAT
-from fleetwear.functions.values import present
+from fleetwear.functions.values import present, sql_strings
 from fleetwear.sources import filesystem
 from fleetwear.sources.scratch import materialize
 
@@ -67,34 +69,66 @@ def is_parquet(spark: SparkSession, path: str) -> bool:
     return filesystem.read_bytes(spark, sample, 4) == b"PAR1"
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: StructType, others: bool = False) -> DataFrame:
     """Reads Parquet, CSV with a header, or a catalog table by its name, as the columns of `schema`.
 
     Columns are found by name, in any order or case. A missing column raises `SchemaError`, and a malformed
     time or number stops the read with an error that quotes it. CSV is parsed once, here, into a scratch
     table: every line is checked before a job writes anything, and later scans are columnar.
+
+    With `others`, all further columns follow. In CSV, those that hold only numbers are read as numbers.
     """
     if re.fullmatch(r"\w+(\.\w+)*", path) and not filesystem.exists(spark, path) and spark.catalog.tableExists(path):
-        return _conform(spark.table(path), schema, path)
+        return _conform(spark.table(path), schema, path, others)
     if is_parquet(spark, path):
-        return _conform(spark.read.parquet(path), schema, path)
-    return materialize(read_csv(spark, path, schema))
-
+        return _conform(spark.read.parquet(path), schema, path, others)
+    parsed = materialize(read_csv(spark, path, schema, others))
+    return _with_numbers(parsed, parsed.columns[len(schema) :])
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Reads CSV like `read_table`, but parses the lines only as and when they are used."""
-    reader = spark.read.options(**_CSV_DIALECT, mode="FAILFAST", enforceSchema=False)
-    if filesystem.glob(spark, f"{path}/{_HAS_LINE_BREAKS}"):
-        reader = reader.options(multiLine=True, lineSep="\n")
-    return _conform(reader.csv(path), schema, path)
 
+def read_csv(spark: SparkSession, path: str, schema: StructType, others: bool = False) -> DataFrame:
+    """Reads CSV like `read_table`, but parses the lines only as and when they are used.
 
-def _conform(df: DataFrame, schema: StructType, path: str) -> DataFrame:
+    Spark takes one header for all files, so files with different headers are read apart and united by name.
+    """
+    options = {**_CSV_DIALECT, "mode": "FAILFAST"}
+    if filesystem.glob(spark, f"{path}/{_HAS_LINE_BREAKS}"):
+        options |= {"multiLine": True, "lineSep": "\n"}
+    tables = []
+    for header, files in _files_by_header(spark, path):
+        names = [name or f"unnamed{place}" for place, name in enumerate(next(csv.reader([header])))]
+        rows = spark.read.options(**options).schema(schemas.all_of(StringType(), names)).csv(path)
+        own = rows.where(f"_metadata.file_path IN ({sql_strings(files)})")
+        tables.append(_conform(own, schema, min(files) if len(files) == 1 else path, others))
+    if not tables:
+        raise SchemaError(f"{path} has no header")
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
+def _files_by_header(spark: SparkSession, path: str) -> list[tuple[str, list[str]]]:
+    """Only the first block of each file is looked at."""
+    lines = spark.read.text(path).where("_metadata.file_block_start = 0 AND trim(value) != ''")
+    numbered = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("position"))
+    headers = numbered.groupBy("file_path").agg(F.min_by("value", "position").alias("header"))
+    return sorted(headers.groupBy("header").agg(F.collect_list("file_path")).collect())
+
+
+def _conform(df: DataFrame, schema: StructType, path: str, others: bool) -> DataFrame:
     found = {field.name.lstrip("\ufeff").lower(): field for field in df.schema}
     missing = [name for name in schema.names if name.lower() not in found]
     if missing:
         raise SchemaError(f"{path} lacks the column(s) {', '.join(missing)}; it has {', '.join(df.columns)}")
-    return df.selectExpr(*[_convert(found[field.name.lower()], field, path) for field in schema]).toDF(*schema.names)
+    declared = [f"{_convert(found.pop(field.name.lower()), field, path)} AS `{field.name}`" for field in schema]
+    return df.selectExpr(*declared, *[f"`{field.name}`" for field in found.values() if others])
+
+
+def _with_numbers(df: DataFrame, texts: Sequence[str]) -> DataFrame:
+    """Gives each of some text columns the narrowest number type that all its values have, if there is one."""
+    attempts = [(name, try_parse(f"`{name}`", kind)) for kind in (DoubleType(), LongType()) for name in texts]
+    if not attempts:
+        return df
+    fits = df.selectExpr(*[f"every({value} IS NOT NULL) FILTER (WHERE {has_value(f'`{name}`')})" for name, value in attempts])
+    return df.withColumns({name: F.expr(value) for (name, value), fit in zip(attempts, fits.first()) if fit})
 
 
 def _convert(found: StructField, declared: StructField, path: str) -> str:
@@ -104,9 +138,14 @@ def _convert(found: StructField, declared: StructField, path: str) -> str:
     return f"CAST({column} AS {declared.dataType.simpleString()})"
 
 
+def read_register(spark: SparkSession, path: str, attributes: StructType = schemas.ATTRIBUTES) -> DataFrame:
+    """Reads a machine register that has at least the given attributes. Each of its columns becomes a feature."""
+    return read_table(spark, path, schemas.register_schema(attributes), others=True)
+
+
 def read_dataset(spark: SparkSession, path: str, attributes: StructType = schemas.ATTRIBUTES) -> DataFrame:
-    """Reads a labelled dataset whose machines have the given attributes, as a table or as CSV."""
-    return read_table(spark, path, schemas.dataset_schema(attributes))
+    """Reads a labelled dataset, as a table or as CSV, with the given machine attributes and any further columns."""
+    return read_table(spark, path, schemas.dataset_schema(attributes), others=True)
 
 
 def write_dataset(dataset: DataFrame, path: str) -> None:
@@ -155,6 +194,7 @@ class InputPaths:
 
 
 def read_inputs(spark: SparkSession, paths: InputPaths, attributes: StructType = schemas.ATTRIBUTES) -> Inputs:
-    """Reads the five raw inputs. Each of the register's `attributes` becomes a machine feature."""
-    declared = {**schemas.INPUTS, "machines": schemas.register_schema(attributes)}
-    return Inputs(**{kind: read_table(spark, getattr(paths, kind), declared[kind]) for kind in declared})
+    """Reads the five raw inputs; see `read_register` for `attributes`."""
+    kinds = [kind for kind in schemas.INPUTS if kind != "machines"]
+    logs = {kind: read_table(spark, getattr(paths, kind), schemas.INPUTS[kind]) for kind in kinds}
+    return Inputs(**logs, machines=read_register(spark, paths.machines, attributes))

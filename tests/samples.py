@@ -123,6 +123,10 @@ def unruly_fleet(seed: int = 11) -> dict[str, list[tuple]]:
         rows = rows + chance.sample(rows, len(rows) // 15) + keyless
         return chance.sample(rows, len(rows))
 
+    def feed(rows: list[tuple]) -> list[tuple]:
+        delays = [*[0] * 600, 1, 5, 30, 48, 49, 500, -1, -2, -9000]
+        return [(at(chance.choice(delays), row[0] or hours[0]), *row) for row in rows]
+
     def label() -> str | None:
         return chance.choice([*LABELS, *["none"] * 5, *["comp1"] * 3, "Comp2", None])
 
@@ -151,4 +155,7 @@ def unruly_fleet(seed: int = 11) -> dict[str, list[tuple]]:
         "training_set": roughen(dataset),
         "prediction_log": roughen(predictions, keys=(1, 2)) + [(7, 1, hours[0], None, "other", "none")],
         "csv_files": [*CSV_FILES, (14, "telemetry", "c.csv", "\n".join([_HEADER, *landed]))],
+        "telemetry_feed": feed(roughen(telemetry)),
+        "error_feed": feed(log(ERROR_CODES, 260)),
+        "maintenance_feed": feed(log(COMPONENTS, 110)),
     }

@@ -129,6 +129,15 @@ def test_only_good_lines_of_intact_archives_are_read(delivered, piece_bytes):
     assert bad == [(2, 5, "junk")]
 
 
+def test_another_member_cannot_spoil_the_dataset(table):
+    content = bytearray(zipped({"dataset.csv": TEXT, "notes.txt": "made up"}))
+    encrypted_flag = content.rindex(b"PK\x01\x02") + 8
+    content[encrypted_flag] |= 1
+    delivered = table([(1, "1.zip", bytes(content))], TABLES["training_archives"])
+    assert archives.audit(delivered).first().status == "ok"
+    assert archives.read_zipped_csv(delivered).count() == 2
+
+
 def test_sample_archives_match_the_standard_library(spark, table, data_dir):
     readers = {"machineid": int, "age": int, "datetime": datetime.fromisoformat, "model": str, "failure": str}
     good, unusable = [], []
