@@ -1,31 +1,72 @@
 """Failure labels for feature rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fleetwear.functions.time import BIN
+from fleetwear.functions.time import BIN, floor_time
 from fleetwear.functions.values import has_keys
+from fleetwear.operators.joins import look_up, shuffle_partitions
 from fleetwear.operators.timeline import overlapping_blocks, rows_after
 from fleetwear.schemas import COMPONENTS, KEYS, NO_FAILURE
+from fleetwear.sources.scratch import materialize
 
 # With the failure's own bin, the seven before it make up a day.
 HORIZON_BINS = 7
 
+# A failure that is logged more often than this is a storm, and its rows are made by several tasks.
+STORM_ROWS = 1000
 
-def label_failures(features: DataFrame, failures: DataFrame, horizon_bins: int = 0) -> DataFrame:
-    """Adds `failure` to one row per machine and bin: what failed at exactly that time, or 'none'.
+
+class Labelling:
+    """Labels one row per machine and bin with what failed at exactly its time, or 'none'.
 
     A row appears once for each failure logged at its time, and a failure without a row labels nothing. With
     a horizon, failures without a code are ignored, and a row without a failure takes the nearest label up to
     that many bins later; of two at the same time, the smaller.
+
+    Failures are counted per bin and put among the rows instead of being joined to them. Other work on each
+    machine's timeline can go between the three steps, and shares their one shuffle.
     """
-    labels = failures.select(*KEYS, "failure")
-    if not horizon_bins:
-        return features.join(labels, KEYS, "left").fillna(NO_FAILURE, ["failure"])
-    labels = labels.dropna()
-    marked = features.join(labels.groupBy(*KEYS).agg(F.min("failure").alias("upcoming")), KEYS, "left")
-    labelled = _spread_back(marked, horizon_bins).join(labels, KEYS, "left")
-    return labelled.select(*features.columns, F.coalesce("failure", "upcoming", F.lit(NO_FAILURE)).alias("failure"))
+
+    def __init__(self, failures: DataFrame, horizon_bins: int = 0):
+        on_grid = failures.where(has_keys() & (F.col("datetime") == floor_time("datetime", BIN)))
+        coded = on_grid.dropna(subset="failure") if horizon_bins else on_grid.fillna(NO_FAILURE, "failure")
+        self._counts = coded.groupBy(*KEYS, "failure").agg(F.count("*").alias("_copies"))
+        self._horizon_bins = horizon_bins
+
+    def interleave(self, bins: DataFrame) -> DataFrame:
+        """Adds a row for each machine and bin that has failures."""
+        marks = self._counts.groupBy(*KEYS).agg(F.collect_list(F.struct("failure", "_copies")).alias("_failures"))
+        return bins.unionByName(marks, allowMissingColumns=True)
+
+    def attach(self, timeline: DataFrame) -> DataFrame:
+        """Hands the failures over to the bins, as an array `_labels`, and takes their own rows out again."""
+        is_bin = F.col("_failures").isNull()
+        backwards = Window.partitionBy("machineid").orderBy(F.desc("datetime"), is_bin)
+        own = F.when(F.lag("datetime").over(backwards) == F.col("datetime"), F.lag("_failures").over(backwards))
+        bins, otherwise = timeline.withColumn("_labels", own).where(is_bin).drop("_failures"), F.lit(NO_FAILURE)
+        if self._horizon_bins:
+            later = Window.partitionBy("machineid").orderBy(F.desc("datetime")).rowsBetween(Window.unboundedPreceding, 0)
+            otherwise = F.coalesce(_nearest(F.array_min("_labels.failure"), later, self._horizon_bins), otherwise)
+        once = F.array(F.struct(otherwise.alias("failure"), F.lit(1).alias("_copies")))
+        return bins.withColumn("_labels", F.coalesce("_labels", once))
+
+    def unfold(self, bins: DataFrame) -> DataFrame:
+        """One row with its `failure` for each label. Only the rows of storms are shuffled."""
+        rows, copies = bins.select("*", F.inline("_labels")).drop("_labels"), F.col("_copies")
+        if self._counts.where(copies > STORM_ROWS).count():
+            parts = F.explode(F.sequence(copies, F.lit(1), F.lit(-STORM_ROWS)))
+            storms = rows.where(copies > STORM_ROWS).withColumn("_copies", parts)
+            spread = storms.repartition(shuffle_partitions(bins), *KEYS, copies)
+            rows = rows.where(copies <= STORM_ROWS).unionByName(spread)
+        repeated = F.array_repeat("failure", F.least(copies, F.lit(STORM_ROWS)).cast("int"))
+        return rows.withColumn("failure", F.explode(repeated)).drop("_copies")
+
+
+def label_failures(features: DataFrame, failures: DataFrame, horizon_bins: int = 0) -> DataFrame:
+    """Adds `failure` to a finished feature table; see `Labelling`."""
+    labelling = Labelling(failures, horizon_bins)
+    return labelling.unfold(labelling.attach(labelling.interleave(features)))
 
 
 def with_horizon_label(dataset: DataFrame, horizon_bins: int = HORIZON_BINS) -> DataFrame:
@@ -37,20 +78,18 @@ def with_horizon_label(dataset: DataFrame, horizon_bins: int = HORIZON_BINS) ->
     rows = dataset.where(has_keys())
     failure = F.col("failure")
     marked = rows.groupBy(*KEYS).agg(F.min(F.when(failure.isin(COMPONENTS), failure)).alias("upcoming"))
-    warned = _spread_back(marked, horizon_bins).where("upcoming IS NOT NULL")
-    label = F.coalesce(F.nullif(failure, F.lit(NO_FAILURE)), "upcoming", F.lit(NO_FAILURE))
-    return rows.join(warned, KEYS, "left").select(*dataset.columns, label.alias("horizon_label"))
-
-
-def _spread_back(marked: DataFrame, horizon_bins: int) -> DataFrame:
-    """Copies `upcoming` back over the horizon, in a table with one row per machine and time."""
-    horizon = BIN * horizon_bins
-    mark = F.when(F.col("upcoming").isNotNull(), F.struct("datetime", "upcoming"))
-    in_reach = F.col("nearest.datetime") <= F.col("datetime") + F.lit(horizon)
-    return (
-        overlapping_blocks(marked, ahead=horizon)
-        .withColumn("nearest", F.last(mark, True).over(rows_after(["machineid"])))
-        .where("own")
-        .withColumn("upcoming", F.when(in_reach, F.col("nearest.upcoming")))
-        .select(*marked.columns)
+    warned = (
+        overlapping_blocks(marked, ahead=BIN * horizon_bins)
+        .withColumn("upcoming", _nearest(F.col("upcoming"), rows_after(["machineid"]), horizon_bins))
+        .where("own AND upcoming IS NOT NULL")
+        .select(F.struct(*KEYS).alias("_instant"), "upcoming")
     )
+    label = F.coalesce(F.nullif(failure, F.lit(NO_FAILURE)), "upcoming", F.lit(NO_FAILURE))
+    matched = look_up(rows.withColumn("_instant", F.struct(*KEYS)), materialize(warned), "_instant")
+    return matched.select(*dataset.columns, label.alias("horizon_label"))
+
+
+def _nearest(label: Column, later: WindowSpec, horizon_bins: int) -> Column:
+    """The next non-null label within the horizon, given a frame that runs backwards in time up to the row."""
+    nearest = F.last(F.when(label.isNotNull(), F.struct("datetime", label.alias("label"))), True).over(later)
+    return F.when(nearest["datetime"] <= F.col("datetime") + F.lit(BIN * horizon_bins), nearest["label"])

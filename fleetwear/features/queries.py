@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetwear.features import events, labels, sensors, table
 from fleetwear.operators import reshape
 from fleetwear.schemas import FEATURES, KEYS
-from fleetwear.sources.tables import feature_inputs, load
+from fleetwear.sources.tables import Inputs, feature_inputs, load
 
 
 def sensor_stats_3h(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -48,6 +48,16 @@ def dense_volt_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reshape.dense_grid(load(spark, sf_dir, "telemetry"), "volt")
 
 
+def volt_matrix_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """`volt_matrix_by_time` for fleets of any size: one row per time and span of 1,024 machine ids."""
+    return reshape.pivot_by_machine(load(spark, sf_dir, "telemetry"), "volt", reshape.SHARD_WIDTH)
+
+
+def volt_cells_and_absences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """`dense_volt_grid` for fleets of any size: the filled cells, and each run of empty ones as a single row."""
+    return reshape.cells_and_absences(load(spark, sf_dir, "telemetry"), "volt")
+
+
 def error_counts_per_instant(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The error log as one count per error code, machine and instant."""
     return events.error_counts(load(spark, sf_dir, "error_log"))
@@ -81,7 +91,8 @@ def feature_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def labeled_dataset(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The feature table with the failure at each row's exact time, over the whole history."""
-    return labels.label_failures(feature_table(spark, sf_dir), load(spark, sf_dir, "failures"))
+    telemetry, errors, maintenance, machines = feature_inputs(spark, sf_dir)
+    return table.build_dataset(Inputs(telemetry, errors, maintenance, load(spark, sf_dir, "failures"), machines))
 
 
 def latest_machine_features(spark: SparkSession, sf_dir: str) -> DataFrame:

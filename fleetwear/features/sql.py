@@ -82,6 +82,20 @@ SELECT * FROM (
 ) LEFT JOIN cells USING (machineid, datetime)
 """
 
+VOLT_MATRIX_SHARDS = f"""
+WITH cells AS (SELECT *, machineid - (machineid & 1023) AS shard FROM ({_VOLT_CELLS}))
+SELECT datetime, shard, list(machineid ORDER BY machineid) AS machine_ids, list(volt ORDER BY machineid) AS volts,
+       fleet - count(*) AS absent_machines
+FROM cells JOIN (SELECT shard, count(DISTINCT machineid) AS fleet FROM cells GROUP BY shard) USING (shard)
+GROUP BY datetime, shard, fleet
+"""
+
+VOLT_CELLS_AND_ABSENCES = f"""
+SELECT machineid, min(datetime) AS first_at, max(datetime) AS last_at, count(*) AS ticks, volt
+FROM (SELECT *, count(volt) OVER (PARTITION BY machineid ORDER BY datetime) AS filled FROM ({DENSE_VOLT_GRID}))
+GROUP BY machineid, filled, volt
+"""
+
 ERROR_COUNTS_PER_INSTANT = f"""
 SELECT machineid, datetime, {each("count(*) FILTER (errorid = '@') AS @", ERROR_CODES)}
 FROM error_log WHERE {HAS_KEYS} GROUP BY ALL

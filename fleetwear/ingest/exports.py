@@ -1,6 +1,6 @@
 """Handing tables over: a period of a dataset as CSV, and all readings in order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwear.functions.time import Time, in_range
@@ -10,6 +10,8 @@ from fleetwear.schemas import KEYS, SENSORS
 from fleetwear.sources.scratch import store
 from fleetwear.sources.tables import write_dataset
 
+_RANGE = "part-range"
+
 
 def export_period(dataset: DataFrame, path: str, first: Time, last: Time) -> None:
     """Writes the rows from `first` through `last` as CSV, replacing earlier output. A date means its midnight."""
@@ -19,9 +21,15 @@ def export_period(dataset: DataFrame, path: str, first: Time, last: Time) -> Non
 def export_sorted(telemetry: DataFrame, path: str) -> DataFrame:
     """Stores and returns every reading with its `row_no` by machine, time and values, nulls last.
 
-    The Parquet files hold the rows in that order when they are read by name. A machine with many rows is
+    The Parquet files hold the rows in that order when they are read by path. A machine with many rows is
     spread over several.
     """
     readings = telemetry.select(*KEYS, *[present(name).alias(name) for name in SENSORS])
     numbered = sort_and_number(readings, [F.asc_nulls_last(name) for name in readings.columns], "row_no")
-    return store(numbered, path)
+    filed = numbered.withColumn(_RANGE, range_name(F.col("_range"))).drop("_range")
+    return store(filed.sortWithinPartitions(_RANGE, "row_no"), path, _RANGE).drop(_RANGE)
+
+
+def range_name(number: Column) -> Column:
+    """The folder of a range. Spark's own part numbers have five digits, and stop sorting rightly beyond them."""
+    return F.lpad(number.cast("string"), 10, "0")

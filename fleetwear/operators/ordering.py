@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetwear.operators.joins import broadcast_if_small, shuffle_partitions
 from fleetwear.sources.scratch import checkpoint
 
 # A group that is known to have no more rows than this is sorted by one task.
@@ -23,7 +24,7 @@ def newest_per_key(df: DataFrame, keys: Sequence[str], version: Sequence[str]) -
 
 
 def sort_and_number(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
-    """Sorts the rows and numbers them from 1 in a leading column. Partitions come out in that order too."""
+    """Sorts the rows and numbers them from 1 in a leading column. A last one, `_range`, numbers their ranges."""
     # The arrival position lets a range border fall inside a long run of equal rows.
     ordered = df.withColumn("_arrival", F.monotonically_increasing_id()).orderBy(*order, "_arrival")
     places = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
@@ -35,7 +36,8 @@ def sort_and_number(df: DataFrame, order: Sequence[Column], name: str) -> DataFr
         .select("_range", (through - F.col("_last_id")).alias("_shift"))
     )
     number = (F.col("_id") + F.col("_shift")).alias(name)
-    return ranges.join(F.broadcast(one_per_partition), "_range").select(number, *df.columns)
+    shifts = broadcast_if_small(one_per_partition, shuffle_partitions(df))
+    return ranges.join(shifts, "_range").select(number, *df.columns, "_range")
 
 
 def running_totals(

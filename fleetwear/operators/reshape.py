@@ -1,14 +1,20 @@
 """Moving values between rows and columns."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetwear.functions.time import timestamp_bound
 from fleetwear.functions.values import has_keys, present
 from fleetwear.operators.ticks import TickAxis
+from fleetwear.operators.timeline import forward_fill
 from fleetwear.schemas import KEYS
 
+# The machine ids that one row of a sharded matrix spans.
+SHARD_WIDTH = 1024
+
 # The stretch of one machine's ticks that a single row of the dense grid can unfold into.
 GRID_TILE_TICKS = 4096
 
@@ -34,15 +40,15 @@ def _with_value(telemetry: DataFrame, sensor: str) -> DataFrame:
     return telemetry.where(has_keys() & present(sensor).isNotNull()).select(*KEYS, sensor)
 
 
-def pivot_by_machine(telemetry: DataFrame, sensor: str, shards: int | None = None) -> DataFrame:
+def pivot_by_machine(telemetry: DataFrame, sensor: str, shard_width: int | None = None) -> DataFrame:
     """A sensor's time-by-machine matrix: per time, ascending `machine_ids` and their means in `<sensor>s`.
 
     `absent_machines` counts the machines that have a value at some time but not at this one. A row is as wide
-    as the fleet; for a fleet too large for that, `shards` cuts each row into as many, numbered in `shard`,
-    and a machine always falls into the same one.
+    as the fleet, unless `shard_width` cuts it into spans of that many ids, each named in `shard` by its first id.
     """
     readings = _with_value(telemetry, sensor)
-    shard = F.pmod(F.xxhash64("machineid"), F.lit(shards or 1)).alias("shard")
+    first_id = F.col("machineid") - F.pmod("machineid", F.lit(shard_width)) if shard_width else F.lit(0)
+    shard = F.when(F.col("machineid").isNotNull(), first_id).alias("shard")
     fleet_per_shard = readings.groupBy(shard).agg(F.count_distinct("machineid").alias("fleet"))
     rows = (
         readings.groupBy(*KEYS)
@@ -50,9 +56,9 @@ def pivot_by_machine(telemetry: DataFrame, sensor: str, shards: int | None = Non
         .groupBy("datetime", shard)
         .agg(F.sort_array(F.collect_list(F.struct("machineid", "mean"))).alias("cells"))
     )
-    return rows.join(F.broadcast(fleet_per_shard), "shard").select(
+    return rows.join(fleet_per_shard if shard_width else F.broadcast(fleet_per_shard), "shard").select(
         "datetime",
-        *(["shard"] if shards else []),
+        *(["shard"] if shard_width else []),
         F.col("cells.machineid").alias("machine_ids"),
         F.col("cells.mean").alias(f"{sensor}s"),
         (F.col("fleet") - F.size("cells")).alias("absent_machines"),
@@ -83,3 +89,26 @@ def dense_grid(telemetry: DataFrame, sensor: str, tile_ticks: int = GRID_TILE_TI
         .join(axis.hint(axis.ticks), "tick")
         .select(*KEYS, F.when(F.col("tick") == F.col("anchor"), F.col("mean")).alias(sensor))
     )
+
+
+def cells_and_absences(telemetry: DataFrame, sensor: str) -> DataFrame:
+    """`dense_grid` in a form that grows only with the readings, as `machineid`, `first_at`, `last_at` and `ticks`.
+
+    A filled cell is a row of one tick with its value. Each whole run of a machine's empty cells is one row without.
+    """
+    readings = _with_value(telemetry, sensor)
+    axis = TickAxis.of(readings)
+    cells = axis.locate(readings.groupBy(*KEYS).agg(F.avg(sensor).alias("mean"))).select(*KEYS, "tick", "mean")
+    beyond_the_end = {"datetime": timestamp_bound(date.max), "tick": F.lit(axis.size)}
+    ends = readings.select("machineid").distinct().withColumns(beyond_the_end)
+    marked = cells.unionByName(ends, allowMissingColumns=True).withColumn("previous", F.col("tick"))
+    absence = "named_struct('first', coalesce(previous + 1, 0), 'last', tick - 1, 'value', double(NULL))"
+    cell = "named_struct('first', tick, 'last', tick, 'value', mean)"
+    runs = (
+        forward_fill(marked, ["machineid"], ["previous"], strict=True)
+        .selectExpr("machineid", f"inline(array({absence}, {cell}))")
+        .where("first <= last")
+    )
+    for end in ("first", "last"):
+        runs = runs.join(axis.hint(axis.ticks.selectExpr(f"tick AS {end}", f"datetime AS {end}_at")), end)
+    return runs.selectExpr("machineid", "first_at", "last_at", "last - first + 1 AS ticks", f"value AS {sensor}")

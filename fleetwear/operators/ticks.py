@@ -7,20 +7,16 @@ windows, while an hour that the whole fleet misses is no tick and leaves none.
 from dataclasses import dataclass
 from datetime import datetime
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwear.functions.time import BIN, bin_end, timestamp_bound
 from fleetwear.functions.values import has_keys
 from fleetwear.sources.scratch import materialize
 
-# Eleven years of hourly ticks, or about 3 MB. A longer axis is numbered and joined by shuffle.
+# Eleven years of hourly ticks, or about 3 MB. A longer axis is joined by shuffle.
 BROADCAST_TICKS = 100_000
 
-_SCHEMA = "datetime timestamp_ntz, tick long, bin timestamp_ntz, bin_tick long"
-
 
 @dataclass(frozen=True)
 class TickAxis:
@@ -38,12 +34,9 @@ class TickAxis:
     @classmethod
     def of_times(cls, times: DataFrame, broadcast_limit: int = BROADCAST_TICKS) -> "TickAxis":
         """The axis of the non-null values in a `datetime` column."""
-        times = times.select("datetime").distinct()
-        few = times.limit(broadcast_limit + 1).toArrow()
-        if few.num_rows <= broadcast_limit:
-            return cls(_number_few(times.sparkSession, few["datetime"]), few.num_rows, is_small=True)
-        ticks = materialize(_number_many(times))
-        return cls(ticks, ticks.count(), is_small=False)
+        ticks = materialize(_number(times.select("datetime").dropna().distinct()))
+        size = ticks.count()
+        return cls(ticks, size, size <= broadcast_limit)
 
     def hint(self, per_tick: DataFrame) -> DataFrame:
         """Marks a table with a few rows per tick for broadcast, if the axis is small."""
@@ -59,15 +52,7 @@ class TickAxis:
         return before.orderBy(F.desc("datetime")).limit(ticks).agg(F.min("datetime")).first()[0] or time
 
 
-def _number_few(spark: SparkSession, distinct_times: pa.ChunkedArray) -> DataFrame:
-    times = np.sort(distinct_times.to_numpy())
-    width = np.timedelta64(BIN)
-    bins = times - (times - np.datetime64(0, "us")) % width + width
-    columns = {"datetime": times, "tick": np.arange(len(times)), "bin": bins, "bin_tick": bins.searchsorted(bins)}
-    return spark.createDataFrame(pa.table(columns), _SCHEMA)
-
-
-def _number_many(distinct_times: DataFrame) -> DataFrame:
+def _number(distinct_times: DataFrame) -> DataFrame:
     """Numbers the times bin by bin. Only the bins' sizes, eight a day, pass through one task."""
     times = distinct_times.withColumn("bin", bin_end("datetime"))
     before = F.sum("count").over(Window.orderBy("bin")) - F.col("count")

@@ -7,12 +7,13 @@ from fleetwear.features.events import reading_times
 from fleetwear.features.sensors import all_present, sensor_features
 from fleetwear.functions.time import BIN, DAY, HOUR, bin_end, elapsed, floor_time
 from fleetwear.functions.values import has_keys, present
-from fleetwear.operators.joins import prefilter
+from fleetwear.operators.joins import look_up, prefilter
 from fleetwear.operators.reshape import listed
 from fleetwear.operators.ticks import TickAxis
 from fleetwear.operators.timeline import forward_fill, overlapping_blocks, rows_after
 from fleetwear.reliability.lifetimes import PART, component_timeline
 from fleetwear.schemas import COMPONENTS, ERROR_CODES, KEYS, SENSORS, STATS_3H
+from fleetwear.sources.scratch import materialize
 
 
 def gaps(telemetry: DataFrame) -> DataFrame:
@@ -60,8 +61,11 @@ def unusable_events(telemetry: DataFrame, errors: DataFrame, maintenance: DataFr
 
     def without_reading(events: DataFrame, times: DataFrame) -> DataFrame:
         sound = events.where("reason IS NULL")
-        unmatched = sound.join(prefilter(times, sound, KEYS).distinct(), KEYS, "anti")
-        return events.where("reason IS NOT NULL").unionByName(unmatched.withColumn("reason", F.lit("no_reading")))
+        instants = sound.select(*KEYS).distinct()
+        unread = instants.join(prefilter(times, instants, KEYS).distinct(), KEYS, "anti")
+        reasons = materialize(unread.select(F.struct(*KEYS).alias("instant"), F.lit("no_reading").alias("reason")))
+        judged = look_up(sound.drop("reason").withColumn("instant", F.struct(*KEYS)), reasons, "instant")
+        return events.unionByName(judged.drop("instant")).where("reason IS NOT NULL")
 
     off_grid = F.when(F.col("datetime") != floor_time("datetime", BIN), "off_grid")
     failed = screened(failures, "failures", "failure", COMPONENTS).withColumn("reason", F.coalesce("reason", off_grid))

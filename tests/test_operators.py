@@ -139,11 +139,20 @@ def test_the_shards_of_a_matrix_row_add_up_to_it(fleet):
     def cells(matrix):
         return matrix.select("datetime", F.inline(F.arrays_zip("machine_ids", "volts")))
 
-    sharded = reshape.pivot_by_machine(fleet.telemetry, "volt", shards=3)
+    sharded = reshape.pivot_by_machine(fleet.telemetry, "volt", shard_width=2)
+    assert sharded.agg(F.max(F.size("volts"))).first()[0] == 2
     assert sharded.select("shard").distinct().count() > 1
     assert_same_rows(cells(sharded), cells(reshape.pivot_by_machine(fleet.telemetry, "volt")))
 
 
+def test_cells_and_absences_unfold_into_the_dense_grid(fleet):
+    grid, runs = (shape(fleet.telemetry, "volt").collect() for shape in (reshape.dense_grid, reshape.cells_and_absences))
+    times = {cell.datetime for cell in grid}
+    unfolded = {(run.machineid, time): run.volt for run in runs for time in times if run.first_at <= time <= run.last_at}
+    assert unfolded == pytest.approx({(cell.machineid, cell.datetime): cell.volt for cell in grid})
+    assert sum(run.ticks for run in runs) == len(grid)
+
+
 def test_a_prefilter_keeps_all_rows_when_its_keys_are_too_many(spark):
     rows, wanted = spark.range(10), spark.range(3)
     assert [prefilter(rows, wanted, ["id"], limit).count() for limit in (3, 2)] == [3, 10]

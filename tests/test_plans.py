@@ -3,14 +3,20 @@
 import io
 import re
 from contextlib import redirect_stdout
+from dataclasses import replace
+from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetwear.evaluation import queries as evaluation
 from fleetwear.features import queries as features
+from fleetwear.features.labels import with_horizon_label
 from fleetwear.features.table import build_dataset
+from fleetwear.functions.time import timestamp_bound
 from fleetwear.ingest import queries as ingest
 from fleetwear.profiling import queries as profiling
+from fleetwear.profiling.audits import unusable_events
 from fleetwear.reliability import queries as reliability
 from fleetwear.sources.csv_files import parse_files
 from fleetwear.sources.csv_lines import good_lines
@@ -72,6 +78,31 @@ def test_the_feature_table_shuffles_each_step_once_and_broadcasts_only_the_axis(
     assert plan.count("BroadcastExchange") == 1
 
 
+@pytest.mark.parametrize("horizon_bins", [0, 7])
+def test_labels_do_not_shuffle_the_feature_rows_again(fleet, horizon_bins):
+    with redirect_stdout(io.StringIO()) as text:
+        build_dataset(fleet, horizon_bins=horizon_bins).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", text.getvalue())
+    assert sum("voltmean_3h" in columns for columns in shuffled) == 1
+
+
+def test_a_storm_on_one_machine_and_time_is_spread_over_tasks(spark, fleet):
+    def storm(time: datetime, **code: str):
+        values = {"datetime": timestamp_bound(time), "machineid": F.lit(3).cast("long")}
+        values |= {name: F.lit(value) for name, value in code.items()}
+        return spark.range(30_500, numPartitions=8).withColumns(values).drop("id")
+
+    time = build_dataset(fleet).where("machineid = 3").first().datetime
+    logs = storm(datetime(2020, 1, 1), errorid="error1"), fleet.maintenance.limit(0), fleet.failures.limit(0)
+    for rows in (
+        build_dataset(replace(fleet, failures=storm(time, failure="comp1"))).where("failure = 'comp1'"),
+        with_horizon_label(storm(time, failure="comp1")),
+        unusable_events(fleet.telemetry, *logs),
+    ):
+        per_task = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(per_task) == 30_500 and max(per_task) < 10_000
+
+
 def test_a_period_reaches_the_scan_of_the_readings(fleet):
     plan = plan_of(build_dataset(fleet, "2015-06-15", "2015-06-16"))
     (scan,) = [line for line in plan.splitlines() if "telemetry.parquet" in line]
