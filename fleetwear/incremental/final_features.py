@@ -1,39 +1,27 @@
 """Feature rows that are written once and never corrected, from a state that does not grow with time."""
 
-import json
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from fleetwear.features.events import AGE_CUTOFF
 from fleetwear.features.table import build_features
-from fleetwear.functions.time import BIN, DAY, SECOND, timestamp_bound
-from fleetwear.functions.values import has_keys
+from fleetwear.functions.time import BIN, SECOND, Time, timestamp_bound
+from fleetwear.functions.values import present
+from fleetwear.incremental.feeds import ALLOWED_LATENESS, objection, split_feed
 from fleetwear.operators.rolling import WINDOW_TICKS
 from fleetwear.operators.ticks import TickAxis
-from fleetwear.schemas import COMPONENTS, INPUTS, TELEMETRY, feature_schema, struct
+from fleetwear.schemas import COMPONENTS, FEED_TABLES, FEEDS, SENSORS, feature_schema, struct
 from fleetwear.session import concurrently
-from fleetwear.sources import filesystem
-from fleetwear.sources.stored import BatchLog
+from fleetwear.sources.stored import BatchLog, Handover
+from fleetwear.sources.tables import small_table
 
-FEED = struct(TELEMETRY, errorid=StringType(), comp=StringType(), kind=StringType())
-
-_FEED_KINDS = ["telemetry", "errors", "maintenance"]
-
-
-def as_feed(telemetry: DataFrame, errors: DataFrame, maintenance: DataFrame) -> DataFrame:
-    """The three inputs, as tables or as streams, in one with the schema `FEED`."""
-    inputs = zip(_FEED_KINDS, (telemetry, errors, maintenance))
-    tagged = [rows.withColumn("kind", F.lit(kind)) for kind, rows in inputs]
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged).select(*FEED.names)
-
-
-def split_feed(feed: DataFrame) -> list[DataFrame]:
-    """The telemetry, errors and maintenance in a feed."""
-    return [feed.where(F.col("kind") == kind).select(*INPUTS[kind].names) for kind in _FEED_KINDS]
+_FEED = struct(FEEDS["telemetry"], errorid=StringType(), comp=StringType(), kind=StringType())
+_SET_ASIDE = struct(struct(table_name=StringType()), FEEDS["telemetry"], code=StringType(), reason=StringType())
 
 
 @dataclass(frozen=True)
@@ -45,72 +33,93 @@ class _State:
 
 
 class FinalFeatureLog:
-    """Appends feature row T once the fleet has reported a time more than `lateness` after T.
+    """Appends feature row T once the collector's clock is more than `lateness` past T.
 
-    An input row that would have gone into a row that is already final is set aside in `late`. A late
-    replacement still counts for the ages of rows to come.
+    Progress comes from `arrived_at` alone, so no sender's clock can hurry or hold up another machine's rows. A row
+    with an `objection` goes to `set_aside`. If batches come in order of arrival, every other row is in time, and
+    the closed log equals the feature table of those rows. If they do not, a row that would have gone into a final
+    one is set aside as 'overtaken'.
 
     Between batches, only these inputs are kept: those after the frontier, the 23 ticks before it, and each
-    component's last replacement. Batches write that state to two folders in turn, so a batch that is run
-    again finds its predecessor's intact. Batch numbers must therefore count up from 0 without gaps.
+    component's last replacement. Batch numbers must count up from 0 without gaps.
     """
 
-    def __init__(self, spark: SparkSession, path: str, machines: DataFrame, lateness: timedelta):
-        self.features = BatchLog(spark, f"{path}/features", feature_schema(machines.drop("machineid").schema))
-        self.late = BatchLog(spark, f"{path}/late", FEED)
-        self._open_rows = BatchLog(spark, f"{path}/state", FEED)
-        self._spark, self._machines, self._lateness = spark, machines, lateness
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        machines: DataFrame,
+        lateness: timedelta = ALLOWED_LATENESS,
+        age_cutoff: Time = AGE_CUTOFF,
+    ):
+        schema = feature_schema(machines.drop("machineid").schema)
+        self.path = path
+        self.set_aside = BatchLog(spark, f"{path}/set-aside", _SET_ASIDE)
+        self._features = BatchLog(spark, f"{path}/features", schema)
+        self._closing = BatchLog(spark, f"{path}/closing", schema)
+        self._state = Handover(spark, f"{path}/state", _FEED)
+        self._spark, self._lateness = spark, lateness
+        self._build = partial(build_features, machines=machines, age_cutoff=age_cutoff)
+
+    def read(self) -> DataFrame:
+        """All rows that have become final."""
+        return self._features.read().unionByName(self._closing.read())
 
     def apply(self, batch: int, feed: DataFrame) -> None:
         """Takes in the next batch of a feed, and appends the rows that become final with it."""
-        if self.features.has(batch):
+        if self._features.has(batch):
             return
+        if self._closing.has(0):
+            raise ValueError(f"the log at {self.path} has been closed")
         before = self.state_after(batch - 1)
-        feed, too_late = feed.where(has_keys()), _is_settled(before.frontier)
-        rows = before.open_rows.unionByName(feed.where(~too_late | (F.col("kind") == "maintenance")))
-        telemetry, errors, maintenance = split_feed(rows)
-        axis = TickAxis.of(telemetry)
-        frontier = max(filter(None, [before.frontier, self._frontier(axis)]), default=None)
+        reason = F.coalesce(objection(self._lateness), F.when(_is_settled(before.frontier), "overtaken"))
+        rows = before.open_rows.unionByName(feed.where(reason.isNull()))
+        inputs = split_feed(rows)
+        axis, overdue = concurrently(self._spark, [partial(TickAxis.of, inputs[0]), partial(self._overdue, feed)])
+        frontier = max(filter(None, [before.frontier, overdue]), default=None)
         keeping = [
-            partial(self.late.write, batch, feed.where(too_late)),
-            partial(self._save_state, batch, _State(frontier, _still_needed(rows, axis, frontier))),
+            partial(self.set_aside.write, batch, _listed(feed.withColumn("reason", reason))),
+            partial(self._state.leave, batch, _still_needed(rows, axis, frontier), frontier and str(frontier)),
         ]
         concurrently(self._spark, keeping)
         if frontier == before.frontier:
-            final = self.features.read([])
+            final = small_table(self._spark, [], self._features.schema)
         else:
-            first = before.frontier and before.frontier + BIN
-            final = build_features(telemetry, errors, maintenance, self._machines, first, frontier, axis)
-        self.features.write(batch, final)
+            final = self._build(*inputs, first=before.frontier and before.frontier + BIN, last=frontier, axis=axis)
+        self._features.write(batch, final)
+
+    def close(self) -> None:
+        """Declares the feed finished, which makes all remaining rows final. Closing again changes nothing."""
+        if not self._closing.has(0):
+            state = self.state_after(self._features.next_batch() - 1)
+            first = state.frontier and state.frontier + BIN
+            self._closing.write(0, self._build(*split_feed(state.open_rows), first=first))
 
     def state_after(self, batch: int) -> _State:
         """The state that the latest batch, or the one before it, left behind."""
         if batch < 0:
-            return _State(None, self._open_rows.read([]))
-        saved = json.loads(filesystem.read_bytes(self._spark, self._frontier_file(batch)))
-        if saved["batch"] != batch:
-            raise ValueError(f"the state of batch {batch} is needed, but that of batch {saved['batch']} is stored")
-        frontier = saved["frontier"] and datetime.fromisoformat(saved["frontier"])
-        return _State(frontier, self._open_rows.read([batch % 2]))
-
-    def _save_state(self, batch: int, state: _State) -> None:
-        self._open_rows.write(batch % 2, state.open_rows)
-        saved = json.dumps({"batch": batch, "frontier": state.frontier}, default=str)
-        filesystem.write_text(self._spark, self._frontier_file(batch), saved)
-
-    def _frontier_file(self, batch: int) -> str:
-        return f"{self._open_rows.path}/frontier-{batch % 2}.json"
-
-    def _frontier(self, axis: TickAxis) -> datetime | None:
-        """The last bin end that is overdue. A clock set to the future does not get to close the present."""
-        credible = axis.ticks.where(F.col("datetime") <= timestamp_bound(datetime.now() + DAY))
-        newest = credible.agg(F.max("datetime")).first()[0]
-        if newest is None:
+            return _State(None, small_table(self._spark, [], _FEED))
+        if not (left := self._state.left_by(batch)):
+            raise ValueError(f"the state of batch {batch} is needed, but is not stored")
+        open_rows, frontier = left
+        return _State(frontier and datetime.fromisoformat(frontier), open_rows)
+
+    def _overdue(self, feed: DataFrame) -> datetime | None:
+        """The last bin end that no later arrival can reach."""
+        clock = feed.agg(F.max("arrived_at")).first()[0]
+        if clock is None:
             return None
-        overdue = newest - self._lateness - SECOND
+        overdue = clock - self._lateness - SECOND
         return overdue - (overdue - datetime.min) % BIN
 
 
+def _listed(judged: DataFrame) -> DataFrame:
+    """The rows that have a `reason`, as they are shown to those who repair clocks and gateways."""
+    table_name = F.coalesce(*[F.when(F.col("kind") == kind, name) for kind, name in FEED_TABLES.items()])
+    shown = {"table_name": table_name, "code": F.coalesce("errorid", "comp"), **{s: present(s) for s in SENSORS}}
+    return judged.where("reason IS NOT NULL").withColumns(shown)
+
+
 def _is_settled(frontier: datetime | None) -> Column:
     """Whether a row belongs to a final feature row. Row T sees readings before T and replacements through T."""
     if frontier is None:

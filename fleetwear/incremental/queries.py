@@ -1,9 +1,11 @@
-"""Queries that bring stored results up to date with the late readings of a data folder."""
+"""Queries about the rows of a data folder that arrive late."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetwear.incremental import feeds
 from fleetwear.incremental.features import SensorFeatureStore
 from fleetwear.incremental.sensor_stats import BinStatsStore
+from fleetwear.schemas import FEED_TABLES
 from fleetwear.sources.scratch import new_folder
 from fleetwear.sources.tables import load
 
@@ -21,3 +23,8 @@ def refresh_features_after_late_readings(spark: SparkSession, sf_dir: str) -> Da
     store = SensorFeatureStore(spark, new_folder(spark, "sensor-features"))
     store.create(load(spark, sf_dir, "telemetry"))
     return store.apply(1, load(spark, sf_dir, "late_telemetry"))
+
+
+def lateness_tradeoff(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of the live feeds each allowed lateness sets aside and how many feature rows it yields."""
+    return feeds.lateness_tradeoff(feeds.as_feed(*[load(spark, sf_dir, name) for name in FEED_TABLES.values()]))

@@ -12,6 +12,7 @@ from fleetwear.incremental.ledger import ReadingLedger, pooled_means, rows_per_d
 from fleetwear.operators.joins import broadcast_if_small
 from fleetwear.operators.rolling import assign_blocks, roll
 from fleetwear.schemas import KEYED, KEYS, SENSORS, STATS_3H, STATS_24H, all_of, struct
+from fleetwear.sources.scratch import materialize
 from fleetwear.sources.stored import KeyedTable
 
 # The batch of the readings that came before any delivery: below every delivery number.
@@ -34,7 +35,7 @@ class BinStatsStore:
         if not self.table.awaits(batch):
             return
         totals = arrived = self._ledger.add(batch, telemetry).withColumn("bin", bin_end("datetime"))
-        if self.table.batches():
+        if not self.table.is_new():
             days = rows_per_day(arrived)
             touched = broadcast_if_small(arrived.select("machineid", "bin"), sum(days.values()))
             nearby = self._ledger.totals(days).withColumn("bin", bin_end("datetime"))
@@ -49,8 +50,9 @@ class BinStatsStore:
 
     def apply_deliveries(self, late: DataFrame) -> None:
         """Takes in readings by ascending `delivery`, going on with the first one that is not in yet."""
-        for (delivery,) in sorted(late.select("delivery").distinct().collect()):
-            self.apply(delivery, late.where(F.col("delivery") == delivery), delivery)
+        filed = materialize(late, "delivery")
+        for (delivery,) in filed.select("delivery").distinct().orderBy("delivery").toLocalIterator():
+            self.apply(delivery, filed.where(F.col("delivery") == delivery), delivery)
 
 
 class ClockStatsStore:
@@ -72,7 +74,7 @@ class ClockStatsStore:
         block = ["machineid", "block"]
         arrived = self._ledger.add(batch, telemetry.withColumn("datetime", floor_time("datetime", HOUR)))
         totals = _hour_blocks(arrived)
-        if self.table.batches():
+        if not self.table.is_new():
             days = rows_per_day(arrived)
             touched = broadcast_if_small(totals.select(*block).distinct(), 2 * sum(days.values()))
             around = {day + timedelta(offset) for day in days for offset in range(-_BLOCK_DAYS, _BLOCK_DAYS + 1)}

@@ -1,6 +1,6 @@
 """What the late-reading queries return, stated as full rebuilds in DuckDB SQL over views named after the tables."""
 
-from fleetwear.features.sql import BIN_END, SENSOR_STATS_3H, TELEMETRY_FEATURES, each
+from fleetwear.features.sql import BIN_END, FEATURE_TABLE, HAS_KEYS, SENSOR_STATS_3H, TELEMETRY_FEATURES, each
 from fleetwear.schemas import SENSOR_FEATURES
 
 _WITH_LATE_READINGS = "WITH telemetry AS (FROM main.telemetry UNION ALL BY NAME FROM late_telemetry)"
@@ -21,3 +21,28 @@ FROM ({TELEMETRY_FEATURES}) old
 FULL JOIN ({_WITH_LATE_READINGS} {TELEMETRY_FEATURES}) new USING (machineid, datetime)
 WHERE action IS NOT NULL
 """
+
+
+def features_of_feeds(lateness_hours: int) -> str:
+    """The feature table of the feeds' rows that arrived in time."""
+    timely = f"datetime BETWEEN arrived_at - INTERVAL {lateness_hours} HOUR AND arrived_at + INTERVAL 1 HOUR"
+    return f"""
+WITH telemetry AS (FROM telemetry_feed WHERE {timely}),
+     error_log AS (FROM error_feed WHERE {timely}),
+     maintenance AS (FROM maintenance_feed WHERE {timely})
+{FEATURE_TABLE}"""
+
+
+def _tradeoff(hours: int) -> str:
+    late = f"WHERE {HAS_KEYS} AND datetime < arrived_at - INTERVAL {hours} HOUR"
+    return f"""
+SELECT {hours} AS lateness_hours,
+       (SELECT count(*) FROM telemetry_feed {late}) AS late_readings,
+       (SELECT count(*) FROM error_feed {late}) AS late_errors,
+       (SELECT count(*) FROM maintenance_feed {late}) AS late_replacements,
+       count(*) AS feature_rows, count(DISTINCT machineid) AS machine_count
+FROM ({features_of_feeds(hours)})
+"""
+
+
+LATENESS_TRADEOFF = "UNION ALL".join(_tradeoff(hours) for hours in (1, 6, 24, 48, 168))

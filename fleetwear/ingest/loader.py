@@ -19,6 +19,7 @@ from fleetwear.sources.tables import Inputs
 _PLACE = struct(file_id=LongType(), line_no=LongType())
 _REJECTS = struct(_PLACE, kind=StringType(), reason=StringType(), raw_line=StringType())
 _FILES = struct(file_id=LongType(), kind=StringType(), status=StringType(), data_lines=LongType(), bad_lines=LongType())
+_DIGESTS = struct(file_name=StringType(), digest=StringType(), file_id=LongType())
 
 
 class CsvLoader:
@@ -32,19 +33,35 @@ class CsvLoader:
         self._tables = {kind: BatchLog(spark, f"{path}/{kind}", struct(_PLACE, INPUTS[kind])) for kind in kinds}
         self._rejects = BatchLog(spark, f"{path}/rejects", _REJECTS)
         self._files = BatchLog(spark, f"{path}/files", _FILES)
+        self._digests = BatchLog(spark, f"{path}/digests", _DIGESTS)
+        self._kinds = None if set(kinds) == set(INPUTS) else list(kinds)
 
-    def load(self, files: DataFrame) -> None:
-        """Loads those files of the loader's kinds whose `file_id` it has not seen."""
-        new = files.where(F.col("kind").isin(*self._tables)).join(self._files.read(), "file_id", "anti")
+    def load(self, files: DataFrame, by_content: bool = False) -> None:
+        """Loads the files whose `file_id` it has not seen, or `by_content` those whose name and text it has not.
+
+        A loader of all kinds records a file of any other kind as unusable; a loader of some leaves the rest alone.
+        """
         batch = self._files.next_batch()
+        own = files.where(F.col("kind").isin(self._kinds)) if self._kinds else files
+        new = self.first_copies(batch, own) if by_content else own.join(self._files.read(), "file_id", "anti")
         if batch == 0 or not new.isEmpty():
             self.load_batch(batch, new)
 
+    def first_copies(self, batch: int, files: DataFrame) -> DataFrame:
+        """The files of a batch whose name and text no earlier batch had; of equal ones, that with the lowest id.
+
+        Only digests are stored and compared, so the texts of many copies never meet in one task.
+        """
+        digest = F.expr("coalesce(sha2(csv_text, 256), '') AS digest")
+        distinct = files.groupBy("file_name", digest).agg(F.min("file_id").alias("file_id"))
+        self._digests.write(batch, distinct.join(self._digests.read(through=batch - 1), ["file_name", "digest"], "anti"))
+        return files.join(self._digests.batch(batch), "file_id", "semi")
+
     def load_batch(self, batch: int, files: DataFrame) -> None:
         """Loads files as a numbered batch, unless that is in already. Each is parsed once for all tables."""
         if self._files.has(batch):
             return
-        with cached(parse_files(files, list(self._tables))) as parsed:
+        with cached(parse_files(files, self._kinds)) as parsed:
             outputs = {log: good_lines(parsed).where(F.col("kind") == kind) for kind, log in self._tables.items()}
             outputs[self._rejects] = rejects(parsed, "file_id")
             concurrently(files.sparkSession, [partial(log.write, batch, rows) for log, rows in outputs.items()])
@@ -52,7 +69,7 @@ class CsvLoader:
 
     def rows(self, kind: str) -> DataFrame:
         """The good lines of one kind, each with its `file_id` and `line_no`."""
-        return self._tables[kind].read(self._files.batches())
+        return self._tables[kind].read(through=self._files.latest())
 
     def inputs(self) -> Inputs:
         """The tables of all five kinds as inputs of the feature job, with each machine's newest entry."""
@@ -62,31 +79,13 @@ class CsvLoader:
 
     def rejects(self) -> DataFrame:
         """The bad lines with their reasons. An unusable file appears as its line 1."""
-        return self._rejects.read(self._files.batches())
+        return self._rejects.read(through=self._files.latest())
 
     def files(self) -> DataFrame:
         """The loaded files with their status and line counts."""
         return self._files.read()
 
 
-class RepeatFilter:
-    """Lets each file through once, by its name and text, whichever batches its copies come in.
-
-    Only digests are stored and compared, so the texts of many copies never meet in one task.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._seen = BatchLog(spark, path, struct(file_name=StringType(), digest=StringType(), file_id=LongType()))
-
-    def first_copies(self, batch: int, files: DataFrame) -> DataFrame:
-        """The files of a batch that no earlier batch had; of equal ones, that with the lowest id."""
-        earlier = self._seen.read(self._seen.batches(before=batch))
-        digest = F.expr("coalesce(sha2(csv_text, 256), '') AS digest")
-        distinct = files.groupBy("file_name", digest).agg(F.min("file_id").alias("file_id"))
-        self._seen.write(batch, distinct.join(earlier, ["file_name", "digest"], "anti"))
-        return files.join(self._seen.read([batch]), "file_id", "semi")
-
-
 def quarantine(files: DataFrame, path: str) -> DataFrame:
     """Stores every bad data line of the usable files with its place and reason, replacing an earlier list."""
     return store(rejects(parse_files(files), "file_id").where("line_no > 1"), path)

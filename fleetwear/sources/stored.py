@@ -1,13 +1,19 @@
 """Parquet tables that grow by numbered batches and can be written again safely after a stop.
 
-Each batch goes to a folder of its own and counts only once that folder is marked finished, so readers never
-see half a batch and a repeated batch replaces itself. A write costs as much as its rows, however large the
-table is.
+Each batch goes to a folder of its own and counts only once the table's list of folders names it, so readers never
+see half a batch and a repeated batch replaces itself. The list also says which dates each folder holds. Every few
+folders are merged into a larger one that is divided by date, so reading some dates opens few files however long
+the history is. Merged folders are left in place, for readers that still use them.
 """
 
+import json
 import math
-from collections.abc import Collection, Sequence
+import uuid
+from collections.abc import Callable, Collection, Sequence
+from contextlib import suppress
+from dataclasses import asdict, dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,108 +27,207 @@ from fleetwear.sources.tables import small_table
 
 DELETED = "_deleted"
 
+# So many folders of one level are merged into one of the next.
+MERGE_FAN_IN = 8
+
 # Parquet skips row groups and pages by date but not by zone-less timestamp, so rows that have a `datetime`
-# are stored with their date and sorted by it.
-_DAY = "_day"
+# are stored with their date and sorted by it. All other rows count as being of `_UNDATED`.
+_DAY, _BATCH = "_day", "_batch"
+_UNDATED = date(1970, 1, 1)
+
+
+@dataclass(frozen=True)
+class _Segment:
+    """A folder with the rows of some batches, given as `runs` of consecutive numbers, merged `level` times."""
+
+    folder: str
+    runs: list[list[int]]
+    level: int
+    days: list[str]
+
+    @property
+    def first(self) -> int:
+        return self.runs[0][0]
+
+    @property
+    def last(self) -> int:
+        return self.runs[-1][1]
 
 
 class BatchLog:
-    """An append-only table."""
+    """An append-only table whose batches come in ascending order. `condense` may reduce rows that are merged."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.spark, self.path, self.schema = spark, path, schema
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        self.spark, self.path, self.schema, self._condense = spark, path, schema, condense
 
-    def batches(self, before: float = math.inf) -> list[int]:
-        """The numbers of the finished batches, ascending."""
-        finished = map(int, filesystem.finished_values(self.spark, self.path, "batch"))
-        return sorted(batch for batch in finished if batch < before)
+    def latest(self) -> float:
+        """The number of the last finished batch, or minus infinity."""
+        return max((segment.last for segment in self.segments()), default=-math.inf)
 
     def next_batch(self) -> int:
-        return max(self.batches(), default=-1) + 1
+        return max(self.latest(), -1) + 1
 
     def has(self, batch: int) -> bool:
-        return filesystem.is_finished(self.spark, self._folder(batch))
+        return batch <= self.latest()
+
+    def has_any_before(self, batch: float) -> bool:
+        return any(segment.first < batch for segment in self.segments())
 
     def write(self, batch: int, rows: DataFrame) -> None:
-        """Stores the rows of a batch, replacing any earlier attempt at it."""
-        rows = rows.select(*self.schema.names)
-        if "datetime" in self.schema.names:
-            rows = rows.withColumn(_DAY, day_of("datetime")).sortWithinPartitions(_DAY)
-        rows.write.parquet(self._folder(batch), mode="overwrite")
-        filesystem.mark_finished(self.spark, self._folder(batch))
+        """Stores the rows of a new batch, or replaces those of the latest."""
+        version, segments = self._listing()
+        segments = [segment for segment in segments if (segment.first, segment.level) != (batch, 0)]
+        if segments and batch <= segments[-1].last:
+            raise ValueError(f"batch {batch} comes after batch {segments[-1].last} was stored")
+        while len(segments) >= MERGE_FAN_IN and segments[-MERGE_FAN_IN].level == segments[-1].level:
+            segments[-MERGE_FAN_IN:] = [self._merge(segments[-MERGE_FAN_IN:])]
+        day = F.coalesce(day_of("datetime"), F.lit(_UNDATED)) if "datetime" in self.schema.names else F.lit(_UNDATED)
+        stamped = rows.select(*self.schema.names, day.alias(_DAY), F.lit(batch).cast("long").alias(_BATCH))
+        folder = f"batch-{batch}-{uuid.uuid4().hex}"
+        stamped.sortWithinPartitions(_DAY).write.parquet(f"{self.path}/{folder}")
+        days = sorted(str(day) for (day,) in self._scan([folder]).select(_DAY).distinct().collect())
+        self._publish(version + 1, [*segments, _Segment(folder, [[batch, batch]], 0, days)])
 
     def read(
-        self, batches: Sequence[int] | None = None, days: Collection[date] | None = None, since: date | None = None
+        self, days: Collection[date] | None = None, since: date | None = None, through: float = math.inf
     ) -> DataFrame:
-        """The rows of some or all finished batches. With `days`, only those on them or from `since` on."""
-        folders = [self._folder(batch) for batch in (self.batches() if batches is None else batches)]
-        if not folders:
-            return small_table(self.spark, [], self.schema)
-        rows = self.spark.read.schema(struct(self.schema, **{_DAY: DateType()})).parquet(*folders)
-        if days is not None:
-            listing = ", ".join(f"DATE '{day}'" for day in days) or "NULL"
-            rows = rows.where(f"{_DAY} IN ({listing})" + (f" OR {_DAY} >= DATE '{since}'" if since else ""))
-        return rows.drop(_DAY)
+        """The rows of the batches up to `through`. With `days`, only those on them or from `since` on."""
+        return self._of_batches(-math.inf, through, days, since)
 
-    def _folder(self, batch: int) -> str:
-        return f"{self.path}/batch={batch}"
+    def batch(self, batch: int) -> DataFrame:
+        """The rows of one batch."""
+        return self._of_batches(batch, batch)
 
+    def compact(self) -> None:
+        """Merges all folders into one. The latest batch cannot be written again after that."""
+        version, segments = self._listing()
+        if len(segments) > 1:
+            self._publish(version + 1, [self._merge(segments)])
 
-class KeyedTable:
-    """A table with one row per key, stored as a base and the changes made to it since.
+    def segments(self) -> list[_Segment]:
+        return self._listing()[1]
 
-    Keys must not be null. Reads merge the changes into the base; `compact` starts a new base when there
-    have come to be many.
-    """
+    def rows_of(
+        self, segments: Sequence[_Segment], days: Collection[date] | None = None, since: date | None = None
+    ) -> DataFrame:
+        """Some segments' rows with their date and batch. Only the folders that hold chosen dates are opened."""
+        folders, chosen = set(), set()
+        for segment in segments:
+            for day in map(date.fromisoformat, segment.days):
+                if days is None or day in days or day >= (since or date.max):
+                    folders.add(f"{segment.folder}/day={day}" if segment.level and days is not None else segment.folder)
+                    chosen.add(f"DATE '{day}'")
+        rows = self._scan(sorted(folders))
+        return rows.where(f"{_DAY} IN ({', '.join(sorted(chosen))})") if chosen and days is not None else rows
+
+    def _of_batches(self, first: float, last: float, *dates) -> DataFrame:
+        segments = [segment for segment in self.segments() if segment.last >= first and segment.first <= last]
+        rows = self.rows_of(segments, *dates)
+        if segments and (segments[0].first < first or segments[-1].last > last):
+            rows = rows.where(F.col(_BATCH).between(first, last))
+        return rows.drop(_DAY, _BATCH)
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        schema = struct(self.schema, **{_DAY: DateType(), _BATCH: LongType()})
+        if not folders:
+            return small_table(self.spark, [], schema)
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _merge(self, segments: list[_Segment]) -> _Segment:
+        runs = []
+        for first, last in (run for segment in segments for run in segment.runs):
+            runs.append([runs.pop()[0] if runs and runs[-1][1] == first - 1 else first, last])
+        folder = f"merged-{segments[0].first}-{segments[-1].last}-{uuid.uuid4().hex}"
+        rows = self._condense(self.rows_of(segments)).withColumn("day", F.col(_DAY))
+        rows.hint("rebalance", "day").write.partitionBy("day").parquet(f"{self.path}/{folder}")
+        days = [path.rpartition("=")[2] for path in filesystem.glob(self.spark, f"{self.path}/{folder}/day=*")]
+        return _Segment(folder, runs, segments[0].level + 1, days)
+
+    def _publish(self, version: int, segments: list[_Segment]) -> None:
+        """The list goes to two files in turn, so a stop in mid-write leaves the one before it."""
+        listing = json.dumps([version, [asdict(segment) for segment in segments]])
+        filesystem.write_text(self.spark, f"{self.path}/segments-{version % 2}.json", listing)
+
+    def _listing(self) -> tuple[int, list[_Segment]]:
+        found = [_read_json(self.spark, f"{self.path}/segments-{turn}.json") for turn in (0, 1)]
+        version, segments = max(filter(None, found), default=(0, []))
+        return version, [_Segment(**segment) for segment in segments]
+
+
+class KeyedTable:
+    """A table with one row per key, stored as a log of changes. Keys must not be null."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
         self.schema, self.keys = schema, list(keys)
-        versioned = struct(schema, **{DELETED: BooleanType(), "_batch": LongType()})
-        self._changes = BatchLog(spark, f"{path}/changes", versioned)
-        self._snapshots = BatchLog(spark, f"{path}/snapshots", schema)
+        self._newest = partial(newest_per_key, keys=self.keys, version=[_BATCH])
+        self._changes = BatchLog(spark, f"{path}/changes", struct(schema, **{DELETED: BooleanType()}), self._newest)
 
-    def batches(self) -> list[int]:
-        return self._changes.batches()
+    def is_new(self) -> bool:
+        return not self._changes.segments()
 
     def next_batch(self) -> int:
         return self._changes.next_batch()
 
     def awaits(self, batch: int) -> bool:
         """Whether a batch has yet to be merged. One that a later batch has overtaken raises `ValueError`."""
-        merged = self.batches()
-        if merged and batch < merged[-1] and batch not in merged:
-            raise ValueError(f"batch {batch} comes after batch {merged[-1]} was merged")
-        return batch not in merged
+        segments = self._changes.segments()
+        if not segments or batch > segments[-1].last:
+            return True
+        if not any(first <= batch <= last for segment in segments for first, last in segment.runs):
+            raise ValueError(f"batch {batch} comes after batch {segments[-1].last} was merged")
+        return False
 
     def merge(self, batch: int, changes: DataFrame) -> None:
         """Inserts or replaces the given rows, and deletes those whose optional `_deleted` column is true.
 
         Batches come in ascending order, with at most one row per key. One that is already in is ignored.
         """
-        if not self.awaits(batch):
-            return
-        deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
-        self._changes.write(batch, changes.withColumns({DELETED: deleted, "_batch": F.lit(batch).cast("long")}))
+        if self.awaits(batch):
+            self._changes.write(batch, changes if DELETED in changes.columns else changes.withColumn(DELETED, F.lit(False)))
 
     def read(self, days: Collection[date] | None = None, since: date | None = None) -> DataFrame:
         """The current rows. If `datetime` is part of the key, dates can be chosen as in `BatchLog.read`."""
-        batches, snapshots = self._changes.batches(), self._snapshots.batches()
-        if snapshots:
-            base = self._snapshots.read(snapshots[-1:], days, since)
-            later = [batch for batch in batches if batch > snapshots[-1]]
-        else:
-            base, later = self._live(self._changes.read(batches[:1], days, since)), batches[1:]
-        if not later:
-            return base
-        changes = self._changes.read(later, days, since)
-        newest = newest_per_key(changes, self.keys, ["_batch"]) if len(later) > 1 else changes
-        return base.join(changes, self.keys, "anti").select(*self.schema.names).unionByName(self._live(newest))
+        segments = self._changes.segments()
+        rows = self._changes.rows_of(segments[:1], days, since)
+        if later := segments[1:]:
+            changes = self._changes.rows_of(later, days, since)
+            rows = rows.join(changes, self.keys, "anti").unionByName(self._newest(changes) if later[1:] else changes)
+        return rows.where(~F.col(DELETED)).select(*self.schema.names)
 
     def compact(self) -> None:
-        """Stores the current rows as a new base. Older folders stay, for readers that still use them."""
-        merged = self.batches()
-        if merged and not self._snapshots.has(merged[-1]):
-            self._snapshots.write(merged[-1], self.read())
+        """Merges all changes now rather than in due course, which suits a table that is about to be read often."""
+        self._changes.compact()
+
+
+class Handover:
+    """Rows and a note that each batch leaves to the next.
+
+    They go to two folders in turn, so a batch that is run again finds those of its predecessor intact.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self._spark, self._path, self._schema = spark, path, schema
+
+    def leave(self, batch: int, rows: DataFrame, note: str | None) -> None:
+        folder = f"{self._path}/turn-{batch % 2}"
+        rows.select(*self._schema.names).write.parquet(folder, mode="overwrite")
+        filesystem.write_text(self._spark, f"{folder}/_note.json", json.dumps([batch, note]))
+
+    def left_by(self, batch: int) -> tuple[DataFrame, str | None] | None:
+        """What a batch left, unless it left nothing or a later one has taken its folder."""
+        folder = f"{self._path}/turn-{batch % 2}"
+        author, note = _read_json(self._spark, f"{folder}/_note.json") or (None, None)
+        return (self._spark.read.schema(self._schema).parquet(folder), note) if author == batch else None
+
 
-    def _live(self, versions: DataFrame) -> DataFrame:
-        return versions.where(~F.col(DELETED)).select(*self.schema.names)
+def _read_json(spark: SparkSession, path: str) -> list | None:
+    """None if the file is missing or was not written to its end."""
+    with suppress(json.JSONDecodeError):
+        return json.loads(filesystem.read_bytes(spark, path)) if filesystem.exists(spark, path) else None

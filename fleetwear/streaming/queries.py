@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwear.functions.time import day_of
+from fleetwear.incremental.final_features import FinalFeatureLog
 from fleetwear.learning.classifier import FailureClassifier
-from fleetwear.learning.queries import LAST_SPLIT, QUICK_BOOSTING
-from fleetwear.schemas import KEYS, SENSORS
+from fleetwear.learning.queries import LAST_SPLIT
+from fleetwear.schemas import FEED_TABLES, KEYS, SENSORS
 from fleetwear.sources.scratch import new_folder
-from fleetwear.sources.tables import load
+from fleetwear.sources.tables import load, small_table
 from fleetwear.streaming import jobs
 from fleetwear.streaming.job import StreamJob
 from fleetwear.streaming.replay import Replay
 
 
-def _replay(spark: SparkSession, sf_dir: str, names: list[str], paced_by: str | None = None) -> Replay:
-    return Replay(spark, {name: load(spark, sf_dir, name) for name in names}, paced_by=paced_by)
+def _replay(spark: SparkSession, sf_dir: str, names: list[str], clock: str | None = None) -> Replay:
+    return Replay(spark, {name: load(spark, sf_dir, name) for name in names}, clock=clock)
 
 
 def _run(spark: SparkSession, replay: Replay, job: Callable[..., StreamJob], *fixed: DataFrame) -> DataFrame:
@@ -61,10 +62,24 @@ def stream_feature_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _run(spark, replay, jobs.feature_table, load(spark, sf_dir, "machines"))
 
 
+def _final_log(spark: SparkSession, sf_dir: str, machines: DataFrame) -> FinalFeatureLog:
+    """Plays the three live feeds, in order of arrival, into a new log of final feature rows."""
+    replay = _replay(spark, sf_dir, list(FEED_TABLES.values()), clock="arrived_at")
+    log = FinalFeatureLog(spark, new_folder(spark, "stream"), machines)
+    replay.through(jobs.final_features(*replay.streams.values(), log))
+    return log
+
+
 def stream_features_bounded_lateness(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The feature rows that have become final, each as it was when two days of lateness had passed."""
-    replay = _replay(spark, sf_dir, ["telemetry", "error_log", "maintenance"], paced_by="telemetry")
-    return _run(spark, replay, jobs.final_features, load(spark, sf_dir, "machines"))
+    """The feature rows of the live feeds, each written once: after two days of lateness, or when the feeds end."""
+    log = _final_log(spark, sf_dir, load(spark, sf_dir, "machines"))
+    log.close()
+    return log.read()
+
+
+def stream_set_aside_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The rows of the live feeds that the final features leave out, with the reason, to repair clocks and gateways."""
+    return _final_log(spark, sf_dir, small_table(spark, [], "machineid long")).set_aside.read()
 
 
 def stream_csv_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -82,7 +97,7 @@ def stream_failure_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Saves a classifier of the last split, and scores that split's test rows with it as they stream in."""
     folder = new_folder(spark, "scoring")
     train = load(spark, sf_dir, "training_set").where(LAST_SPLIT.in_train())
-    FailureClassifier.fit(train, QUICK_BOOSTING).save(spark, f"{folder}/classifier")
+    FailureClassifier.fit(train).save(spark, f"{folder}/classifier")
     replay = _replay(spark, sf_dir, ["training_set"])
     job = jobs.scoring(replay.streams["training_set"].where(LAST_SPLIT.in_test()), f"{folder}/classifier", folder)
     return replay.through(job).select(*KEYS, "failure", "predicted_failure")

@@ -2,6 +2,7 @@
 
 from fleetwear.evaluation.sql import COMPONENT_LIST, LABEL_SCORES, ROWS_PER_LABEL
 from fleetwear.features.sql import BIN_END, HAS_KEYS, NUMBER, each
+from fleetwear.incremental.sql import features_of_feeds
 from fleetwear.ingest.sql import INGEST_TELEMETRY_CSV
 from fleetwear.schemas import ERROR_CODES, SENSORS
 
@@ -54,3 +55,20 @@ SELECT machineid, datetime::DATE AS reading_date, count(*) AS row_count,
        min(datetime) AS first_at, max(datetime) AS last_at, {each("avg(@) AS @", SENSORS)}
 FROM ({INGEST_TELEMETRY_CSV}) GROUP BY 1, 2
 """
+
+FINAL_FEATURES = features_of_feeds(48)
+
+_NO_SENSORS = each("NULL", SENSORS)
+
+SET_ASIDE_ROWS = f"""
+SELECT *, CASE WHEN NOT ({HAS_KEYS}) THEN 'no_key'
+               WHEN datetime < arrived_at - INTERVAL 48 HOUR THEN 'late'
+               WHEN datetime > arrived_at + INTERVAL 1 HOUR THEN 'ahead' END AS reason
+FROM (
+    SELECT 'telemetry_feed' AS table_name, arrived_at, datetime, machineid, {each(f"{NUMBER} AS @", SENSORS)},
+           NULL::VARCHAR AS code
+    FROM telemetry_feed
+    UNION ALL SELECT 'error_feed', arrived_at, datetime, machineid, {_NO_SENSORS}, errorid FROM error_feed
+    UNION ALL SELECT 'maintenance_feed', arrived_at, datetime, machineid, {_NO_SENSORS}, comp FROM maintenance_feed
+) WHERE reason IS NOT NULL
+"""

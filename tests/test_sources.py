@@ -3,15 +3,17 @@
 import math
 from datetime import date, datetime
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
-from fleetwear.ingest.exports import export_period, export_sorted
+from fleetwear.ingest.exports import export_period, export_sorted, range_name
 from fleetwear.schemas import DATASET, ERRORS, FAILURES, KEYS, MACHINES
 from fleetwear.sources.scratch import new_folder, shared_folder
 from fleetwear.sources.stored import BatchLog, KeyedTable
-from fleetwear.sources.tables import SchemaError, read_dataset, read_table, write_dataset
+from fleetwear.sources.tables import SchemaError, read_dataset, read_register, read_table, write_dataset
+from tests.faults import Stop
 from tests.samples import at
 
 
@@ -25,6 +27,19 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
     assert rows_in(read_table(spark, str(path), MACHINES)) == [(1, ' a,"b', 3), (2, None, None)]
 
 
+def test_files_of_one_folder_may_order_their_columns_differently(spark, tmp_path):
+    (tmp_path / "a b[1].csv").write_text("machineID,model,age,site,load\n1,x,3,north,1\n")
+    (tmp_path / "b.csv").write_text("age,rating,MODEL,machineid,load\n4,7,y,2,0.5\n5,NA,z,3,\n")
+    (tmp_path / "c.csv").write_text("")
+    register = read_register(spark, str(tmp_path))
+    assert dict(register.dtypes[3:]) == {"site": "string", "load": "double", "rating": "bigint"}
+    assert rows_in(register.select(*MACHINES.names, "site", "load", "rating")) == [
+        (1, "x", 3, "north", 1, None),
+        (2, "y", 4, None, 0.5, 7),
+        (3, "z", 5, None, None, None),
+    ]
+
+
 def test_an_input_may_be_a_catalog_table(spark, table):
     table([(3, "a", 1)], "AGE long, model string, machineID int").createOrReplaceTempView("register")
     assert rows_in(read_table(spark, "register", MACHINES)) == [(1, "a", 3)]
@@ -79,16 +94,43 @@ def test_an_export_includes_both_bounds_and_writes_plain_csv(table, tmp_path):
 def test_sorted_files_are_in_order_by_name(configure, fleet, tmp_path):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     export_sorted(fleet.telemetry, str(tmp_path / "out"))
-    parts = sorted((tmp_path / "out").glob("*.parquet"))
+    parts = sorted((tmp_path / "out").rglob("*.parquet"))
     numbers = [number for part in parts for number in pq.read_table(part)["row_no"].to_pylist()]
     assert len(parts) > 1
     assert numbers == list(range(1, fleet.telemetry.count() + 1))
 
 
+def test_the_names_of_ranges_sort_rightly_beyond_five_digits(table):
+    numbers = table([(9,), (99_999,), (100_000,), (2**31 - 1,)], "number int")
+    names = [name for (name,) in numbers.select(range_name(numbers.number)).collect()]
+    assert names == sorted(set(names))
+
+
+def test_reading_a_day_opens_few_files_however_many_batches_came_and_wherever_a_merge_stops(
+    spark, table, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("fleetwear.sources.stored.MERGE_FAN_IN", 3)
+    stored, expected, opened = KeyedTable(spark, str(tmp_path), FAILURES, KEYS), {}, []
+    for batch in range(20):
+        rows = [(at(12 * batch), 1, f"new in {batch}"), (at(12 * batch - 12), 1, f"corrected in {batch}")]
+        if batch in (3, 9):
+            with patch.object(BatchLog, "_publish", side_effect=Stop), pytest.raises(Stop):
+                stored.merge(batch, table(rows, FAILURES))
+            assert set(rows_in(stored.read())) == set(expected.values())
+        stored.merge(batch, table(rows, FAILURES).coalesce(1))
+        expected |= {row[0]: row for row in rows}
+        opened.append(len(stored.read([at(12 * batch).date()]).inputFiles()))
+    assert max(opened) <= 2 and len(stored.read([at(48).date()]).inputFiles()) == 1
+    assert rows_in(stored.read()) == sorted(expected.values(), key=repr)
+    assert set(rows_in(stored.read([at(48).date()]))) == {expected[at(48)], expected[at(60)]}
+
+
 def test_an_unfinished_batch_is_not_seen_and_is_replaced(spark, table, tmp_path):
     log = BatchLog(spark, str(tmp_path), MACHINES)
     log.write(0, table([(1, "a", 1)], MACHINES))
-    table([(2, "half", 2)], MACHINES).write.parquet(f"{tmp_path}/batch=1")
+    with patch.object(BatchLog, "_publish", side_effect=Stop), pytest.raises(Stop):
+        log.write(1, table([(2, "half", 2)], MACHINES))
+    (tmp_path / "segments-0.json").write_text('[2, [{"folder": "batch-')
     assert rows_in(log.read()) == [(1, "a", 1)]
     log.write(log.next_batch(), table([(2, "b", 2)], MACHINES))
     assert rows_in(log.read()) == [(1, "a", 1), (2, "b", 2)]
