@@ -5,25 +5,31 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fleetwear import schemas
 from fleetwear.evaluation.metrics import Evaluation
-from fleetwear.functions.time import as_datetime
+from fleetwear.features.codes import Codes
+from fleetwear.features.events import AGE_CUTOFF
+from fleetwear.functions.time import HOUR, as_datetime
+from fleetwear.incremental.feeds import ALLOWED_LATENESS
+from fleetwear.incremental.final_features import FinalFeatureLog
 from fleetwear.ingest.loader import CsvLoader
 from fleetwear.learning.classifier import Boosting
 from fleetwear.learning.splits import DATASET_SPLITS, RAW_SPLITS, Split
 from fleetwear.plans.archive_job import ArchiveWorkflow
 from fleetwear.plans.backfill import FeatureBackfill
 from fleetwear.plans.feature_job import run_feature_job
+from fleetwear.plans.onboarding_job import run_onboarding_job
 from fleetwear.plans.report import Report
-from fleetwear.plans.training_job import run_raw_training_job, run_scoring_job, run_training_job
+from fleetwear.plans.scoring_job import run_backtest_job, run_scoring_job
+from fleetwear.plans.training_job import run_raw_training_job, run_training_job
 from fleetwear.session import build_session
 from fleetwear.sources.csv_files import read_landed_files
-from fleetwear.sources.tables import InputPaths, read_table
+from fleetwear.sources.tables import InputPaths, is_parquet, read_register, read_table
 from fleetwear.streaming import jobs as streaming_jobs
-from fleetwear.streaming.job import watch_folder
+from fleetwear.streaming.job import StreamJob, watch_folder
 
 _FEATURE_INPUTS = ["telemetry", "errors", "maintenance", "machines"]
 
@@ -36,37 +42,50 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _features(spark: SparkSession, options: argparse.Namespace) -> Report:
     """Turn the five raw inputs into a labelled dataset in CSV."""
     paths, period = _input_paths(options), (options.first, options.last)
-    return run_feature_job(spark, paths, options.out, *period, options.horizon_bins, _attributes(options)).report
+    fleet = *_fleet(options), options.age_cutoff
+    return run_feature_job(spark, paths, options.out, *period, options.horizon_bins, *fleet).report
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> Report:
     """Fit, save and evaluate a classifier per time split of a labelled dataset."""
     splits, settings = _training(options, DATASET_SPLITS)
-    return run_training_job(spark, options.dataset, options.out, splits, settings, _attributes(options)).report
+    return run_training_job(spark, options.dataset, options.out, splits, settings, *_fleet(options)).report
 
 
 def _train_raw(spark: SparkSession, options: argparse.Namespace) -> Report:
     """Fit and save a classifier per time split, straight from the five raw inputs."""
     paths, (splits, settings) = _input_paths(options), _training(options, RAW_SPLITS)
-    return run_raw_training_job(spark, paths, options.out, splits, settings, _attributes(options)).report
+    return run_raw_training_job(spark, paths, options.out, splits, settings, *_fleet(options), options.age_cutoff).report
 
 
 def _train_archives(spark: SparkSession, options: argparse.Namespace) -> str:
     """Unpack zipped datasets, train and publish the models, going on where an earlier run stopped."""
-    workflow = ArchiveWorkflow(spark, options.archives, options.out, *_training(options, DATASET_SPLITS))
+    workflow = ArchiveWorkflow(spark, options.archives, options.out, *_training(options, DATASET_SPLITS), *_fleet(options))
     workflow.run()
     return workflow.report()
 
 
+def _onboard(spark: SparkSession, options: argparse.Namespace) -> Report:
+    """Build the dataset and a first classifier of a fleet with its own codes and register columns."""
+    (*_, split), settings = _training(options, RAW_SPLITS)
+    places, codes = (_input_paths(options), options.out, options.models), (options.error_codes, options.components)
+    return run_onboarding_job(spark, *places, options.age_cutoff, split, *codes, settings).report
+
+
 def _score(spark: SparkSession, options: argparse.Namespace) -> str:
-    """Write each split's test rows with the prediction of its saved classifier."""
-    predictions = run_scoring_job(spark, options.dataset, options.models, options.out, _attributes(options))
-    return f"{predictions.count()} rows scored"
+    """Write unlabelled feature rows with the prediction and risk of each published classifier."""
+    return f"{run_scoring_job(spark, options.features, options.models, options.out).count()} rows scored"
+
+
+def _backtest(spark: SparkSession, options: argparse.Namespace) -> str:
+    """Write each split's test rows of a labelled dataset with the prediction of its published classifier."""
+    return f"{run_backtest_job(spark, options.dataset, options.models, options.out).count()} rows scored"
 
 
 def _evaluate(spark: SparkSession, options: argparse.Namespace) -> Report:
     """Show the 23 metrics of each split of a table of predictions."""
-    evaluation = Evaluation(read_table(spark, options.predictions, schemas.TABLES["prediction_log"]))
+    predictions = read_table(spark, options.predictions, schemas.TABLES["prediction_log"])
+    evaluation = Evaluation(predictions, labels=_codes(options).labels)
     report = Report(spark)
     report.add({"Metrics": lambda: evaluation.report_table().orderBy("split", "metric_no")})
     return report
@@ -74,15 +93,16 @@ def _evaluate(spark: SparkSession, options: argparse.Namespace) -> Report:
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> str:
     """Build the unfinished months of a stored feature table."""
-    inputs = [read_table(spark, getattr(options, kind), schemas.INPUTS[kind]) for kind in _FEATURE_INPUTS]
-    built = FeatureBackfill(spark, options.out).run(*inputs, options.redo, options.max_months)
+    logs = [read_table(spark, getattr(options, kind), schemas.INPUTS[kind]) for kind in schemas.FEEDS]
+    backfill = FeatureBackfill(spark, options.out, options.age_cutoff)
+    built = backfill.run(*_feature_inputs(spark, options, *logs), options.redo, options.max_months)
     return f"Months built: {', '.join(f'{month:%Y-%m}' for month in built) or 'none'}"
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> Report:
     """Load the landed CSV files that are new into typed tables, setting bad lines aside."""
     loader = CsvLoader(spark, options.out)
-    loader.load(read_landed_files(spark, options.files))
+    loader.load(read_landed_files(spark, options.files), by_content=not is_parquet(spark, options.files))
     report = Report(spark)
     report.add({"Files so far": lambda: loader.files().groupBy("kind", "status").count().orderBy("kind", "status")})
     return report
@@ -90,22 +110,51 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> Report:
 
 def _stream_features(spark: SparkSession, options: argparse.Namespace) -> str:
     """Keep a feature table current from folders in which Parquet files land."""
-    streams = [watch_folder(spark, getattr(options, kind), schemas.INPUTS[kind]) for kind in _FEATURE_INPUTS[:-1]]
-    build = streaming_jobs.final_features if options.final else streaming_jobs.feature_table
-    job = build(*streams, read_table(spark, options.machines, schemas.MACHINES), options.out)
+    streams = [watch_folder(spark, getattr(options, kind), schemas.INPUTS[kind]) for kind in schemas.FEEDS]
+    job = streaming_jobs.feature_table(*_feature_inputs(spark, options, *streams), options.out, options.age_cutoff)
+    _run_stream(job, options)
+    return f"{job.result().count()} feature rows stored"
+
+
+def _final_features(spark: SparkSession, options: argparse.Namespace) -> str:
+    """Write each feature row once, from folders of Parquet files with arrival times, and set late rows aside."""
+    streams = [watch_folder(spark, getattr(options, kind), schema) for kind, schema in schemas.FEEDS.items()]
+    *streams, machines = _feature_inputs(spark, options, *streams)
+    log = FinalFeatureLog(spark, options.out, machines, options.lateness_hours * HOUR, options.age_cutoff)
+    _run_stream(streaming_jobs.final_features(*streams, log), options)
+    if options.close:
+        log.close()
+    reasons, report = log.set_aside.read().groupBy("table_name", "reason").count(), Report(spark)
+    report.add({"Rows set aside so far": lambda: reasons.orderBy("table_name", "reason")})
+    return f"{report}\n{log.read().count()} feature rows stored"
+
+
+def _run_stream(job: StreamJob, options: argparse.Namespace) -> None:
     if options.every:
         job.start(options.every).awaitTermination()
     else:
         job.drain()
-    return f"{job.result().count()} feature rows stored"
+
+
+def _feature_inputs(
+    spark: SparkSession, options: argparse.Namespace, telemetry: DataFrame, errors: DataFrame, maintenance: DataFrame
+) -> list[DataFrame]:
+    attributes, codes = _fleet(options)
+    machines = read_register(spark, options.machines, attributes)
+    return [telemetry, codes.standard_errors(errors), codes.standard_maintenance(maintenance), machines]
 
 
 def _input_paths(options: argparse.Namespace) -> InputPaths:
     return InputPaths(**{kind: getattr(options, kind) for kind in schemas.INPUTS})
 
 
-def _attributes(options: argparse.Namespace) -> StructType:
-    return StructType.fromDDL(options.attributes) if options.attributes else schemas.ATTRIBUTES
+def _fleet(options: argparse.Namespace) -> tuple[StructType, Codes]:
+    return StructType.fromDDL(options.attributes) if options.attributes else schemas.ATTRIBUTES, _codes(options)
+
+
+def _codes(options: argparse.Namespace) -> Codes:
+    components = tuple(options.components or schemas.COMPONENTS)
+    return Codes(tuple(options.error_codes or schemas.ERROR_CODES), components, components)
 
 
 def _training(options: argparse.Namespace, default_splits: Sequence[Split]) -> tuple[Sequence[Split], Boosting]:
@@ -132,13 +181,13 @@ def _parser() -> argparse.ArgumentParser:
     train = job("train", _train, "dataset", "out")
     train_raw = job("train-raw", _train_raw, *schemas.INPUTS, "out")
     train_archives = job("train-archives", _train_archives, "archives", "out")
-    score = job("score", _score, "dataset", "models", "out")
-    for command in (train, train_raw, train_archives):
+    onboard = job("onboard", _onboard, *schemas.INPUTS, "out", "models")
+    for command in (train, train_raw, train_archives, onboard):
         _add_training_options(command)
-    for command in (features, train, train_raw, score):
-        command.add_argument("--attributes", help='the columns of the register; default: "model string, age int"')
 
-    job("evaluate", _evaluate, "predictions")
+    job("score", _score, "features", "models", "out")
+    job("backtest", _backtest, "dataset", "models", "out")
+    evaluate = job("evaluate", _evaluate, "predictions")
     job("ingest", _ingest, "files", "out")
 
     backfill = job("backfill", _backfill, *_FEATURE_INPUTS, "out")
@@ -146,8 +195,20 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--max-months", type=int, help="stop after this many months")
 
     stream = job("stream-features", _stream_features, *_FEATURE_INPUTS, "out")
-    stream.add_argument("--final", action="store_true", help="write each row once and set late inputs aside")
-    stream.add_argument("--every", help='keep running, with a batch this often, such as "5 minutes"')
+    final = job("final-features", _final_features, *_FEATURE_INPUTS, "out")
+    final.add_argument("--lateness-hours", type=float, default=ALLOWED_LATENESS / HOUR, help="default: %(default)s")
+    final.add_argument("--close", action="store_true", help="the feeds have ended: make all remaining rows final")
+    for command in (stream, final):
+        command.add_argument("--every", help='keep running, with a batch this often, such as "5 minutes"')
+
+    building = features, train_raw, backfill, stream, final
+    for command in (*building, onboard):
+        command.add_argument("--age-cutoff", type=as_datetime, default=AGE_CUTOFF, help="ages are null up to this time")
+    for command in (*building, train, train_archives):
+        command.add_argument("--attributes", help='required columns of the register; default: "model string, age int"')
+    for command in (*building, train, train_archives, onboard, evaluate):
+        command.add_argument("--error-codes", nargs="+", help="the fleet's own names for error1 to error5")
+        command.add_argument("--components", nargs="+", help="the fleet's own names for comp1 to comp4")
     return parser
 
 

@@ -36,13 +36,6 @@ def code_counts(name: str, codes: Sequence[str], suffix: str = "") -> list[Colum
     return [F.expr(f"count_if(`{name}` = {sql_strings([code])}) AS `{code}{suffix}`") for code in codes]
 
 
-def one_hot(name: str, levels: Sequence[str]) -> Column:
-    """An array with one 0.0/1.0 indicator per level. A null or unlisted value has only zeros."""
-    return F.transform(
-        F.lit(list(levels)).cast("array<string>"), lambda level: level.eqNullSafe(F.col(name)).cast("double")
-    )
-
-
 def share(part: str, whole: str) -> Column:
     """`part / whole`, and 0 when the whole is 0."""
     return F.expr(f"coalesce(try_divide(`{part}`, `{whole}`), 0D)")

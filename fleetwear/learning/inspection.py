@@ -12,15 +12,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetwear.evaluation.metrics import Evaluation
-from fleetwear.learning.classifier import Boosting, FailureClassifier, labelled
+from fleetwear.learning.classifier import Boosting, FailureClassifier, detector_folder, labelled
 from fleetwear.learning.splits import Split
 from fleetwear.operators.reshape import listed
-from fleetwear.schemas import LABELS, NO_FAILURE
+from fleetwear.schemas import NO_FAILURE
 from fleetwear.session import concurrently
 from fleetwear.sources.scratch import new_folder
 from fleetwear.sources.tables import small_table
 
-_NODES = "comp string, tree int, node int, feature int, improvement double, prediction double"
+_NODES = "detector int, tree int, node int, feature int, improvement double, prediction double"
 
 
 def tree_nodes(spark: SparkSession, classifier: FailureClassifier) -> DataFrame:
@@ -28,15 +28,15 @@ def tree_nodes(spark: SparkSession, classifier: FailureClassifier) -> DataFrame:
     path = new_folder(spark, "trees")
     classifier.save(spark, path)
     tables = [
-        spark.read.parquet(f"{path}/{comp}/data").selectExpr(
-            f"'{comp}'",
+        spark.read.parquet(f"{detector_folder(path, number)}/data").selectExpr(
+            str(number),
             "treeID",
             "nodeData.id",
             "nodeData.split.featureIndex",
             "nodeData.gain * nodeData.impurityStats[0]",
             "nodeData.prediction",
         )
-        for comp in classifier.detectors
+        for number in range(len(classifier.detectors))
     ]
     return reduce(DataFrame.union, tables, small_table(spark, [], _NODES))
 
@@ -64,16 +64,16 @@ def staged_outcomes(classifier: FailureClassifier, sides: dict[str, DataFrame])
     One pass serves all rounds. MLlib tells which leaf of each tree a row falls into; tasks add up the leaves'
     values tree by tree and hand on only their counts.
     """
-    tagged = [labelled(rows).withColumn("_side", F.lit(number)) for number, rows in enumerate(sides.values())]
-    leaves = _leaves_reached(classifier, reduce(DataFrame.unionByName, tagged))
+    tagged = [rows.withColumn("_side", F.lit(number)) for number, rows in enumerate(sides.values())]
+    leaves = _leaves_reached(classifier, labelled(reduce(DataFrame.unionByName, tagged), classifier.components))
     leaf_values = _leaf_values(leaves.sparkSession, classifier)
-    nameable = [NO_FAILURE, *leaf_values]
-    counter = _outcome_counter(leaf_values, (classifier.settings.rounds, len(sides), len(LABELS), len(nameable)))
+    labels, nameable = classifier.labels, [NO_FAILURE, *classifier.detectors]
+    counter = _outcome_counter(leaf_values, (classifier.settings.rounds, len(sides), len(labels), len(nameable)))
     counted = leaves.mapInArrow(counter, "tree int, side int, actual int, named int, rows long")
     return counted.select(
         F.lit(list(sides))[F.col("side")].alias("side"),
         (F.col("tree") + 1).alias("round_no"),
-        F.lit(LABELS)[F.col("actual")].alias("failure"),
+        F.lit(labels)[F.col("actual")].alias("failure"),
         F.lit(nameable)[F.col("named")].alias("predicted_failure"),
         "rows",
     )
@@ -81,19 +81,17 @@ def staged_outcomes(classifier: FailureClassifier, sides: dict[str, DataFrame])
 
 def _leaves_reached(classifier: FailureClassifier, rows: DataFrame) -> DataFrame:
     """Per row: the numbers of its `side` and `actual` label, and for each detector its leaf in every tree."""
-    rows = classifier.with_vector(rows)
-    for comp, detector in classifier.detectors.items():
+    rows, leaves = classifier.encoder.with_vector(rows), []
+    for number, detector in enumerate(classifier.detectors.values()):
         unused = dict.fromkeys([detector.rawPredictionCol, detector.probabilityCol], "")
-        outputs = {**unused, detector.predictionCol: f"_{comp}", detector.leafCol: f"_{comp}_leaves"}
+        outputs = {**unused, detector.predictionCol: f"_named{number}", detector.leafCol: f"_leaves{number}"}
         rows = detector.transform(rows, outputs)
-    return rows.select(
-        F.col("_side").alias("side"),
-        (F.array_position(F.lit(LABELS), F.col("failure")) - 1).alias("actual"),
-        *[vector_to_array(F.col(f"_{comp}_leaves"), "float32").alias(comp) for comp in classifier.detectors],
-    )
+        leaves.append(vector_to_array(F.col(f"_leaves{number}"), "float32").alias(f"leaves{number}"))
+    actual = F.array_position(F.lit(classifier.labels), F.col("failure")) - 1
+    return rows.select(F.col("_side").alias("side"), actual.alias("actual"), *leaves)
 
 
-def _outcome_counter(leaf_values: dict[str, np.ndarray], shape: tuple[int, int, int, int]) -> Callable:
+def _outcome_counter(leaf_values: list[np.ndarray], shape: tuple[int, int, int, int]) -> Callable:
     """A task that counts `_leaves_reached` by tree, side, actual label and the label named up to that tree."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,8 +99,8 @@ def _outcome_counter(leaf_values: dict[str, np.ndarray], shape: tuple[int, int,
         for batch in batches:
             # 'none' comes first with a margin of 0, so it is named unless a component is above that.
             margins = [np.zeros((batch.num_rows, len(trees)))]
-            for comp, values in leaf_values.items():
-                reached = batch[comp].flatten().to_numpy().astype(int).reshape(-1, len(trees))
+            for number, values in enumerate(leaf_values):
+                reached = batch[f"leaves{number}"].flatten().to_numpy().astype(int).reshape(-1, len(trees))
                 margins.append(values[trees, reached].cumsum(axis=1))
             side, actual = (batch[name].to_numpy()[:, None] for name in ("side", "actual"))
             cells = np.ravel_multi_index((trees, side, actual, np.argmax(margins, axis=0)), shape)
@@ -113,19 +111,16 @@ def _outcome_counter(leaf_values: dict[str, np.ndarray], shape: tuple[int, int,
     return count
 
 
-def _leaf_values(spark: SparkSession, classifier: FailureClassifier) -> dict[str, np.ndarray]:
+def _leaf_values(spark: SparkSession, classifier: FailureClassifier) -> list[np.ndarray]:
     """Per detector, a tree-by-leaf table of what each leaf adds to the margin.
 
     MLlib numbers leaves from left to right, which is the order of their nodes, and takes the first tree at
     full weight.
     """
     leaves: pd.DataFrame = tree_nodes(spark, classifier).where("feature < 0").toPandas().sort_values("node")
-    leaves["leaf"] = leaves.groupby(["comp", "tree"]).cumcount()
+    leaves["leaf"] = leaves.groupby(["detector", "tree"]).cumcount()
     leaves["value"] = leaves["prediction"] * np.where(leaves["tree"] == 0, 1.0, classifier.settings.rate)
-    return {
-        comp: leaves[leaves["comp"] == comp].pivot(index="tree", columns="leaf", values="value").to_numpy()
-        for comp in classifier.detectors
-    }
+    return [own.pivot(index="tree", columns="leaf", values="value").to_numpy() for _, own in leaves.groupby("detector")]
 
 
 def mistakes_by_round(classifier: FailureClassifier, train: DataFrame, test: DataFrame) -> DataFrame:

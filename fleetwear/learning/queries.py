@@ -12,6 +12,7 @@ from fleetwear.learning.classifier import Boosting, FailureClassifier
 from fleetwear.learning.encoding import encode_split
 from fleetwear.learning.ranking import rank_by_risk
 from fleetwear.learning.splits import DATASET_SPLITS, Split
+from fleetwear.learning.thresholds import threshold_curve
 from fleetwear.learning.walk_forward import WalkForward
 from fleetwear.schemas import NUMERIC_PREDICTORS
 from fleetwear.session import concurrently
@@ -23,9 +24,6 @@ FIRST_SPLIT, LAST_SPLIT = DATASET_SPLITS[0], DATASET_SPLITS[-1]
 # Validation ends where the last split's test period starts, so tuning never sees that period.
 TUNING_SPLIT = Split(FIRST_SPLIT.train_before, FIRST_SPLIT.test_after, test_before=LAST_SPLIT.test_after)
 
-# For models that are refitted often: fewer and larger steps, which reach about the same recall.
-QUICK_BOOSTING = Boosting(rounds=20, rate=0.3)
-
 
 def design_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The first split with its predictors as numbers, in the same columns on both sides."""
@@ -53,6 +51,13 @@ def boosting_round_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
     return inspection.mistakes_by_round(FailureClassifier.fit(train), train, test)
 
 
+def alarm_threshold_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Caught failures and false alarms of the last split's classifier, per component and probability threshold."""
+    dataset = load(spark, sf_dir, "training_set")
+    classifier = FailureClassifier.fit(dataset.where(LAST_SPLIT.in_train()))
+    return threshold_curve(classifier, dataset.where(LAST_SPLIT.in_test()))
+
+
 def tune_failure_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tree depth and number of boosting rounds, chosen on a validation period."""
     return inspection.tune(load(spark, sf_dir, "training_set"), TUNING_SPLIT)
@@ -65,6 +70,6 @@ def logistic_failure_baseline(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def fleet_risk_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fleet's machines by present risk, under a classifier that has learned from the whole training set."""
-    fit = partial(FailureClassifier.fit, load(spark, sf_dir, "training_set"), QUICK_BOOSTING)
+    fit = partial(FailureClassifier.fit, load(spark, sf_dir, "training_set"))
     latest = partial(materialize, latest_features(*feature_inputs(spark, sf_dir)))
     return rank_by_risk(*concurrently(spark, [fit, latest]))

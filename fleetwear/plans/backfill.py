@@ -7,8 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetwear.features.events import AGE_CUTOFF
 from fleetwear.features.table import build_features, first_reading_needed
-from fleetwear.functions.time import BIN, as_datetime, in_range, month_of
+from fleetwear.functions.time import BIN, Time, as_datetime, in_range, month_of
 from fleetwear.operators.ticks import TickAxis
 from fleetwear.schemas import ERROR_FEATURES, FEATURE_TABLE
 from fleetwear.session import concurrently
@@ -26,8 +27,8 @@ class FeatureBackfill:
     months add up to exactly the whole feature table. A month whose inputs have grown since must be redone.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark, self._path = spark, path
+    def __init__(self, spark: SparkSession, path: str, age_cutoff: Time = AGE_CUTOFF):
+        self._spark, self._path, self._age_cutoff = spark, path, age_cutoff
 
     def finished_months(self) -> list[date]:
         """The first days of the months that are stored."""
@@ -58,7 +59,8 @@ class FeatureBackfill:
         def build(month: date) -> None:
             reaches_into = first_reading_needed(axis, month).date().replace(day=1)
             readings = by_month.where(F.col("month").between(reaches_into, month))
-            rows = build_features(readings, errors, maintenance, machines, month, _last_bin(month), axis)
+            period = month, _last_bin(month)
+            rows = build_features(readings, errors, maintenance, machines, *period, axis, self._age_cutoff)
             rows.write.parquet(self._folder(month), mode="overwrite")
             filesystem.mark_finished(self._spark, self._folder(month))
 

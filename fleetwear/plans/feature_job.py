@@ -6,12 +6,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fleetwear.features.table import build_dataset
+from fleetwear.features.codes import Codes
+from fleetwear.features.events import AGE_CUTOFF
+from fleetwear.features.table import build_dataset, instants_of
 from fleetwear.functions.time import Time
-from fleetwear.operators.describe import preview
+from fleetwear.operators.describe import describe_numeric, preview
 from fleetwear.plans.report import Report
-from fleetwear.profiling.inputs import error_count_summary, row_counts
-from fleetwear.schemas import ATTRIBUTES, KEYS
+from fleetwear.profiling.inputs import row_counts
+from fleetwear.schemas import ATTRIBUTES, ERROR_CODES, KEYS
 from fleetwear.session import concurrently
 from fleetwear.sources.scratch import materialize
 from fleetwear.sources.tables import InputPaths, read_inputs, write_dataset
@@ -34,6 +36,8 @@ def run_feature_job(
     last: Time | None,
     horizon_bins: int = 0,
     attributes: StructType = ATTRIBUTES,
+    codes: Codes = Codes(),
+    age_cutoff: Time = AGE_CUTOFF,
 ) -> FeatureJobResult:
     """Writes the labelled feature rows from `first` through `last` to the CSV folder `out`, replacing it.
 
@@ -41,12 +45,17 @@ def run_feature_job(
     folder before `out` is touched, so bad input leaves the earlier output as it was.
     """
     inputs, report = read_inputs(spark, paths, attributes), Report(spark)
-    about_inputs = {
-        "Input rows": partial(row_counts, inputs.by_name()),
-        "Errors per reading": partial(error_count_summary, inputs.telemetry, inputs.errors),
-    }
-    rows = build_dataset(inputs, first, last, horizon_bins)
-    dataset, _ = concurrently(spark, [partial(materialize, rows), partial(report.add, about_inputs)])
+    standard = codes.standardize(inputs)
+    about_inputs = {"Input rows": partial(row_counts, inputs.by_name()), "Unlisted codes": partial(codes.unlisted, inputs)}
+    # The readings are reduced once. The axis, the features and the summary of errors all start from that.
+    reduced = partial(materialize, instants_of(standard.telemetry, standard.errors))
+    instants, _ = concurrently(spark, [reduced, partial(report.add, about_inputs)])
+
+    def build() -> DataFrame:
+        return materialize(build_dataset(standard, first, last, horizon_bins, age_cutoff, instants))
+
+    about_errors = {"Errors per reading": partial(describe_numeric, instants, ERROR_CODES)}
+    dataset, _ = concurrently(spark, [build, partial(report.add, about_errors)])
     about_dataset = {"First rows": partial(preview, dataset, [*KEYS, "failure"])}
     concurrently(spark, [partial(write_dataset, dataset, out), partial(report.add, about_dataset)])
     return FeatureJobResult(dataset, report)

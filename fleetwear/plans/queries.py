@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetwear.features.labels import HORIZON_BINS
+from fleetwear.features.table import build_features
 from fleetwear.learning.splits import DATASET_SPLITS
 from fleetwear.learning.walk_forward import WalkForward
 from fleetwear.plans.archive_job import ArchiveWorkflow
 from fleetwear.plans.backfill import MONTHS_AT_ONCE, FeatureBackfill, monthly_summary
 from fleetwear.plans.feature_job import DEFAULT_PERIOD, run_feature_job
-from fleetwear.plans.training_job import run_raw_training_job, run_scoring_job, run_training_job
+from fleetwear.plans.scoring_job import run_backtest_job, score_features
+from fleetwear.plans.training_job import run_raw_training_job, run_training_job
 from fleetwear.schemas import KEYS
 from fleetwear.sources.scratch import new_folder
 from fleetwear.sources.tables import InputPaths, feature_inputs, load, table_path
@@ -43,12 +45,24 @@ def archive_training_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def score_with_saved_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fits and saves the three classifiers, loads them again, and stores their predictions for the test rows."""
-    models, out = new_folder(spark, "models"), new_folder(spark, "predictions")
-    WalkForward.fit(load(spark, sf_dir, "training_set"), DATASET_SPLITS).save(spark, models)
-    predictions = run_scoring_job(spark, table_path(sf_dir, "training_set"), models, out)
+    models, out = _published_models(spark, sf_dir), new_folder(spark, "predictions")
+    predictions = run_backtest_job(spark, table_path(sf_dir, "training_set"), models, out)
     return predictions.select("split", *KEYS, "failure", "predicted_failure")
 
 
+def scoring_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publishes the three classifiers, and scores every row of the fleet's unlabelled feature table with each."""
+    models, out = _published_models(spark, sf_dir), new_folder(spark, "predictions")
+    scored = score_features(build_features(*feature_inputs(spark, sf_dir)), models, out)
+    return scored.select("split", *KEYS, "predicted_failure", "risk")
+
+
+def _published_models(spark: SparkSession, sf_dir: str) -> str:
+    path = new_folder(spark, "models")
+    WalkForward.fit(load(spark, sf_dir, "training_set"), DATASET_SPLITS).save(spark, path)
+    return path
+
+
 def resumable_feature_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stores the feature table by month in two sittings, and returns a summary of what is stored."""
     inputs, path = feature_inputs(spark, sf_dir), new_folder(spark, "backfill")

@@ -1,23 +1,42 @@
 """The model queries at their full settings, judged on held-out rows of the sample tables."""
 
+from unittest.mock import patch
+
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
-from fleetwear.features.sql import HORIZON_LABELS, LABELED_DATASET
+from fleetwear.features.sql import HORIZON_LABELS, LABELED_DATASET, LATEST_MACHINE_FEATURES
 from fleetwear.ingest.queries import read_zipped_datasets
 from fleetwear.learning import queries as learning
+from fleetwear.learning.classifier import Boosting, FailureClassifier
 from fleetwear.learning.splits import DATASET_SPLITS, RAW_SPLITS, Split
 from fleetwear.plans import queries as plans
-from fleetwear.schemas import LABELS, NUMERIC_PREDICTORS
+from fleetwear.schemas import COMPONENTS, KEYS, LABELS, NUMERIC_PREDICTORS
+from fleetwear.sources.tables import load
+from fleetwear.streaming.queries import stream_failure_scoring
 from tests.comparing import assert_same_rows, run_sql
 
-pytestmark = pytest.mark.slow
-
 # Guessing reaches 0.2.
 LEAST_MEAN_RECALL = 0.6
 
 
+@pytest.fixture(scope="module", autouse=True)
+def each_model_is_fitted_once():
+    """Several queries fit the same rows with the same settings, which always gives the same model."""
+    fit, fitted = FailureClassifier.fit, {}
+
+    def fit_once(train, settings=Boosting(), components=COMPONENTS):
+        key = *train.selectExpr("count(*)", "sum(hash(*))").first(), settings, *components
+        if key not in fitted:
+            fitted[key] = fit(train, settings, components)
+        return fitted[key]
+
+    with patch.object(FailureClassifier, "fit", fit_once):
+        yield
+
+
 @pytest.fixture
 def training_set(data_dir):
     return run_sql(data_dir, "FROM training_set").to_pandas()
@@ -45,7 +64,11 @@ def assert_sound_predictions(predictions, folder: str, rows_sql: str, splits) ->
     found = predictions.toArrow()
     expected = run_sql(folder, f"WITH rows AS MATERIALIZED ({rows_sql}) {' UNION ALL '.join(tested)}")
     assert_same_rows(found.drop_columns("predicted_failure"), expected)
-    scored = found.to_pandas().query("failure in @LABELS")
+    assert_good_recall(found.to_pandas())
+
+
+def assert_good_recall(predictions: pd.DataFrame) -> None:
+    scored = predictions.query("failure in @LABELS")
     recall = (scored.failure == scored.predicted_failure).groupby([scored.split, scored.failure]).mean()
     assert recall.groupby("split").mean().min() >= LEAST_MEAN_RECALL
 
@@ -100,3 +123,33 @@ def test_tune_failure_classifier(spark, data_dir, training_set):
     assert (list(grid.train_rows), list(grid.validation_rows)) == ([train.sum()] * 6, [validation.sum()] * 6)
     assert list(grid.macro_recall[grid.chosen]) == [grid.macro_recall.max()]
     assert grid.macro_recall.max() >= LEAST_MEAN_RECALL
+
+
+def test_scoring_job(spark, data_dir):
+    scored, truth = plans.scoring_job(spark, data_dir).toPandas(), run_sql(data_dir, LABELED_DATASET).to_pandas()
+    assert scored.notna().all(axis=None) and scored.risk.between(0, 1).all()
+    assert scored.split.value_counts().to_dict() == dict.fromkeys([1, 2, 3], len(truth.drop_duplicates(KEYS)))
+    assert not scored.duplicated(["split", *KEYS]).any()
+    assert_good_recall(scored.merge(truth, on=KEYS))
+
+
+def test_alarm_threshold_curve(spark, data_dir):
+    curve = learning.alarm_threshold_curve(spark, data_dir).toPandas()
+    advantage = (curve.recall - curve.false_alarms / curve.other_rows).groupby(curve.comp).max()
+    assert len(curve) == 404 and advantage.min() >= 0.4
+
+
+def test_a_stream_is_scored_like_a_table_and_well_enough(spark, data_dir):
+    sample, split = load(spark, data_dir, "training_set"), learning.LAST_SPLIT
+    streamed = stream_failure_scoring(spark, data_dir)
+    at_once = FailureClassifier.fit(sample.where(split.in_train())).predict(sample.where(split.in_test()))
+    assert_same_rows(streamed, at_once.select(*streamed.columns))
+    assert_good_recall(streamed.toPandas().assign(split=3))
+
+
+def test_the_ranking_lists_every_machine_with_features_once(spark, tiny_data_dir):
+    rows = learning.fleet_risk_ranking(spark, tiny_data_dir).orderBy(F.desc("risk"), "machineid").collect()
+    latest = run_sql(tiny_data_dir, LATEST_MACHINE_FEATURES).to_pylist()
+    assert {row[:2] for row in rows} == {(row["machineid"], row["datetime"]) for row in latest}
+    assert [row.risk_rank for row in rows] == list(range(1, len(latest) + 1))
+    assert {row.likely_comp for row in rows} <= set(COMPONENTS)

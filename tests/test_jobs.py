@@ -1,5 +1,6 @@
 """The whole jobs, from files to files. Broken files and lines are made up for the tests."""
 
+import os
 from datetime import date
 from unittest.mock import patch
 
@@ -7,19 +8,24 @@ import pandas as pd
 import pytest
 
 from fleetwear.cli import main
+from fleetwear.features.codes import Codes
 from fleetwear.features.sql import FEATURE_TABLE, LABELED_DATASET
+from fleetwear.ingest.loader import CsvLoader
 from fleetwear.learning.classifier import Boosting
 from fleetwear.learning.splits import DATASET_SPLITS, RAW_SPLITS, Split
 from fleetwear.learning.walk_forward import WalkForward
 from fleetwear.plans.archive_job import ArchiveWorkflow
 from fleetwear.plans.backfill import FeatureBackfill
+from fleetwear.plans.onboarding_job import run_onboarding_job
+from fleetwear.plans.scoring_job import run_backtest_job, run_scoring_job, score_features
 from fleetwear.plans.sql import DATASET_OF_PERIOD
-from fleetwear.plans.training_job import run_raw_training_job, run_scoring_job, run_training_job
-from fleetwear.schemas import LABELS
-from fleetwear.sources.tables import InputPaths, read_dataset
+from fleetwear.plans.training_job import run_raw_training_job, run_training_job
+from fleetwear.schemas import FEED_TABLES, LABELS
+from fleetwear.sources.tables import InputPaths, SchemaError, read_dataset
+from fleetwear.streaming.sql import FINAL_FEATURES
 from tests.comparing import assert_same_rows, run_sql
 from tests.faults import Stop
-from tests.samples import CSV_FILES, dataset_csv, planted_dataset, zipped
+from tests.samples import CSV_FILES, at, dataset_csv, planted_dataset, ramp, write_tables, zipped
 
 BRIEF = Boosting(rounds=2)
 
@@ -51,10 +57,17 @@ def test_training_saves_models_that_score_and_evaluate(spark, tmp_path, capsys):
     assert [len(section) for section in result.report.sections.values()] == [1, 5, 27, 9, 15, 23, 3]
 
     before_saving = result.models.predict(read_dataset(spark, dataset))
-    assert_same_rows(run_scoring_job(spark, dataset, models, scored), before_saving)
+    assert_same_rows(run_backtest_job(spark, dataset, models, scored), before_saving)
     main(["evaluate", f"--predictions={scored}"])
     assert capsys.readouterr().out.count("kappa") == 2
 
+    features = read_dataset(spark, dataset).selectExpr("* EXCEPT (failure)", "'kept' AS note")
+    features.write.parquet(f"{tmp_path}/features")
+    assert assert_same_rows(run_scoring_job(spark, f"{tmp_path}/features", models, scored), result.models.score(features))
+    with pytest.raises(SchemaError, match="lack the predictor.s. comp2"):
+        score_features(features.drop("comp2"), models, scored)
+    assert spark.read.parquet(scored).where("note = 'kept'").count() == 3 * features.count()
+
 
 def test_training_from_raw_inputs_predicts_held_out_failures(spark, data_dir, tmp_path):
     paths, split = InputPaths.in_folder(data_dir), RAW_SPLITS[1]
@@ -75,6 +88,48 @@ def test_other_register_columns_become_predictors(spark, fleet, unruly_dir, tmp_
     assert classifier.encoder.names[-3:] == ["comp4", "Site_north", "Site_south"]
 
 
+def test_a_fleet_with_its_own_codes_and_register_is_taken_on(spark, tmp_path, caplog):
+    tables = {
+        "telemetry": ramp(1, range(120)),
+        "error_log": [(at(0), 1, "stall"), (at(1), 1, "stall"), (at(2), 1, "jam")],
+        "maintenance": [(at(3), 1, "pump's seal")],
+        "failures": [(at(hour), 1, "pump's seal") for hour in range(60, 121, 3)],
+    }
+    (tmp_path / "register.csv").write_text("machineID,site,rating\n1,north,7\n")
+    paths = vars(InputPaths.in_folder(write_tables(tmp_path, tables))) | {"machines": f"{tmp_path}/register.csv"}
+    job = spark, InputPaths(**paths), f"{tmp_path}/out", f"{tmp_path}/models", at(24), Split(at(90), at(90))
+
+    result = run_onboarding_job(*job, settings=BRIEF)
+    rows = {row.datetime: row for row in result.dataset.collect()}
+    assert (rows[at(24)].error1count, rows[at(24)].error2count, rows[at(24)].error3count) == (1, 2, 0)
+    assert (rows[at(24)].comp1, rows[at(27)].comp1, rows[at(27)].comp2) == (None, 1, None)
+    assert (rows[at(90)].predicted_failure, rows[at(93)].predicted_failure) == (None, "pump's seal")
+    assert list(result.report.sections["Predictors"].predictor[-2:]) == ["rating", "site_north"]
+    assert WalkForward.load(spark, f"{tmp_path}/models").codes == Codes(("jam", "stall"), *[("pump's seal",)] * 2)
+
+    options = [f"--{name}={path}" for name, path in paths.items()] + ["--error-codes=stall", "--components=pump's seal"]
+    main(["features", *options, "--attributes=site string", f"--out={tmp_path}/out"])
+    first = spark.read.csv(f"{tmp_path}/out", header=True).orderBy("datetime").first()
+    assert (first.error1count, first.comp1, first.rating) == ("2.0", "0.875", "7")
+    assert "1 rows of errors have a code that is not listed" in caplog.text
+
+
+def test_more_codes_than_columns_are_refused(fleet):
+    with pytest.raises(ValueError, match="list at most 5 different codes of errors"):
+        Codes.of(fleet)
+
+
+def test_final_features_run_from_the_command_line(spark, unruly_dir, tmp_path, capsys):
+    arguments = ["final-features", "--close", f"--machines={unruly_dir}/machines.parquet", f"--out={tmp_path}/out"]
+    for kind, name in FEED_TABLES.items():
+        spark.read.parquet(f"{unruly_dir}/{name}.parquet").write.parquet(f"{tmp_path}/{kind}")
+        arguments.append(f"--{kind}={tmp_path}/{kind}")
+    main(arguments)
+    shown = capsys.readouterr().out
+    assert f"{run_sql(unruly_dir, FINAL_FEATURES).num_rows} feature rows stored" in shown
+    assert {"no_key", "late", "ahead"} <= set(shown.split())
+
+
 def test_the_archive_workflow_publishes_last_and_goes_on_after_a_stop(spark, tmp_path):
     archives, rows = tmp_path / "archives", planted_dataset()
     archives.mkdir()
@@ -118,9 +173,12 @@ def test_a_backfill_builds_each_month_once_unless_it_is_redone(spark, fleet, unr
     assert_same_rows(backfill.read(), run_sql(unruly_dir, FEATURE_TABLE))
 
 
-def test_landed_files_are_ingested_from_the_command_line(spark, tmp_path, capsys):
+def test_every_landed_file_is_ingested_once_whatever_its_name_or_time(spark, tmp_path, capsys):
     (tmp_path / "landed").mkdir()
-    (tmp_path / "landed" / "telemetry-1.csv").write_text(CSV_FILES[0][3])
-    for _ in range(2):
+    for name in ("telemetry-1.csv", "Telemetry-2.csv", "site7_telemetry.csv", "telemetry-3.CSV", "export.csv"):
+        (tmp_path / "landed" / name).write_text(CSV_FILES[0][3])
+    for touched_at in (1_000_000, 2_000_000):
+        os.utime(tmp_path / "landed" / "telemetry-1.csv", (touched_at, touched_at))
         main(["ingest", f"--files={tmp_path}/landed", f"--out={tmp_path}/out"])
-    assert capsys.readouterr().out.split()[-3:] == ["telemetry", "bad_lines", "1"]
+    assert capsys.readouterr().out.split()[-6:] == ["telemetry", "bad_lines", "4", "unknown", "bad_header", "1"]
+    assert CsvLoader(spark, f"{tmp_path}/out").rows("telemetry").count() == 4 * 3

@@ -2,22 +2,24 @@
 
 from dataclasses import replace
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 from pytest import approx
 
 from fleetwear.evaluation.metrics import Evaluation
-from fleetwear.features.sql import LATEST_MACHINE_FEATURES
 from fleetwear.learning import inspection, queries
 from fleetwear.learning.classifier import Boosting, FailureClassifier, labelled
-from fleetwear.learning.encoding import encode_split
+from fleetwear.learning.encoding import Encoder, encode_split
 from fleetwear.learning.splits import DATASET_SPLITS, Split
+from fleetwear.learning.thresholds import threshold_curve
 from fleetwear.learning.walk_forward import WalkForward
-from fleetwear.schemas import COMPONENTS, DATASET, ERROR_FEATURES, KEYED, NUMERIC_PREDICTORS
+from fleetwear.schemas import DATASET, ERROR_FEATURES, KEYED, LABELS, NUMERIC_PREDICTORS
 from fleetwear.sources.tables import load
-from fleetwear.streaming.queries import stream_failure_scoring
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows
+from tests.faults import Stop
 from tests.samples import planted_dataset
 
 BRIEF = Boosting(rounds=4)
@@ -41,7 +43,7 @@ def sample(spark, data_dir):
 
 @pytest.fixture(scope="module")
 def sample_classifier(sample):
-    return FailureClassifier.fit(sample.where(SPLIT.in_train()), queries.QUICK_BOOSTING)
+    return FailureClassifier.fit(sample.where(SPLIT.in_train()), Boosting(rounds=20, rate=0.3))
 
 
 def mean_recall(predictions) -> float:
@@ -122,15 +124,44 @@ def test_without_failures_to_learn_from_nothing_is_predicted(spark, planted, con
     assert [row.test_wrong for row in inspection.mistakes_by_round(classifier, train, planted).collect()] == [200] * 4
 
 
-def test_a_stream_is_scored_like_a_table_and_well_enough(spark, data_dir, sample, sample_classifier):
-    streamed = stream_failure_scoring(spark, data_dir)
-    assert_same_rows(streamed, sample_classifier.predict(sample.where(SPLIT.in_test())).select(*streamed.columns))
-    assert mean_recall(streamed) >= 0.6
-
-
-def test_the_ranking_lists_every_machine_with_features_once(spark, tiny_data_dir):
-    rows = queries.fleet_risk_ranking(spark, tiny_data_dir).orderBy(F.desc("risk"), "machineid").collect()
-    latest = run_sql(tiny_data_dir, LATEST_MACHINE_FEATURES).to_pylist()
-    assert {row[:2] for row in rows} == {(row["machineid"], row["datetime"]) for row in latest}
-    assert [row.risk_rank for row in rows] == list(range(1, len(latest) + 1))
-    assert {row.likely_comp for row in rows} <= set(COMPONENTS)
+def test_a_sampled_fit_in_several_tasks_is_the_same_on_any_cluster(sample, configure):
+    train, settings = sample.where(SPLIT.in_train()), Boosting(rounds=4, rate=0.5, rows_per_label=1500, rows_per_task=600)
+    classifiers = []
+    for cores in (2, 13):
+        configure("spark.sql.shuffle.partitions", str(cores))
+        with patch.object(SparkContext, "defaultParallelism", cores):
+            classifiers.append(FailureClassifier.fit(train.repartition(cores), settings))
+    assert_same_rows(*[classifier.assess(sample) for classifier in classifiers])
+    assert classifiers[0].train_rows["none"] == train.where("failure = 'none'").count() > settings.rows_per_label
+    assert mean_recall(classifiers[0].predict(sample.where(SPLIT.in_test()))) >= 0.5
+
+
+def test_any_number_of_levels_is_encoded_sparsely(spark):
+    rows = spark.range(5000).selectExpr("id AS machineid", "1.5D AS load", "IF(id = 0, '', string(id)) AS model")
+    encoder = Encoder.fit(rows.where("machineid < 4999"))
+    vectors = dict(encoder.with_vector(rows).select("machineid", "_vector").collect())
+    assert {vector.size for vector in vectors.values()} == {5000}
+    used = [[encoder.names[place] for place in vectors[machine].indices] for machine in (0, 77, 4999)]
+    assert used == [["load", "model_"], ["load", "model_77"], ["load"]]
+
+
+def test_a_stop_while_publishing_leaves_the_earlier_models(spark, classifier, sample_classifier, tmp_path):
+    earlier, later = WalkForward([SPLIT], [classifier]), WalkForward([SPLIT], [sample_classifier])
+    earlier.save(spark, str(tmp_path))
+    with patch("fleetwear.sources.filesystem.mark_finished", side_effect=Stop), pytest.raises(Stop):
+        later.save(spark, str(tmp_path))
+    assert WalkForward.load(spark, str(tmp_path)).classifiers[0].settings == classifier.settings
+    later.save(spark, str(tmp_path))
+    assert WalkForward.load(spark, str(tmp_path)).classifiers[0].settings == sample_classifier.settings
+
+
+def test_the_threshold_curve_counts_the_rows_at_or_above_each_threshold(sample, sample_classifier):
+    test = sample.where(SPLIT.in_test())
+    rows = sample_classifier.score(labelled(test), "probabilities").select("failure", "probabilities").collect()
+    assert [sum(chances) for _, chances in rows] == approx([1] * len(rows))
+    curve = threshold_curve(sample_classifier, test).collect()
+    assert len({point[:2] for point in curve}) == len(curve) == 404
+    for comp, percent, *found in curve:
+        alarms = [label == comp for label, chances in rows if chances[LABELS.index(comp)] >= percent / 100]
+        failed, caught = sum(label == comp for label, _ in rows), sum(alarms)
+        assert found == [failed, len(rows) - failed, caught, len(alarms) - caught, caught / (len(alarms) or 1), caught / failed]
