@@ -41,14 +41,20 @@ def configure(spark):
         spark.conf.set(key, value)
 
 
+def sample_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tiny_data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
