@@ -20,8 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwear.llm.skew import shuffle_partitions
-from fleetwear.operators.joins import broadcast_if_small
+from fleetwear.operators.joins import broadcast_if_small, shuffle_partitions
 from fleetwear.sources.scratch import materialize
 
 LINKS_PER_TASK = 500_000
@@ -59,7 +58,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         roots = forest.groupBy("node").agg(F.min("root").alias("least"), F.collect_set("root").alias("roots"))
         conflicts = roots.select(F.explode("roots").alias("root"), "least").where("root != least")
         if conflicts.count() <= links_per_task:
-            merged = conflicts.repartition(1).mapInArrow(partial(_gather, 1), _FOREST).selectExpr("node AS least", "root")
+            merged = conflicts.repartition(1).mapInArrow(partial(_gather, 1), _FOREST)
+            merged = merged.selectExpr("node AS least", "root")
             settled = roots.join(broadcast_if_small(merged, 2 * links_per_task), "least", "left")
             return settled.selectExpr("node AS id", "coalesce(root, least) AS component_id")
         both_ends = F.explode(F.create_map(F.lit(True), "parent_home", F.lit(False), "node_home"))

@@ -127,7 +127,8 @@ def _in_block_pairs(in_cells: DataFrame, block_rows: int) -> DataFrame:
     block = first + F.pmod(F.xxhash64("id"), count)
     kept = ["id", "vector", "width", "cell", "home", "visits"]
     paired = in_cells.select(*kept, block.alias("block"), F.explode(partners).alias("partner"))
-    return paired.select(*kept, "block", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"))
+    pair = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
+    return paired.withColumns(pair).drop("partner")
 
 
 def _place(pivots: np.ndarray, radius: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -38,7 +38,8 @@ def links_within_groups(members: DataFrame, matcher: Matcher, block_bytes: int =
 
     members = materialize(members)
     rows, draw = F.count("*").alias("rows"), F.xxhash64("id")
-    groups = members.groupBy("group").agg(rows, blocks(F.lit(True)).alias("blocks"), F.min_by("id", draw).alias("leader"))
+    leader = F.min_by("id", draw).alias("leader")
+    groups = members.groupBy("group").agg(rows, blocks(F.lit(True)).alias("blocks"), leader)
     every_block, own_block = F.sequence(F.lit(0), F.col("blocks") - 1), F.array(F.pmod(draw, "blocks"))
     item = members.schema["item"].dataType.simpleString()
     met = materialize(
@@ -76,7 +77,8 @@ def _meet_leader(matcher: Matcher, table: pa.Table) -> pa.Table:
     items = table["item"].combine_chunks()
     roots = _relabel(matcher(items), table["id"].to_numpy(), len(table), 0)
     found = {"group": table["group"], "id": table["id"], "root": roots, "core": roots == leader}
-    carried = {"bytes": table["bytes"].cast(pa.int64()), "item": items if blocks > 1 else pa.nulls(len(table), items.type)}
+    passed_on = items if blocks > 1 else pa.nulls(len(table), items.type)
+    carried = {"bytes": table["bytes"].cast(pa.int64()), "item": passed_on}
     return pa.table(found | carried).slice(1 if block else 0)
 
 

@@ -51,8 +51,9 @@ class ByteGru:
         error = self._classify(states, symbols)
         error -= (np.arange(len(error))[:, None, None] == classes) & real
         error /= max(real.sum(), 1)
+        at_states = [np.tensordot(error, readout, (0, 0)) for readout in self.readout]
         through_time = [
-            self._unroll(way, symbols[order], runs[way], tapes[way], np.tensordot(error, self.readout[way], (0, 0))[order])
+            self._unroll(way, symbols[order], runs[way], tapes[way], at_states[way][order])
             for way, order in enumerate(_FORWARD_THEN_BACKWARD)
         ]
         readout = np.stack([np.tensordot(error, state, 2) for state in states])

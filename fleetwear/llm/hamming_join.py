@@ -80,7 +80,8 @@ def hamming_links(signatures: DataFrame, index: MultiIndex, block_bytes: int = B
     `signatures` is a stored table with one row per `id`, and its `signature` as `MultiIndex.pack` gives it.
     """
     masks, chunk, value = index.masks, F.col("pos").cast("long"), F.col("col")
-    blanked = [F.shiftleft(chunk * len(masks) + n, _CHUNK_BITS) + value.bitwiseAND(mask) for n, mask in enumerate(masks)]
+    tables = [F.shiftleft(chunk * len(masks) + n, _CHUNK_BITS) for n in range(len(masks))]
+    blanked = [table + value.bitwiseAND(mask) for table, mask in zip(tables, masks)]
     keys = signatures.select("id", F.posexplode("signature")).select("id", F.explode(F.array(*blanked)).alias("key"))
     buckets = keys.groupBy("key").agg(F.count("*").alias("rows"), F.min("id").alias("first")).where("rows > 1")
 
@@ -96,7 +97,7 @@ def hamming_links(signatures: DataFrame, index: MultiIndex, block_bytes: int = B
         .select("id", F.array_distinct(needed).alias("groups"))
         .where("groups IS NOT NULL")
     )
-    members = groups.join(signatures, "id").select(
-        F.explode("groups").alias("group"), "id", F.col("signature").alias("item"), F.lit(8 * index.chunks).alias("bytes")
+    members = groups.join(signatures, "id").selectExpr(
+        "explode(groups) AS group", "id", "signature AS item", f"{8 * index.chunks} AS bytes"
     )
     return links_within_groups(members, index.within_radius, block_bytes)

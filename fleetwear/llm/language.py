@@ -54,7 +54,7 @@ class LanguageModel:
         return pooled(self._readable(text))
 
     def spans(self, text: Column | str) -> Column:
-        """The runs of bytes with one likeliest language: `lang`, `start` and `end`. None where `identify` says `und`."""
+        """The runs of bytes with one likeliest language: `lang`, `start` and `end`. An `und` text has none."""
         runs = F.arrow_udf(lambda texts: self._runs(texts), "array<struct<lang string, start long, end long>>")
         return runs(self._readable(text))
 
@@ -92,10 +92,11 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
 
     The same rows give the same model in any order and partitioning.
     """
-    sample = balanced_sample(docs.select("text", "lang"), "lang", F.col("text"), training.max_rows, training.seed)
-    starts = F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(0)) + 1
-    excerpt = F.col("text").substr((F.pmod(F.xxhash64("text"), starts) + 1).cast("int"), F.lit(_EXCERPT_CHARS))
-    examples = sorted(sample.select("lang", excerpt.alias("text")).where(has_letter("text")).collect())
+    key, starts = F.xxhash64("text"), F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(0)) + 1
+    excerpt = F.col("text").substr((F.pmod(key, starts) + 1).cast("int"), F.lit(_EXCERPT_CHARS))
+    excerpts = docs.select("lang", key.alias("key"), F.make_valid_utf8(excerpt).alias("text"))
+    sample = balanced_sample(excerpts, "lang", F.col("key"), training.max_rows, training.seed)
+    examples = sorted(sample.where(has_letter("text")).collect())
     by_language = {lang: [row.text.encode() for row in rows] for lang, rows in groupby(examples, lambda row: row.lang)}
     rng = np.random.default_rng(training.seed)
     network = ByteGru.untrained(max(len(by_language), 1), training.units, rng)

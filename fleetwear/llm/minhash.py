@@ -110,11 +110,13 @@ def near_duplicate_groups(
         .select("id", "n_rows", "sketch.*")
     )
     shared = [F.first(name).alias(name) for name in ("n_shingles", "signature")]
-    sets = materialize(sketches.groupBy("fingerprint").agg(F.count("*").alias("copies"), F.min("id").alias("id"), *shared))
+    equal_sets = sketches.groupBy("fingerprint")
+    sets = materialize(equal_sets.agg(F.count("*").alias("copies"), F.min("id").alias("id"), *shared))
 
     close = hamming_links(sets.where("n_shingles > 0").select("id", "signature"), resemblance.index, block_bytes)
     candidates = close.select("group", F.explode(F.array("id", "root")).alias("id"))
-    members = newest_per_key(prefilter(texts, candidates, ["id"]), ["id"], ["version"]).join(candidates.distinct(), "id")
+    wanted = newest_per_key(prefilter(texts, candidates, ["id"]), ["id"], ["version"])
+    members = wanted.join(candidates.distinct(), "id")
     members = members.selectExpr("group", "id", "text AS item", "length(text) AS bytes")
     confirmed = connected_components(links_within_groups(members, resemblance.confirm, block_bytes).drop("group"))
 

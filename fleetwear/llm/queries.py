@@ -64,7 +64,8 @@ def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
         return F.size(F.filter("secrets", lambda found: found[field] == value)).cast("long").alias(f"n_{value}")
 
     def spans(findings: Column | str) -> Column:
-        return F.array_join(F.transform(findings, lambda found: F.concat_ws(":", found.kind, found.start, found.end)), ",")
+        named = F.transform(findings, lambda found: F.concat_ws(":", found.kind, found.start, found.end))
+        return F.array_join(named, ",")
 
     kinds = [detector.kind for detector in DETECTORS if detector.certain]
     docs = load(spark, sf_dir, "documents").select("doc_id", "text", "source")

@@ -32,8 +32,9 @@ class Detector:
 
 
 # Assignments to a telling name, cloud access key ids, long hexadecimal numbers, and other long words with digits.
+_ASSIGNMENT = r"""(?i:(password|passwd|secret|token|api_?key))["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 DETECTORS = (
-    Detector("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    Detector("assign", _ASSIGNMENT, value_group=2, min_length=12),
     Detector("access", "AKIA[A-Z0-9]{14,}"),
     Detector("hex", "[0-9a-f]{16,}"),
     Detector("opaque", r"(?<![\w-])(?=[A-Za-z_-]*+\d)(?=[\d_-]*+[A-Za-z])[\w-]{24,}", certain=False),
@@ -79,8 +80,8 @@ def redact_live_secrets(
     Every row stays. Where the text changes, an `n_chars` column is brought up to date.
     """
     live = F.filter("secrets", lambda found: found.verdict == "live")
-    cuts = F.sort_array(F.transform(live, lambda found: F.struct(found.value_start.alias("start"), found.end.alias("end"))))
-    rows = _with_secrets(docs, owner, repository, copied).select("row", cuts.alias("cuts"))
+    values = F.transform(live, lambda found: F.struct(found.value_start.alias("start"), found.end.alias("end")))
+    rows = _with_secrets(docs, owner, repository, copied).select("row", F.sort_array(values).alias("cuts"))
     rows = rows.select("row", F.when(F.size("cuts") > 0, _masked(F.col("row.text"), F.col("cuts"), mask)).alias("new"))
     changed = {"text": F.coalesce("new", "row.text")}
     if "n_chars" in docs.columns:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetwear.operators.joins import shuffle_partitions
 from fleetwear.sources.scratch import materialize
 
 # A key is hot if it has more than HOT_ROWS rows and more than one in HOT_KEYS of all rows. So fewer than HOT_KEYS
@@ -13,10 +14,6 @@ HOT_KEYS = 100_000
 HOT_ROWS = 100
 
 
-def shuffle_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def counted_join(rows: DataFrame, table: DataFrame, key: str, count: str) -> DataFrame:
     """Inner-joins rows to a stored table of fixed width that has one row per key and knows that key's `count`.
 

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwear.llm.columns import column, pack, unpack
-from fleetwear.llm.skew import in_ranges, shuffle_partitions, spread_join
+from fleetwear.llm.skew import in_ranges, spread_join
+from fleetwear.operators.joins import shuffle_partitions
 from fleetwear.sources.scratch import materialize
 
 RULE_SCHEMA = "host string, path string, verdict string"
@@ -57,7 +58,8 @@ def judge_urls(
         listed.select("key", F.col("key").alias("match")).distinct(),
     )
     name = F.concat("host", "path")
-    rule = F.struct(F.length(name).alias("length"), F.length("host").alias("host_length"), name.alias("rule"), "verdict")
+    precedence = F.length(name).alias("length"), F.length("host").alias("host_length")
+    rule = F.struct(*precedence, name.alias("rule"), "verdict")
     fitting = prefix_join(
         materialize(under_hosts.select(F.concat_ws("/", "match", "probe.path").alias("key"), "probe")),
         listed.select(F.concat_ws("/", "key", "path").alias("key"), rule.alias("match")),

@@ -51,7 +51,9 @@ def test_joins_do_not_gather_a_hot_key(spark, fixed_tasks):
 
 def test_a_sample_is_bounded_keeps_rare_labels_and_ignores_layout(spark):
     rows = spark.range(5000).withColumn("label", F.expr("CASE WHEN id < 20 THEN 'rare' WHEN id > 50 THEN 'common' END"))
-    one, other = (sorted(balanced_sample(side, "label", F.col("id"), 200, 1).collect()) for side in (rows, rows.repartition(5)))
+    one, other = (
+        sorted(balanced_sample(side, "label", F.col("id"), 200, 1).collect()) for side in (rows, rows.repartition(5))
+    )
     assert one == other
     assert 150 < len(one) <= 200
     assert [row.id for row in one if row.label != "common"] == list(range(20))

@@ -35,7 +35,9 @@ def corrupt(text: str, edits: int, rng: random.Random) -> str:
 def test_the_filter_loses_no_match_that_full_alignment_finds(seed, alphabet):
     rng = random.Random(seed)
     passages = ["".join(rng.choices(alphabet, k=rng.randint(8, 40))) for _ in range(4)]
-    text = "".join(corrupt(p, rng.randint(0, 7), rng) + "".join(rng.choices(alphabet, k=rng.randint(0, 9))) for p in passages)
+    text = "".join(
+        corrupt(p, rng.randint(0, 7), rng) + "".join(rng.choices(alphabet, k=rng.randint(0, 9))) for p in passages
+    )
     index, best = QgramIndex.of(passages, q=4, edit_percent=15), {}
     for passage, start, end, edits in index.search(code_points(text)):
         assert edit_distance(passages[passage], text[max(start, 0) : end], anywhere=False) <= edits

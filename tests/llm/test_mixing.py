@@ -73,7 +73,8 @@ def test_each_leaf_reads_a_prefix_of_its_seeded_epochs(table):
 
 def test_odd_rows_have_defined_results(table):
     texts = [(1, "a b"), (1, "a b"), (None, "c\td\ne"), (2, ""), (3, None), (4, "word " * 200_000)]
-    docs = table([(*row, None, "x", "y") for row in texts], "doc_id long, text string, source string, epoch string, path string")
+    schema = "doc_id long, text string, source string, epoch string, path string"
+    docs = table([(*row, None, "x", "y") for row in texts], schema)
     mixed = mix(docs, Recipe([Level("source")], budget=10**9), count_words("text"))
     assert mixed.columns == [*docs.columns, "rank"]
     assert Counter((row.doc_id, row.epoch, row.path) for row in mixed.drop("text").collect()) == {
@@ -86,4 +87,5 @@ def test_the_query_meets_the_budget_and_the_weights(spark, data_dir):
     corpus = load(spark, data_dir, "documents").agg(F.sum(count_words("text"))).first()[0]
     mixed = dict(queries.training_mix(spark, data_dir).groupBy("domain").sum("n_tokens").collect())
     assert corpus <= sum(mixed.values()) < 1.2 * corpus
-    assert {form: tokens / sum(mixed.values()) for form, tokens in mixed.items()} == pytest.approx(FORM_WEIGHTS, abs=0.06)
+    shares = {form: tokens / sum(mixed.values()) for form, tokens in mixed.items()}
+    assert shares == pytest.approx(FORM_WEIGHTS, abs=0.06)

@@ -24,7 +24,9 @@ def vocabulary(spark):
 
 @pytest.fixture(scope="module")
 def count_anew(vocabulary):
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.ranks.value.splitlines())}
+    ranks = {
+        base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.ranks.value.splitlines())
+    }
     encoding = tiktoken.Encoding("whole", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     return lambda text: len(encoding.encode_ordinary(text or ""))
 
@@ -47,11 +49,15 @@ def test_after_every_edit_the_tree_sums_up_to_a_fresh_count(counter, count_anew,
         assert (tree.nodes == SegmentTree.over(tree.leaves).nodes).all()
 
 
-def test_a_stored_index_is_edited_at_a_cost_that_does_not_grow_with_the_text(spark, table, vocabulary, count_anew, tmp_path):
+def test_a_stored_index_is_edited_at_a_cost_that_does_not_grow_with_the_text(
+    spark, table, vocabulary, count_anew, tmp_path
+):
     text, rng = prose(0, 100_000), random.Random(0)
     edits = [(rng.randrange(len(text) - 999), rng.randrange(30), prose(n, 3)) for n in range(10)]
     index_tokens(table([(1, text, edits)], EDITED), vocabulary).write.parquet(f"{tmp_path}/indexed")
-    twice = apply_edits(apply_edits(spark.read.parquet(f"{tmp_path}/indexed"), "edits", vocabulary), "edits", vocabulary)
+    twice = apply_edits(
+        apply_edits(spark.read.parquet(f"{tmp_path}/indexed"), "edits", vocabulary), "edits", vocabulary
+    )
     assert "Exchange" not in plan(twice)
     for start, removed, inserted in edits * 2:
         text = text[:start] + inserted + text[start + removed :]
@@ -73,7 +79,9 @@ def test_odd_texts_and_edits(table, vocabulary, count_anew):
     docs = table([(None, text, edits, 1, 2) for text, edits, _ in cases], f"{EDITED}, token_index int, new int")
     edited = apply_edits(index_tokens(docs, vocabulary), "edits", vocabulary)
     assert edited.columns == docs.columns
-    assert edited.select("text", "token_index.n_tokens", "new").collect() == [(new, count_anew(new), 2) for *_, new in cases]
+    assert edited.select("text", "token_index.n_tokens", "new").collect() == [
+        (new, count_anew(new), 2) for *_, new in cases
+    ]
     assert apply_edits(index_tokens(table([], EDITED), vocabulary), "edits", vocabulary).collect() == []
 
 
