@@ -55,12 +55,14 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> Report:
 def _train_raw(spark: SparkSession, options: argparse.Namespace) -> Report:
     """Fit and save a classifier per time split, straight from the five raw inputs."""
     paths, (splits, settings) = _input_paths(options), _training(options, RAW_SPLITS)
-    return run_raw_training_job(spark, paths, options.out, splits, settings, *_fleet(options), options.age_cutoff).report
+    fleet = *_fleet(options), options.age_cutoff
+    return run_raw_training_job(spark, paths, options.out, splits, settings, *fleet).report
 
 
 def _train_archives(spark: SparkSession, options: argparse.Namespace) -> str:
     """Unpack zipped datasets, train and publish the models, going on where an earlier run stopped."""
-    workflow = ArchiveWorkflow(spark, options.archives, options.out, *_training(options, DATASET_SPLITS), *_fleet(options))
+    training = _training(options, DATASET_SPLITS)
+    workflow = ArchiveWorkflow(spark, options.archives, options.out, *training, *_fleet(options))
     workflow.run()
     return workflow.report()
 

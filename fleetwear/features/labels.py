@@ -46,7 +46,7 @@ class Labelling:
         own = F.when(F.lag("datetime").over(backwards) == F.col("datetime"), F.lag("_failures").over(backwards))
         bins, otherwise = timeline.withColumn("_labels", own).where(is_bin).drop("_failures"), F.lit(NO_FAILURE)
         if self._horizon_bins:
-            later = Window.partitionBy("machineid").orderBy(F.desc("datetime")).rowsBetween(Window.unboundedPreceding, 0)
+            later = backwards.orderBy(F.desc("datetime")).rowsBetween(Window.unboundedPreceding, 0)
             otherwise = F.coalesce(_nearest(F.array_min("_labels.failure"), later, self._horizon_bins), otherwise)
         once = F.array(F.struct(otherwise.alias("failure"), F.lit(1).alias("_copies")))
         return bins.withColumn("_labels", F.coalesce("_labels", once))

@@ -54,7 +54,8 @@ class CsvLoader:
         """
         digest = F.expr("coalesce(sha2(csv_text, 256), '') AS digest")
         distinct = files.groupBy("file_name", digest).agg(F.min("file_id").alias("file_id"))
-        self._digests.write(batch, distinct.join(self._digests.read(through=batch - 1), ["file_name", "digest"], "anti"))
+        earlier = self._digests.read(through=batch - 1)
+        self._digests.write(batch, distinct.join(earlier, ["file_name", "digest"], "anti"))
         return files.join(self._digests.batch(batch), "file_id", "semi")
 
     def load_batch(self, batch: int, files: DataFrame) -> None:

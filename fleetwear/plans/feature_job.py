@@ -46,7 +46,10 @@ def run_feature_job(
     """
     inputs, report = read_inputs(spark, paths, attributes), Report(spark)
     standard = codes.standardize(inputs)
-    about_inputs = {"Input rows": partial(row_counts, inputs.by_name()), "Unlisted codes": partial(codes.unlisted, inputs)}
+    about_inputs = {
+        "Input rows": partial(row_counts, inputs.by_name()),
+        "Unlisted codes": partial(codes.unlisted, inputs),
+    }
     # The readings are reduced once. The axis, the features and the summary of errors all start from that.
     reduced = partial(materialize, instants_of(standard.telemetry, standard.errors))
     instants, _ = concurrently(spark, [reduced, partial(report.add, about_inputs)])

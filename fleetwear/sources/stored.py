@@ -190,7 +190,8 @@ class KeyedTable:
         Batches come in ascending order, with at most one row per key. One that is already in is ignored.
         """
         if self.awaits(batch):
-            self._changes.write(batch, changes if DELETED in changes.columns else changes.withColumn(DELETED, F.lit(False)))
+            deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
+            self._changes.write(batch, changes.withColumn(DELETED, deleted))
 
     def read(self, days: Collection[date] | None = None, since: date | None = None) -> DataFrame:
         """The current rows. If `datetime` is part of the key, dates can be chosen as in `BatchLog.read`."""

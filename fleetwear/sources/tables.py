@@ -127,7 +127,8 @@ def _with_numbers(df: DataFrame, texts: Sequence[str]) -> DataFrame:
     attempts = [(name, try_parse(f"`{name}`", kind)) for kind in (DoubleType(), LongType()) for name in texts]
     if not attempts:
         return df
-    fits = df.selectExpr(*[f"every({value} IS NOT NULL) FILTER (WHERE {has_value(f'`{name}`')})" for name, value in attempts])
+    checks = [f"every({value} IS NOT NULL) FILTER (WHERE {has_value(f'`{name}`')})" for name, value in attempts]
+    fits = df.selectExpr(*checks)
     return df.withColumns({name: F.expr(value) for (name, value), fit in zip(attempts, fits.first()) if fit})
 
 

@@ -63,7 +63,9 @@ def test_training_saves_models_that_score_and_evaluate(spark, tmp_path, capsys):
 
     features = read_dataset(spark, dataset).selectExpr("* EXCEPT (failure)", "'kept' AS note")
     features.write.parquet(f"{tmp_path}/features")
-    assert assert_same_rows(run_scoring_job(spark, f"{tmp_path}/features", models, scored), result.models.score(features))
+    assert assert_same_rows(
+        run_scoring_job(spark, f"{tmp_path}/features", models, scored), result.models.score(features)
+    )
     with pytest.raises(SchemaError, match="lack the predictor.s. comp2"):
         score_features(features.drop("comp2"), models, scored)
     assert spark.read.parquet(scored).where("note = 'kept'").count() == 3 * features.count()

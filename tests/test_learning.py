@@ -125,7 +125,8 @@ def test_without_failures_to_learn_from_nothing_is_predicted(spark, planted, con
 
 
 def test_a_sampled_fit_in_several_tasks_is_the_same_on_any_cluster(sample, configure):
-    train, settings = sample.where(SPLIT.in_train()), Boosting(rounds=4, rate=0.5, rows_per_label=1500, rows_per_task=600)
+    train = sample.where(SPLIT.in_train())
+    settings = Boosting(rounds=4, rate=0.5, rows_per_label=1500, rows_per_task=600)
     classifiers = []
     for cores in (2, 13):
         configure("spark.sql.shuffle.partitions", str(cores))
@@ -164,4 +165,5 @@ def test_the_threshold_curve_counts_the_rows_at_or_above_each_threshold(sample,
     for comp, percent, *found in curve:
         alarms = [label == comp for label, chances in rows if chances[LABELS.index(comp)] >= percent / 100]
         failed, caught = sum(label == comp for label, _ in rows), sum(alarms)
-        assert found == [failed, len(rows) - failed, caught, len(alarms) - caught, caught / (len(alarms) or 1), caught / failed]
+        rates = caught / (len(alarms) or 1), caught / failed
+        assert found == [failed, len(rows) - failed, caught, len(alarms) - caught, *rates]

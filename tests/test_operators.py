@@ -146,9 +146,13 @@ def test_the_shards_of_a_matrix_row_add_up_to_it(fleet):
 
 
 def test_cells_and_absences_unfold_into_the_dense_grid(fleet):
-    grid, runs = (shape(fleet.telemetry, "volt").collect() for shape in (reshape.dense_grid, reshape.cells_and_absences))
+    grid, runs = (
+        shape(fleet.telemetry, "volt").collect() for shape in (reshape.dense_grid, reshape.cells_and_absences)
+    )
     times = {cell.datetime for cell in grid}
-    unfolded = {(run.machineid, time): run.volt for run in runs for time in times if run.first_at <= time <= run.last_at}
+    unfolded = {
+        (run.machineid, time): run.volt for run in runs for time in times if run.first_at <= time <= run.last_at
+    }
     assert unfolded == pytest.approx({(cell.machineid, cell.datetime): cell.volt for cell in grid})
     assert sum(run.ticks for run in runs) == len(grid)
 
