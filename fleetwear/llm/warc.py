@@ -16,6 +16,9 @@ from fleetwear.llm.columns import column
 _BYTES_AT_ONCE = 8 << 20
 _RECORDS = pa.schema({"path": pa.string(), "record": pa.binary(), "damage": pa.string()})
 
+_BLANK_LINE = "\r\n\r\n"
+_VALUE = r"[ \t]*+((?:[^\r\n]*[^\r\n \t])?)"
+
 
 def read_warc(spark: SparkSession, location: str) -> DataFrame:
     """The `path` and the bytes of each `record` in plain or gzipped archives, each of which must be under 2 GB.
@@ -37,43 +40,52 @@ def parse_records(records: DataFrame, record: Column | str = "record") -> DataFr
     The columns are `record_id`, `record_type`, `url`, `fetched_at`, `profile`, `payload_digest` and `truncated`, then
     the HTTP `status`, the `headers` as names and values in their order, and the `payload` as it was stored.
     """
-    data = column(record).cast("binary")
-    # In Latin-1 a character is a byte, so lengths of text are offsets into the record.
-    heads = F.slice(F.split(F.decode(data, "ISO-8859-1"), "\r\n\r\n", 3), 1, 2)
-    parts = records.select(data.alias("data"), heads.alias("heads"))
-    warc_head, http_head = F.get("heads", 0), F.when(F.get("heads", 1).startswith("HTTP/"), F.get("heads", 1))
-    parts = parts.select(
+    # The cast to text copies nothing, and `substring_index` searches bytes, so no payload is ever decoded.
+    text = F.col("data").cast("string")
+    heads = records.select(column(record).cast("binary").alias("data")).select(
+        "data",
+        F.octet_length(F.substring_index(text, _BLANK_LINE, 1)).alias("warc_end"),
+        F.octet_length(F.substring_index(text, _BLANK_LINE, 2)).alias("http_end"),
+    )
+    block_start = F.col("warc_end") + len(_BLANK_LINE)
+    is_http = F.substring("data", block_start + 1, 5) == F.lit(b"HTTP/")
+    http_head = F.decode(F.substring("data", block_start + 1, F.col("http_end") - block_start), "ISO-8859-1")
+    parts = heads.select(
         "data",
-        _fields(F.make_valid_utf8(F.encode(warc_head, "ISO-8859-1").cast("string"))).alias("fields"),
-        http_head.alias("http_head"),
-        (F.length(warc_head) + 4).alias("block_start"),
-        F.coalesce(F.length(http_head) + 4, F.lit(0)).alias("http_length"),
+        _unfolded(F.make_valid_utf8(F.substring("data", 1, "warc_end").cast("string"))).alias("warc_head"),
+        _unfolded(F.when(is_http, http_head)).alias("http_head"),
+        block_start.alias("block_start"),
+        F.when(is_http, F.col("http_end") + len(_BLANK_LINE) - block_start).otherwise(0).alias("http_length"),
     )
-    block_length = F.coalesce(header("fields", "content-length").try_cast("int"), F.length("data"))
+
+    def field(name: str) -> Column:
+        return F.regexp_extract("warc_head", rf"\n(?i:{name}):{_VALUE}", 1)
+
+    def text_field(name: str) -> Column:
+        return F.get(F.array_remove(F.array(field(name)), ""), 0)
+
+    block_length = F.coalesce(field("Content-Length").try_cast("int"), F.length("data"))
     payload_length = F.greatest(block_length, "http_length") - F.col("http_length")
-    return parts.select(
-        header("fields", "warc-record-id").alias("record_id"),
-        F.lower(header("fields", "warc-type")).alias("record_type"),
-        F.btrim(header("fields", "warc-target-uri"), F.lit("<>")).alias("url"),
-        header("fields", "warc-date").try_cast("timestamp").alias("fetched_at"),
-        header("fields", "warc-profile").alias("profile"),
-        header("fields", "warc-payload-digest").alias("payload_digest"),
-        header("fields", "warc-truncated").isNotNull().alias("truncated"),
+    names, values = (F.regexp_extract_all("http_head", F.lit(rf"\n([^\s:]*+)[ \t]*:{_VALUE}"), part) for part in (1, 2))
+    parsed = F.struct(
+        text_field("WARC-Record-ID").alias("record_id"),
+        F.lower(text_field("WARC-Type")).alias("record_type"),
+        F.btrim(text_field("WARC-Target-URI"), F.lit("<>")).alias("url"),
+        field("WARC-Date").try_cast("timestamp").alias("fetched_at"),
+        text_field("WARC-Profile").alias("profile"),
+        text_field("WARC-Payload-Digest").alias("payload_digest"),
+        (field("WARC-Truncated") != "").alias("truncated"),
         F.regexp_extract("http_head", r"^HTTP/\S+ +(\d{3})", 1).try_cast("int").alias("status"),
-        _fields(F.col("http_head")).alias("headers"),
+        F.arrays_zip(names.alias("name"), values.alias("value")).alias("headers"),
         F.substring("data", F.col("block_start") + F.col("http_length") + 1, payload_length).alias("payload"),
     )
+    # Filters cannot sink below a generator. Without one, they would parse a record anew for each column they use.
+    return parts.select(F.inline(F.array(parsed)))
 
 
-def _fields(head: Column) -> Column:
-    """The `name: value` lines after a head's first line, with folded lines joined."""
-    lines = F.split(F.regexp_replace(head, "\r\n[ \t]+", " "), "\r\n")
-
-    def field(line: Column) -> Column:
-        name, value = (F.btrim(F.split(line, ":", 2)[part], F.lit(" \t")) for part in (0, 1))
-        return F.struct(name.alias("name"), value.alias("value"))
-
-    return F.transform(F.filter(lines, lambda line, number: (number > 0) & line.contains(":")), field)
+def _unfolded(head: Column) -> Column:
+    """A line that starts with white space continues the one before it."""
+    return F.regexp_replace(head, "\r\n[ \t]+", " ")
 
 
 def _split_archives(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
