@@ -72,7 +72,8 @@ def test_the_model_does_not_depend_on_the_layout(labelled, model):
 
 def test_the_filter_drops_what_is_in_no_wanted_language_and_keeps_the_columns(table, model):
     babel = " ".join(prose(5, 100, lang) for lang in SYLLABLES)
-    rows = [(prose(50, 30), "x", 1), (prose(50, 30), "x", 1), (prose(51, 30, "bb"), None, 2), (babel, "y", 3), (None, "z", 4)]
+    rows = [(prose(50, 30), "x", 1), (prose(50, 30), "x", 1), (prose(51, 30, "bb"), None, 2)]
+    rows += [(babel, "y", 3), (None, "z", 4)]
     docs = table(rows, "text string, score string, lang int")
     assert keep_identified(docs, model).collect() == rows[:3]
     assert keep_identified(docs, model, languages=["bb"]).collect() == [rows[2]]
