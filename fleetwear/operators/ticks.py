@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetwear.functions.time import BIN, bin_end, timestamp_bound
+from fleetwear.functions.time import bin_end, timestamp_bound
 from fleetwear.functions.values import has_keys
 from fleetwear.sources.scratch import materialize
 
