@@ -74,10 +74,16 @@ class ByteGru:
         """The state before the first symbol and after each. A `tape` is given what `_unroll` needs."""
         states = np.zeros((len(symbols) + 1, symbols.shape[1], self.drive.shape[-1]), self.drive.dtype)
         for step, symbol in enumerate(symbols):
-            drive, echo = self.drive[way].take(symbol, axis=1), states[step] @ self.recurrent[way]
-            keep, reset = 0.5 + 0.5 * np.tanh(0.5 * (drive[:2] + echo[:2]))
-            proposal = np.tanh(drive[2] + reset * echo[2])
-            states[step + 1] = proposal + keep * (states[step] - proposal)
+            gates, echo = self.drive[way].take(symbol, axis=1), states[step] @ self.recurrent[way]
+            # This loop is nearly all the work of reading a corpus, so it computes in place.
+            keep, reset, proposal = gates
+            gates[:2] += echo[:2]
+            _squash(gates[:2])
+            proposal += reset * echo[2]
+            np.tanh(proposal, out=proposal)
+            state = np.subtract(states[step], proposal, out=states[step + 1])
+            state *= keep
+            state += proposal
             if tape is not None:
                 tape.append((keep, reset, proposal, echo[2]))
         return states
@@ -108,3 +114,11 @@ class ByteGru:
         slots = (symbols.reshape(-1, 1).astype(np.intp) * units + np.arange(units)).ravel()
         drive = np.stack([np.bincount(slots, gate.ravel(), (PAD + 1) * units) for gate in at_drive])
         return drive.reshape(3, -1, units), states[:-1].reshape(-1, units).T @ at_echo.reshape(3, -1, units)
+
+
+def _squash(values: np.ndarray) -> None:
+    """The logistic function, in place and in a form that cannot overflow."""
+    values *= 0.5
+    np.tanh(values, out=values)
+    values += 1
+    values *= 0.5

@@ -22,7 +22,7 @@ UNDETERMINED = "und"
 
 WINDOW_BYTES = 128
 
-_WINDOWS_AT_ONCE = 1024
+_WINDOWS_AT_ONCE = 2048
 _EXCERPT_CHARS = 512
 
 
