@@ -225,4 +225,5 @@ def _add_training_options(command: argparse.ArgumentParser) -> None:
         help="a time split; repeat the option for several",
     )
     for field in fields(Boosting):
-        command.add_argument(f"--{field.name}", type=field.type, default=field.default, help="default: %(default)s")
+        option = f"--{field.name.replace('_', '-')}"
+        command.add_argument(option, type=field.type, default=field.default, help="default: %(default)s")
