@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from fleetwear.llm import queries
+from fleetwear.llm.group_links import ROW_BYTES, links_within_groups
 from fleetwear.llm.hamming_join import MultiIndex, hamming_links
 from fleetwear.llm.minhash import Resemblance, drop_near_duplicates, near_duplicate_groups
 from fleetwear.llm.tables import load
@@ -53,6 +54,19 @@ def test_groups_equal_those_of_all_pairs_also_when_they_span_many_blocks(table):
     assert sorted(found.drop("n_rows").collect()) == expected_groups(texts, 4)
 
 
+def test_a_flood_of_near_copies_is_spread_over_blocks_and_compared_once_each(spark):
+    compared, blocks = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def all_alike(items):
+        blocks.add(len(items) < 200)
+        return lambda row, others: compared.add(len(others)) or np.ones(len(others), bool)
+
+    members = spark.range(6000).selectExpr("0L AS group", "id", "id AS item", "8 AS bytes")
+    links = links_within_groups(members, all_alike, block_bytes=100 * ROW_BYTES).collect()
+    assert len({link.root for link in links}) == 1
+    assert len(links) == compared.value == 5999 and blocks.value >= 60
+
+
 def test_the_query_equals_all_pairs(spark, tiny_data_dir):
     texts = dict(load(spark, tiny_data_dir, "documents").select("doc_id", "text").collect())
     assert sorted(queries.near_duplicate_documents(spark, tiny_data_dir).collect()) == expected_groups(texts, 4)
