@@ -94,12 +94,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, others: bool =
     options = {**_CSV_DIALECT, "mode": "FAILFAST"}
     if filesystem.glob(spark, f"{path}/{_HAS_LINE_BREAKS}"):
         options |= {"multiLine": True, "lineSep": "\n"}
-    tables = []
-    for header, files in _files_by_header(spark, path):
+    tables, layouts = [], _files_by_header(spark, path)
+    for header, files in layouts:
         names = [name or f"unnamed{place}" for place, name in enumerate(next(csv.reader([header])))]
         rows = spark.read.options(**options).schema(schemas.all_of(StringType(), names)).csv(path)
-        own = rows.where(f"_metadata.file_path IN ({sql_strings(files)})")
-        tables.append(_conform(own, schema, min(files) if len(files) == 1 else path, others))
+        own = rows.where(f"_metadata.file_path IN ({sql_strings(files)})") if len(layouts) > 1 else rows
+        tables.append(_conform(own, schema, files[0] if len(files) == 1 else path, others))
     if not tables:
         raise SchemaError(f"{path} has no header")
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)

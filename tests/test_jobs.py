@@ -16,11 +16,13 @@ from fleetwear.learning.splits import DATASET_SPLITS, RAW_SPLITS, Split
 from fleetwear.learning.walk_forward import WalkForward
 from fleetwear.plans.archive_job import ArchiveWorkflow
 from fleetwear.plans.backfill import FeatureBackfill
+from fleetwear.plans.feature_job import run_feature_job
 from fleetwear.plans.onboarding_job import run_onboarding_job
 from fleetwear.plans.scoring_job import run_backtest_job, run_scoring_job, score_features
 from fleetwear.plans.sql import DATASET_OF_PERIOD
 from fleetwear.plans.training_job import run_raw_training_job, run_training_job
 from fleetwear.schemas import FEED_TABLES, LABELS
+from fleetwear.sources.scratch import materialize
 from fleetwear.sources.tables import InputPaths, SchemaError, read_dataset
 from fleetwear.streaming.sql import FINAL_FEATURES
 from tests.comparing import assert_same_rows, run_sql
@@ -44,6 +46,22 @@ def test_the_feature_job_goes_from_csv_to_csv(spark, unruly_dir, tmp_path, capsy
     assert {"Input rows", "Errors per reading", "First rows"} <= set(capsys.readouterr().out.splitlines())
 
 
+def test_the_feature_job_reads_the_values_of_the_telemetry_once(spark, unruly_dir, tmp_path):
+    stored = []
+
+    def noting_inputs(rows):
+        stored.append(any("telemetry" in path for path in rows.inputFiles()))
+        return materialize(rows)
+
+    with (
+        patch("fleetwear.plans.feature_job.materialize", noting_inputs),
+        patch("fleetwear.operators.ticks.materialize", noting_inputs),
+        patch("fleetwear.plans.feature_job.describe_numeric", lambda rows, _: noting_inputs(rows).limit(1)),
+    ):
+        run_feature_job(spark, InputPaths.in_folder(unruly_dir), f"{tmp_path}/out", None, None)
+    assert stored == [True, False, False, False]
+
+
 def test_training_saves_models_that_score_and_evaluate(spark, tmp_path, capsys):
     dataset, models, scored = (str(tmp_path / name) for name in ("dataset.csv", "models", "scored"))
     (tmp_path / "dataset.csv").write_text(dataset_csv(planted_dataset()))
