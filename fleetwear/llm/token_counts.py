@@ -9,8 +9,9 @@ on nothing can differ. Only those leaves and their ancestors change. Nothing is
 import base64
 import math
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,7 @@ LEAF_PRE_TOKENS = 32
 _CONTEXT = 2
 
 _CACHED_PRE_TOKENS = 200_000
+_ROWS_AT_ONCE = 500
 _CHARS, _PRE_TOKENS, _TOKENS = range(3)
 _INDEX = pa.struct({"n_tokens": pa.int64(), "encoded_chars": pa.int64(), "tree": pa.binary()})
 _EDITED = pa.struct({"text": pa.string(), "token_index": _INDEX})
@@ -64,7 +66,7 @@ def index_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         counter = TokenCounter(vocabulary.ranks.value, vocabulary.pattern)
         for texts in batches:
             trees = (counter.index(text.as_py() or "") for text in texts)
-            yield pa.array([(tree.total(_TOKENS), tree.total(_CHARS), tree.to_bytes()) for tree in trees], _INDEX)
+            yield from _arrays(((tree.total(_TOKENS), tree.total(_CHARS), tree.to_bytes()) for tree in trees), _INDEX)
 
     return docs.withColumn("token_index", index(F.make_valid_utf8("text")))
 
@@ -81,7 +83,7 @@ def apply_edits(indexed: DataFrame, edits: Column | str, vocabulary: Vocabulary)
     def edit(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         counter = TokenCounter(vocabulary.ranks.value, vocabulary.pattern)
         for batch in batches:
-            yield pa.array([_edited(counter, *[value.as_py() for value in row]) for row in zip(*batch)], _EDITED)
+            yield from _arrays((_edited(counter, *[value.as_py() for value in row]) for row in zip(*batch)), _EDITED)
 
     rows = pack(indexed, new=edit(F.make_valid_utf8("text"), "token_index.tree", column(edits)))
     return unpack(rows, text=F.col("new.text"), token_index=F.col("new.token_index"))
@@ -105,7 +107,7 @@ class TokenCounter(dict):
         return count
 
     def index(self, text: str) -> SegmentTree:
-        pre_tokens = self.pattern.findall(text)
+        pre_tokens = self.pattern.findall(text, concurrent=False)
         return SegmentTree.over(self._leaves(pre_tokens, math.ceil(len(pre_tokens) / self.leaf_pre_tokens)))
 
     def update(self, tree: SegmentTree, text: str, start: int, old_end: int) -> int:
@@ -114,7 +116,7 @@ class TokenCounter(dict):
         touched = tree.locate(_CHARS, max(start - 1, 0))
         first = stop = tree.locate(_PRE_TOKENS, max(tree.before(_PRE_TOKENS, touched) - _CONTEXT, 0))
         border, old_leaves, pre_tokens = tree.before(_CHARS, first), tree.leaves, []
-        for match in self.pattern.finditer(text, border):
+        for match in self.pattern.finditer(text, border, concurrent=False):
             pre_tokens.append(match[0])
             if (reached := match.end() - growth) >= old_end:
                 while border < reached:
@@ -130,10 +132,15 @@ class TokenCounter(dict):
     def _leaves(self, pre_tokens: list[str], count: int) -> np.ndarray:
         """Deals pre-tokens evenly over `count` leaves."""
         runs = (pre_tokens[len(pre_tokens) * n // count : len(pre_tokens) * (n + 1) // count] for n in range(count))
-        sums = [(sum(map(len, run)), len(run), sum(map(self.__getitem__, run))) for run in runs]
+        sums = [(len("".join(run)), len(run), sum(map(self.__getitem__, run))) for run in runs]
         return np.array(sums, np.int32).reshape(count, 3)
 
 
+def _arrays(rows: Iterable[tuple], kind: pa.DataType) -> Iterator[pa.Array]:
+    """Hands results on a few at a time, so that a batch of texts is never held as Python objects too."""
+    return (pa.array(some, kind) for some in batched(rows, _ROWS_AT_ONCE))
+
+
 def _edited(counter: TokenCounter, text: str | None, stored: bytes | None, edits: list[dict] | None) -> tuple:
     new = text or ""
     tree, encoded = (SegmentTree.from_bytes(stored, 3), 0) if stored else (counter.index(new), len(new))
