@@ -86,7 +86,8 @@ def _backtest(spark: SparkSession, options: argparse.Namespace) -> str:
 
 def _evaluate(spark: SparkSession, options: argparse.Namespace) -> Report:
     """Show the 23 metrics of each split of a table of predictions."""
-    predictions = read_table(spark, options.predictions, schemas.TABLES["prediction_log"])
+    needed = [schemas.TABLES["prediction_log"][name] for name in ("split", "failure", "predicted_failure")]
+    predictions = read_table(spark, options.predictions, StructType(needed))
     evaluation = Evaluation(predictions, labels=_codes(options).labels)
     report = Report(spark)
     report.add({"Metrics": lambda: evaluation.report_table().orderBy("split", "metric_no")})
