@@ -27,6 +27,7 @@ from fleetwear.plans.scoring_job import run_backtest_job, run_scoring_job
 from fleetwear.plans.training_job import run_raw_training_job, run_training_job
 from fleetwear.session import build_session
 from fleetwear.sources.csv_files import read_landed_files
+from fleetwear.sources.scratch import short_lived_tables
 from fleetwear.sources.tables import InputPaths, is_parquet, read_register, read_table
 from fleetwear.streaming import jobs as streaming_jobs
 from fleetwear.streaming.job import StreamJob, watch_folder
@@ -36,7 +37,9 @@ _FEATURE_INPUTS = ["telemetry", "errors", "maintenance", "machines"]
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(argv)
-    print(options.run(build_session(), options))
+    spark = build_session()
+    with short_lived_tables(spark):
+        print(options.run(spark, options))
 
 
 def _features(spark: SparkSession, options: argparse.Namespace) -> Report:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -34,8 +35,8 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]], at_onc
     """Runs independent Spark actions at the same time and returns their results in order.
 
     The cluster then works on one action while another waits for its last tasks. Each thread inherits the
-    caller's job group and scheduler pool.
+    caller's job group, scheduler pool and context variables.
     """
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]

@@ -5,25 +5,26 @@ from pyspark.sql import SparkSession
 _FINISHED = "_FINISHED"
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's `FileSystem` and `Path` objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    files, location = _resolve(spark, path)
+    files, location = resolve(spark, path)
     return files.exists(location)
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, in name order."""
-    files, location = _resolve(spark, pattern)
+    files, location = resolve(spark, pattern)
     return sorted(status.getPath().toString() for status in files.globStatus(location) or [])
 
 
 def first_data_file(spark: SparkSession, pattern: str) -> str | None:
     """Some file that Spark would read from a file, folder or pattern, or None if there is none."""
-    files, location = _resolve(spark, pattern)
+    files, location = resolve(spark, pattern)
     for match in files.globStatus(location) or []:
         if match.isFile():
             return match.getPath().toString()
@@ -38,7 +39,7 @@ def first_data_file(spark: SparkSession, pattern: str) -> str | None:
 
 def read_bytes(spark: SparkSession, path: str, count: int | None = None) -> bytes:
     """The content of a small file, or the first `count` bytes of any file."""
-    files, location = _resolve(spark, path)
+    files, location = resolve(spark, path)
     stream = files.open(location)
     try:
         return bytes(stream.readAllBytes() if count is None else stream.readNBytes(count))
@@ -48,7 +49,7 @@ def read_bytes(spark: SparkSession, path: str, count: int | None = None) -> byte
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Writes a small UTF-8 file, creating its folder if need be."""
-    files, location = _resolve(spark, path)
+    files, location = resolve(spark, path)
     stream = files.create(location, True)
     try:
         stream.write(bytearray(text.encode()))
@@ -57,14 +58,14 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
-    files, location = _resolve(spark, path)
+    files, location = resolve(spark, path)
     files.mkdirs(location)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Moves a file or folder to a path that does not exist yet."""
-    files, location = _resolve(spark, source)
-    if exists(spark, target) or not files.rename(location, _resolve(spark, target)[1]):
+    files, location = resolve(spark, source)
+    if exists(spark, target) or not files.rename(location, resolve(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")
 
 
@@ -73,7 +74,7 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
 
     Spark empties a folder that it overwrites, so a mistyped output path could otherwise cost other data.
     """
-    files, location = _resolve(spark, path)
+    files, location = resolve(spark, path)
     others = [found for found in glob(spark, f"{path}/[!_.]*") if not found.rpartition("/")[2].startswith("part-")]
     if others or files.isFile(location):
         raise FileExistsError(f"will not replace {path}: {(others or [path])[0]} is not earlier output")

@@ -5,8 +5,9 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,9 @@ from fleetwear.sources import filesystem
 _SETTING = "spark.checkpoint.dir"
 _choosing_folder = threading.Lock()
 
+# The folders that `materialize` has created in the innermost `short_lived_tables` block.
+_short_lived: ContextVar[list[str]] = ContextVar("short_lived")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names, set up as Spark's checkpoint folder.
@@ -48,10 +52,38 @@ def checkpoint(df: DataFrame) -> DataFrame:
 def materialize(df: DataFrame, *partition_by: str) -> DataFrame:
     """Computes the rows once into a Parquet table, so that later reads can skip columns and partitions."""
     path = new_folder(df.sparkSession, "table")
-    df.write.partitionBy(*partition_by).parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path, mode="errorifexists")
+    _short_lived.get([]).append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Removes the tables that `materialize` created during a block, and nothing else, when the block ends."""
+    created = []
+    outer = _short_lived.set(created)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for table in created:
+            files, location = filesystem.resolve(spark, table)
+            files.delete(location, True)
+
+
+def materialize_steps(df: DataFrame, steps: Sequence[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Applies steps in turn and materializes each result.
+
+    Once a result is stored, the one before it and the step's own tables go. So however many steps there are, the
+    shared folder holds two results at a time.
+    """
+    if not steps:
+        return df
+    as_caller = copy_context().run
+    with short_lived_tables(df.sparkSession):
+        return as_caller(materialize, steps[-1](materialize_steps(df, steps[:-1])))
+
+
 def store(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Writes a Parquet table in place of an earlier one, and returns the rows as stored."""
     filesystem.require_replaceable(df.sparkSession, path)

@@ -1,5 +1,6 @@
 import os
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -41,6 +42,14 @@ def configure(spark):
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def scratch_tables(spark):
+    """Counts the scratch tables that were written during a test and are still there."""
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(folder.glob("table-*"))
+    return lambda: len(set(folder.glob("table-*")) - before)
+
+
 def sample_folder(scale: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001 and sf0.01", pytrace=False)

@@ -10,7 +10,8 @@ import pytest
 
 from fleetwear.ingest.exports import export_period, export_sorted, range_name
 from fleetwear.schemas import DATASET, ERRORS, FAILURES, KEYS, MACHINES
-from fleetwear.sources.scratch import new_folder, shared_folder
+from fleetwear.session import concurrently
+from fleetwear.sources.scratch import materialize, materialize_steps, new_folder, shared_folder, short_lived_tables
 from fleetwear.sources.stored import BatchLog, KeyedTable
 from fleetwear.sources.tables import SchemaError, read_dataset, read_register, read_table, write_dataset
 from tests.faults import Stop
@@ -157,6 +158,31 @@ def test_scratch_space_lies_in_the_configured_folder(spark):
     assert new_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_block_removes_its_own_scratch_tables_and_no_others(spark, scratch_tables):
+    earlier = materialize(spark.range(3))
+    with pytest.raises(Stop), short_lived_tables(spark):
+        outer = materialize(spark.range(4))
+        with short_lived_tables(spark):
+            concurrently(spark, [lambda: materialize(spark.range(5))] * 2)
+            assert scratch_tables() == 4
+        assert (scratch_tables(), outer.count()) == (2, 4)
+        raise Stop
+    assert (scratch_tables(), earlier.count()) == (1, 3)
+
+
+def test_a_chain_of_steps_keeps_only_the_result_that_is_still_needed(spark, scratch_tables):
+    found = []
+
+    def double(rows):
+        found.append(scratch_tables())
+        return materialize(rows).selectExpr("2 * id AS id")
+
+    with short_lived_tables(spark):
+        assert rows_in(materialize_steps(spark.range(1, 3), [double] * 4)) == [(16,), (32,)]
+        assert (found, scratch_tables()) == ([0, 1, 1, 1], 1)
+    assert scratch_tables() == 0
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
