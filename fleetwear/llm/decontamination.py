@@ -2,7 +2,7 @@
 
 Items are cut into overlapping passages, and a document is contaminated where it holds a passage within an edit
 budget. The passages are indexed in blocks of bounded size. Each block is broadcast and the corpus streams past it,
-so no text is shuffled. `qgram_search` does the filtering and alignment.
+so only leaks are stored between passes. `qgram_search` does the filtering and alignment.
 """
 
 import math
@@ -11,7 +11,7 @@ from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
 from itertools import accumulate
 
 import pyarrow as pa
@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from fleetwear.llm.columns import pack, unpack
 from fleetwear.llm.qgram_search import QgramIndex, code_points
+from fleetwear.operators.joins import look_up
 from fleetwear.sources.scratch import materialize
 
 # So many characters of passages make an index of about 60 MB.
@@ -77,6 +78,26 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
 
 
 def _with_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, block_chars: int) -> DataFrame:
+    """All passes but the last store just their leaks, under the digest of the text. The last one looks those up."""
+    none, digest = F.array().cast(from_arrow_type(_LEAKS)), F.unhex(F.sha2("text", 256))
+    earlier, sent = [], None
+    for items in _blocks(benchmark, overlap, block_chars):
+        if sent:
+            leak = F.explode(_more_leaks(F.col("text"), none, sent)).alias("leak")
+            earlier.append(materialize(docs.select("text", digest.alias("digest")).select("digest", leak).distinct()))
+            sent.destroy()
+        index = QgramIndex.of(list(items), overlap.q, overlap.edit_percent)
+        sent = docs.sparkSession.sparkContext.broadcast((tuple(index), list(items.values())))
+    rows = pack(docs, leaks=none)
+    if earlier:
+        known = reduce(DataFrame.union, earlier).groupBy("digest").agg(F.collect_list("leak").alias("leaks"))
+        rows = look_up(pack(docs, digest=digest), materialize(known), "digest")
+    return rows.withColumn("leaks", _more_leaks(F.col("row.text"), F.coalesce("leaks", none), sent)) if sent else rows
+
+
+def _blocks(benchmark: DataFrame, overlap: Overlap, block_chars: int) -> Iterator[dict[str, list[int | None]]]:
+    """The benchmark's passages with the ids of their items, about `block_chars` characters at a time."""
+
     @F.arrow_udf("array<string>")
     def cut(items: pa.Array) -> pa.Array:
         return pa.array(map(overlap.passages, items.to_pylist()), pa.list_(pa.string()))
@@ -84,20 +105,12 @@ def _with_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, block_c
     passage = F.explode(cut(F.make_valid_utf8("text"))).alias("passage")
     passages = materialize(benchmark.select(F.col("item_id").cast("long"), passage).distinct())
     blocks = math.ceil(passages.count() * overlap.passage_chars / block_chars)
-    rows, sent = pack(docs, leaks=F.array().cast(from_arrow_type(_LEAKS))), None
     for block in range(blocks):
         items = defaultdict(list)
         for item_id, text in passages.where(F.pmod(F.xxhash64("*"), F.lit(blocks)) == block).collect():
             items[text].append(item_id)
-        if not items:
-            continue
-        if sent:
-            rows = materialize(rows)
-            sent.destroy()
-        index = QgramIndex.of(list(items), overlap.q, overlap.edit_percent)
-        sent = docs.sparkSession.sparkContext.broadcast((tuple(index), list(items.values())))
-        rows = rows.withColumn("leaks", _more_leaks(F.col("row.text"), F.col("leaks"), sent))
-    return rows
+        if items:
+            yield items
 
 
 def _more_leaks(text: Column, known: Column, block: Broadcast) -> Column:

@@ -4,10 +4,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fleetwear.llm import qgram_search, queries
+from fleetwear.llm import decontamination, qgram_search, queries
 from fleetwear.llm.decontamination import drop_contaminated, find_leaks, normalize
 from fleetwear.llm.qgram_search import QgramIndex, code_points
 from fleetwear.llm.tables import load
+from fleetwear.sources.scratch import materialize
 from tests.llm.brute_force import plan, prose
 
 ITEMS = "item_id long, text string"
@@ -80,6 +81,16 @@ def test_leaks_are_located_in_the_original_text(table, block_chars):
     assert found[3][0].edits > 0
 
 
+def test_a_benchmark_of_many_blocks_stores_no_text_and_finds_the_same(table, monkeypatch):
+    items = [(n, prose(n, 30)) for n in range(6)]
+    texts = [f"{items[0][1]} | {items[5][1]}"] * 50 + [items[3][1], prose(9, 500), None]
+    docs, benchmark = table([(None, text) for text in texts], "doc_id long, text string"), table(items, ITEMS)
+    expected, stored = find_leaks(docs, benchmark).collect(), []
+    monkeypatch.setattr(decontamination, "materialize", lambda rows: stored.append(rows.columns) or materialize(rows))
+    assert find_leaks(docs, benchmark, block_chars=700).collect() == expected
+    assert len(stored) > 3 and set(sum(stored, [])) == {"item_id", "passage", "digest", "leak", "leaks"}
+
+
 def test_dropping_judges_each_row_and_shuffles_nothing(table):
     item = prose(1, 40)
     rows = [(1, item, 0), (1, "clean", 1), (None, item, 2), (None, None, 3), (2, "same", 4), (2, "same", 4)]
