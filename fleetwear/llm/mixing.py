@@ -66,10 +66,9 @@ def count_words(text: Column | str) -> Column:
 
 
 def allot(leaves: DataFrame, recipe: Recipe) -> DataFrame:
-    """Adds the `quota` of each leaf to a table of their `path`s and `tokens`.
+    """Adds the `quota` of each leaf to a stored table of their `path`s and `tokens`.
 
-    Among siblings this is water-filling. Taken in the order in which they run full, each implies a number of
-    tokens per unit of weight if all before it are full; the highest of these uses up the parent's share.
+    A node may have any number of children, such as all hosts of the web: they never meet in one task.
     """
     depths = range(1, len(recipe.levels) + 1)
     weights = [level.weight(F.slice("path", 1, depth)) for depth, level in zip(depths, recipe.levels)]
@@ -82,14 +81,9 @@ def allot(leaves: DataFrame, recipe: Recipe) -> DataFrame:
             wanted.groupBy(F.slice("path", 1, depth).alias("path"))
             .agg(capacity.alias("capacity"))
             .withColumns({"weight": weight, "parent": F.slice("path", 1, depth - 1)})
-            .join(nodes.toDF("parent", "available"), "parent")
         )
-        siblings = Window.partitionBy("parent")
-        filling = siblings.orderBy(F.col("capacity") / F.col("weight"), "path")
-        emptying = siblings.orderBy((F.col("capacity") / F.col("weight")).desc(), F.desc("path"))
-        left = F.col("available") - F.sum("capacity").over(filling) + F.col("capacity")
-        rated = children.withColumn("rate", left / F.sum("weight").over(emptying))
-        nodes = rated.select("path", F.least("capacity", F.max("rate").over(siblings) * F.col("weight")).alias("share"))
+        rated = look_up(children, materialize(_rates(children, nodes.toDF("parent", "available"))), "parent")
+        nodes = rated.select("path", F.least("capacity", F.col("rate") * F.col("weight")).alias("share"))
     quota = F.coalesce(F.round("share").cast("long"), F.lit(0))
     return leaves.join(nodes, "path", "left").withColumn("quota", quota).drop("share")
 
@@ -124,6 +118,22 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column | str, identity: Column
     return unpack(read, epoch=F.col("pos"), rank=recipe.rank(F.col("pos")))
 
 
+def _rates(children: DataFrame, parents: DataFrame) -> DataFrame:
+    """Per `parent`, the `rate` of tokens per unit of weight at which its children use up what is `available`.
+
+    This is water-filling. Taken in the order in which they run full, each child implies a rate if all before it are
+    full, and the highest of these holds. Children that run full together are summed first. Capacities are integers,
+    so of those with one weight and a sum of T, fewer than sqrt(2T) + 1 are left to be ordered.
+    """
+    steps = children.groupBy("parent", (F.col("capacity") / F.col("weight")).alias("full_at")).agg(
+        F.sum("capacity").alias("capacity"), F.sum("weight").alias("weight")
+    )
+    siblings = Window.partitionBy("parent")
+    left = F.col("available") - F.sum("capacity").over(siblings.orderBy("full_at")) + F.col("capacity")
+    rate = left / F.sum("weight").over(siblings.orderBy(F.desc("full_at")))
+    return steps.join(parents, "parent").withColumn("rate", rate).groupBy("parent").agg(F.max("rate").alias("rate"))
+
+
 def _last_ranks(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     """Per leaf, the rank of the document with which the last, partial epoch reaches `rest` tokens."""
 

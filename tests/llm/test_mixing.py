@@ -48,6 +48,16 @@ def test_shortages_go_to_siblings_before_ancestors(table, budget, expected):
     assert quotas(table, STOCK, Recipe(LEVELS, budget)) == dict(zip(STOCK, expected))
 
 
+def test_a_crowd_of_small_sources_leaves_the_rest_to_the_large_ones(spark):
+    leaves = spark.range(200_000).selectExpr("array(string(id)) AS path", "IF(id < 10, 1000000, 1 + id % 2) AS tokens")
+    allotted = allot(leaves, Recipe([Level("source")], budget=1_599_970))
+    assert sorted(allotted.groupBy("tokens", "quota").count().collect()) == [
+        (1, 2, 99_995),
+        (2, 4, 99_995),
+        (1_000_000, 100_000, 10),
+    ]
+
+
 def test_each_leaf_reads_a_prefix_of_its_seeded_epochs(table):
     rng, recipe = random.Random(0), Recipe(LEVELS, max_epochs=2.5, seed=9)
     paths = rng.choices(list(STOCK), [30, 2, 3, 4, 1], k=900)
