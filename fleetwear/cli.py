@@ -26,7 +26,6 @@ from fleetwear.plans.report import Report
 from fleetwear.plans.scoring_job import run_backtest_job, run_scoring_job
 from fleetwear.plans.training_job import run_raw_training_job, run_training_job
 from fleetwear.session import build_session
-from fleetwear.sources.csv_files import read_landed_files
 from fleetwear.sources.scratch import short_lived_tables
 from fleetwear.sources.tables import InputPaths, is_parquet, read_register, read_table
 from fleetwear.streaming import jobs as streaming_jobs
@@ -108,7 +107,10 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> str:
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> Report:
     """Load the landed CSV files that are new into typed tables, setting bad lines aside."""
     loader = CsvLoader(spark, options.out)
-    loader.load(read_landed_files(spark, options.files), by_content=not is_parquet(spark, options.files))
+    if is_parquet(spark, options.files):
+        loader.load(read_table(spark, options.files, schemas.TABLES["csv_files"]))
+    else:
+        loader.load_folder(options.files)
     report = Report(spark)
     report.add({"Files so far": lambda: loader.files().groupBy("kind", "status").count().orderBy("kind", "status")})
     return report

@@ -12,7 +12,8 @@ from fleetwear.schemas import INPUTS, struct
 from fleetwear.session import concurrently
 from fleetwear.sources.csv_files import file_statuses, parse_files
 from fleetwear.sources.csv_lines import good_lines, rejects
-from fleetwear.sources.scratch import cached, store
+from fleetwear.sources.landed_folder import LandedFolder
+from fleetwear.sources.scratch import cached, materialize, short_lived_tables, store
 from fleetwear.sources.stored import BatchLog
 from fleetwear.sources.tables import Inputs
 
@@ -30,43 +31,42 @@ class CsvLoader:
     """
 
     def __init__(self, spark: SparkSession, path: str, kinds: Sequence[str] = tuple(INPUTS)):
+        self._spark = spark
         self._tables = {kind: BatchLog(spark, f"{path}/{kind}", struct(_PLACE, INPUTS[kind])) for kind in kinds}
         self._rejects = BatchLog(spark, f"{path}/rejects", _REJECTS)
         self._files = BatchLog(spark, f"{path}/files", _FILES)
         self._digests = BatchLog(spark, f"{path}/digests", _DIGESTS)
         self._kinds = None if set(kinds) == set(INPUTS) else list(kinds)
 
-    def load(self, files: DataFrame, by_content: bool = False) -> None:
-        """Loads the files whose `file_id` it has not seen, or `by_content` those whose name and text it has not.
+    def load(self, files: DataFrame) -> None:
+        """Loads those of a table of files whose `file_id` it has not seen.
 
         A loader of all kinds records a file of any other kind as unusable; a loader of some leaves the rest alone.
         """
         batch = self._files.next_batch()
-        own = files.where(F.col("kind").isin(self._kinds)) if self._kinds else files
-        new = self.first_copies(batch, own) if by_content else own.join(self._files.read(), "file_id", "anti")
+        new = self._own(files).join(self._files.read(), "file_id", "anti")
         if batch == 0 or not new.isEmpty():
             self.load_batch(batch, new)
 
+    def load_folder(self, folder: str) -> None:
+        """Loads the CSV files under a folder whose name and content it has not seen. They may be of any size."""
+        batch, landed = self._files.next_batch(), LandedFolder(self._spark, folder)
+        with short_lived_tables(self._spark):
+            new = self._unseen(batch, materialize(self._own(landed.files())))
+            if batch == 0 or not new.isEmpty():
+                self._store(batch, landed.parse(new, self._kinds))
+
     def first_copies(self, batch: int, files: DataFrame) -> DataFrame:
         """The files of a batch whose name and text no earlier batch had; of equal ones, that with the lowest id.
 
         Only digests are stored and compared, so the texts of many copies never meet in one task.
         """
-        digest = F.expr("coalesce(sha2(csv_text, 256), '') AS digest")
-        distinct = files.groupBy("file_name", digest).agg(F.min("file_id").alias("file_id"))
-        earlier = self._digests.read(through=batch - 1)
-        self._digests.write(batch, distinct.join(earlier, ["file_name", "digest"], "anti"))
-        return files.join(self._digests.batch(batch), "file_id", "semi")
+        return self._unseen(batch, files.selectExpr("*", "coalesce(sha2(csv_text, 256), '') AS digest"))
 
     def load_batch(self, batch: int, files: DataFrame) -> None:
         """Loads files as a numbered batch, unless that is in already. Each is parsed once for all tables."""
-        if self._files.has(batch):
-            return
-        with cached(parse_files(files, self._kinds)) as parsed:
-            outputs = {log: good_lines(parsed).where(F.col("kind") == kind) for kind, log in self._tables.items()}
-            outputs[self._rejects] = rejects(parsed, "file_id")
-            concurrently(files.sparkSession, [partial(log.write, batch, rows) for log, rows in outputs.items()])
-            self._files.write(batch, file_statuses(parsed))
+        if not self._files.has(batch):
+            self._store(batch, parse_files(files, self._kinds))
 
     def rows(self, kind: str) -> DataFrame:
         """The good lines of one kind, each with its `file_id` and `line_no`."""
@@ -86,6 +86,22 @@ class CsvLoader:
         """The loaded files with their status and line counts."""
         return self._files.read()
 
+    def _own(self, files: DataFrame) -> DataFrame:
+        return files.where(F.col("kind").isin(self._kinds)) if self._kinds else files
+
+    def _unseen(self, batch: int, files: DataFrame) -> DataFrame:
+        distinct = files.groupBy("file_name", "digest").agg(F.min("file_id").alias("file_id"))
+        earlier = self._digests.read(through=batch - 1)
+        self._digests.write(batch, distinct.join(earlier, ["file_name", "digest"], "anti"))
+        return files.drop("digest").join(self._digests.batch(batch), "file_id", "semi")
+
+    def _store(self, batch: int, lines: DataFrame) -> None:
+        with cached(lines) as parsed:
+            outputs = {log: good_lines(parsed).where(F.col("kind") == kind) for kind, log in self._tables.items()}
+            outputs[self._rejects] = rejects(parsed, "file_id")
+            concurrently(self._spark, [partial(log.write, batch, rows) for log, rows in outputs.items()])
+            self._files.write(batch, file_statuses(parsed))
+
 
 def quarantine(files: DataFrame, path: str) -> DataFrame:
     """Stores every bad data line of the usable files with its place and reason, replacing an earlier list."""

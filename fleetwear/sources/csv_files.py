@@ -2,35 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwear.functions.csv import LINE_END
-from fleetwear.schemas import INPUTS, KEYS, TABLES
+from fleetwear.schemas import INPUTS, KEYS
 from fleetwear.sources.csv_lines import parse_chunks
-from fleetwear.sources.tables import is_parquet, read_table
 
 CHUNK_LINES = 10_000
 
 
-def read_landed_files(spark: SparkSession, location: str) -> DataFrame:
-    """Reads a table of files, or all CSV files under a folder.
-
-    A file's kind is the first one that its name holds, in any case, and else 'unknown'. Its id is made of its
-    modification time and a hash of its path and content, so it rises with arrival.
-    """
-    if is_parquet(spark, location):
-        return read_table(spark, location, TABLES["csv_files"])
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
-    named_kind = f"regexp_substr(lower(substring_index(path, '/', -1)), '{'|'.join(INPUTS)}')"
-    return reader.load(location).selectExpr(
-        "shiftleft(unix_seconds(modificationTime), 31) + shiftrightunsigned(xxhash64(path, content), 33) AS file_id",
-        f"coalesce({named_kind}, 'unknown') AS kind",
-        "path AS file_name",
-        "CAST(content AS STRING) AS csv_text",
-    )
-
-
 def parse_files(
     files: DataFrame, kinds: Sequence[str] | None = None, chunk_lines: int = CHUNK_LINES
 ) -> DataFrame:
@@ -48,6 +29,11 @@ def parse_files(
         .withColumn("header", F.col("lines")[0])
         .withColumn("lines", F.slice("lines", F.col("first_line_no"), chunk_lines))
     )
+    return parse_file_chunks(chunks, kinds)
+
+
+def parse_file_chunks(chunks: DataFrame, kinds: Sequence[str] | None = None) -> DataFrame:
+    """`parse_chunks` for runs of lines of landed files, by the layouts of all kinds or of some."""
     return parse_chunks(chunks, "file_id", {kind: INPUTS[kind] for kind in kinds or INPUTS}, required=KEYS)
 
 

@@ -5,6 +5,8 @@ import io
 import re
 import zipfile
 from datetime import datetime
+from functools import partial
+from urllib.parse import unquote
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,8 +16,10 @@ from fleetwear.ingest.loader import CsvLoader
 from fleetwear.ingest.register import MachineRegister
 from fleetwear.schemas import DATASET, MACHINES, TABLES
 from fleetwear.sources import archives
-from fleetwear.sources.csv_files import parse_files, read_landed_files
+from fleetwear.sources.csv_files import file_statuses, parse_files
 from fleetwear.sources.csv_lines import good_lines, rejects
+from fleetwear.sources.landed_folder import LandedFolder
+from fleetwear.sources.scratch import materialize
 from tests.comparing import assert_same_rows
 from tests.faults import Stop, stop_before_writing
 from tests.samples import CSV_FILES, at, dataset_csv, zipped
@@ -92,8 +96,31 @@ def test_files_in_a_folder_get_their_kind_from_their_name(spark, tmp_path):
     (tmp_path / "site").mkdir()
     (tmp_path / "site" / "errors-3.csv").write_text(CSV_FILES[1][3], newline="")
     (tmp_path / "site" / "readme.txt").write_text("not data")
-    (row,) = read_landed_files(spark, str(tmp_path)).collect()
-    assert (row.kind, row.csv_text) == ("errors", CSV_FILES[1][3])
+    loader = CsvLoader(spark, f"{tmp_path}/out", ["errors"])
+    loader.load_folder(str(tmp_path))
+    assert [row[1:] for row in loader.files().collect()] == [("errors", "ok", 1, 0)]
+    assert [row[1:] for row in loader.rows("errors").collect()] == [(2, datetime(2015, 6, 1), 7, ' e,"1"')]
+
+
+def test_files_that_many_tasks_share_are_parsed_as_if_whole(spark, table, configure, tmp_path):
+    header, *lines = CSV_FILES[5][3].splitlines(keepends=True)
+    texts = {f"{kind} ü+%{file_id}.csv": text or "" for file_id, kind, _, text in CSV_FILES}
+    texts["machines-reversed.csv"] = "".join([header, *lines[::-1]])
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text, newline="")
+    whole = materialize(LandedFolder(spark, str(tmp_path)).files())
+    listed = [(*row, texts[unquote(row.file_name.rpartition("/")[2])]) for row in whole.collect()]
+    assert len(listed) == len(texts)
+    assert len({row[3] for row in listed}) == len(set(texts.values()))
+
+    configure("spark.sql.files.maxPartitionBytes", "300")
+    configure("spark.sql.files.openCostInBytes", "1")
+    in_splits = LandedFolder(spark, str(tmp_path))
+    assert_same_rows(in_splits.files(), whole)
+    parsed = materialize(in_splits.parse(whole, chunk_lines=4))
+    expected = materialize(parse_files(table(listed, f"{whole.schema.toDDL()}, csv_text string")))
+    for output in (good_lines, partial(rejects, source_id="file_id"), file_statuses):
+        assert assert_same_rows(output(parsed), output(expected)) >= len(texts)
 
 
 def test_machine_files_may_come_again_and_out_of_order(spark, table, files, tmp_path):
