@@ -2,8 +2,14 @@
 
 Each stage takes a session, the documents that the stage before kept, and the folder of tables. Its result is written
 as Parquet to the cluster's shared folder and read again, so that a lost executor costs part of one stage at most.
+
+Run it as `python corpus_pipeline.py --tables FOLDER --out FOLDER`, or likewise under `spark-submit`.
 """
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetwear.llm.decontamination import drop_contaminated
@@ -13,7 +19,9 @@ from fleetwear.llm.mixing import count_words, mix
 from fleetwear.llm.policy import document_form, training_recipe
 from fleetwear.llm.secret_scan import redact_live_secrets
 from fleetwear.llm.tables import load
-from fleetwear.sources.scratch import materialize
+from fleetwear.session import build_session
+from fleetwear.sources import filesystem
+from fleetwear.sources.scratch import materialize_steps, short_lived_tables
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +60,22 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies all stages to the folder's `documents`."""
-    docs = load(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Applies all stages to the folder's `documents`. A stage's Parquet table goes once the next one is written."""
+    steps = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
+    return materialize_steps(load(spark, sf_dir, "documents"), steps)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("--tables", required=True, metavar="PATH", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("--out", required=True, metavar="PATH", help="a new folder for the mix, as Parquet")
+    options, spark = parser.parse_args(argv), build_session()
+    if filesystem.exists(spark, options.out):
+        parser.error(f"{options.out} exists already")
+    with short_lived_tables(spark):
+        run(spark, options.tables).write.parquet(options.out)
+    print(f"{spark.read.parquet(options.out).count()} rows in the training mix")
+
+
+if __name__ == "__main__":
+    main()
