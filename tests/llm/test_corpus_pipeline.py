@@ -1,3 +1,5 @@
+import pytest
+
 import corpus_pipeline
 from fleetwear.sources.scratch import materialize
 from tests.llm.brute_force import DOCUMENTS, SYLLABLES, document, prose
@@ -37,3 +39,13 @@ def test_an_empty_corpus_passes_all_stages(spark, table, tmp_path):
     mixed = corpus_pipeline.run(spark, write_corpus(table, tmp_path, []))
     assert mixed.columns == ["doc_id", "text", "lang", "source", "n_chars", "epoch", "rank"]
     assert mixed.collect() == []
+
+
+def test_the_command_writes_the_mix_once_and_leaves_no_scratch_table(spark, table, tmp_path, scratch_tables):
+    rows = [document(n, prose(n % 6, 150)) for n in range(12)]
+    arguments = [f"--tables={write_corpus(table, tmp_path, rows)}", f"--out={tmp_path}/mix"]
+    corpus_pipeline.main(arguments)
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(arguments)
+    assert sorted(row[:5] for row in spark.read.parquet(f"{tmp_path}/mix").collect()) == rows[:6]
+    assert scratch_tables() == 0
