@@ -135,10 +135,10 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
     """Keeps one row, with all its columns, of each group of `near_duplicate_groups`. Rows without an id stay."""
     affected = materialize(near_duplicate_groups(docs, resemblance).where("NOT kept OR n_rows > 1"))
-    count = affected.count()
+    count, repeats = affected.agg(F.count("*"), F.count_if("kept")).first()
     rows = pack(docs, doc_id=F.col("doc_id"), version=F.xxhash64("text"))
     untouched = rows.where("doc_id IS NOT NULL").join(broadcast_if_small(affected, count), "doc_id", "anti")
-    repeated = rows.join(broadcast_if_small(affected.where("kept"), count), "doc_id", "semi")
+    repeated = rows.join(broadcast_if_small(affected.where("kept"), repeats), "doc_id", "semi")
     once = newest_per_key(repeated, ["doc_id"], ["version"])
     return unpack(untouched.unionByName(once).unionByName(rows.where("doc_id IS NULL")))
 
