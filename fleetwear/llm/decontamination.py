@@ -1,8 +1,8 @@
 """Finding benchmark items in a corpus, also where they were edited, recased, rewrapped or only partly copied.
 
-Items are cut into overlapping passages, and a document is contaminated where it holds a passage within an edit
-budget. The passages are indexed in blocks of bounded size. Each block is broadcast and the corpus streams past it,
-so only leaks are stored between passes. `qgram_search` does the filtering and alignment.
+A document is contaminated where it holds a window of an item, at any offset, within an edit budget. Items are indexed
+as passages of bounded length, in blocks of bounded size. Each block is broadcast and the corpus streams past it, so
+only leaks are stored between passes. `qgram_search` does the filtering and alignment.
 """
 
 import math
@@ -28,6 +28,7 @@ from fleetwear.sources.scratch import materialize
 # So many characters of passages make an index of about 60 MB.
 BLOCK_CHARS = 2_000_000
 
+_WINDOWS_PER_PASSAGE = 1000
 _CHARS_AT_ONCE = 1 << 20
 _LEAKS = pa.list_(pa.struct(dict.fromkeys(["item_id", "start", "end", "edits"], pa.int64())))
 
@@ -36,8 +37,8 @@ _LEAKS = pa.list_(pa.struct(dict.fromkeys(["item_id", "start", "end", "edits"],
 class Overlap:
     """What counts as a leak, with case folded and runs of white space as one space.
 
-    Passages have `passage_chars` characters, some 15 words, and overlap by half. A shorter item is one passage,
-    and one under `min_chars` is no evidence of anything. A match may differ by `edit_percent` of the passage.
+    Any `passage_chars` characters in a row of an item, some 15 words, are a window. A shorter item is one window,
+    and one under `min_chars` is no evidence of anything. A match may differ by `edit_percent` of the window.
     """
 
     passage_chars: int = 100
@@ -50,10 +51,10 @@ class Overlap:
             raise ValueError("q must be at most min_chars, and small enough that the edits spare some q-grams")
 
     def passages(self, item: str | None) -> list[str]:
-        text = normalize(item)
-        last = max(len(text) - self.passage_chars, 0)
-        starts = [*range(0, last, (self.passage_chars + 1) // 2), last]
-        return [text[start : start + self.passage_chars] for start in starts if len(text) >= self.min_chars]
+        """The item whole or, if it is long, in parts that overlap so that each window lies in exactly one."""
+        text, length = normalize(item), _WINDOWS_PER_PASSAGE + self.passage_chars - 1
+        starts = range(0, max(len(text) - self.passage_chars, 0) + 1, _WINDOWS_PER_PASSAGE)
+        return [text[start : start + length] for start in starts if len(text) >= self.min_chars]
 
 
 def normalize(text: str | None) -> str:
@@ -66,7 +67,7 @@ def find_leaks(
     """Adds, or replaces, the column `leaks`: the stretches of `text` that match an item of the benchmark.
 
     Each has the `item_id`, its `start` and `end` in code points of the original text, and the `edits` of its best
-    passage. Every row is judged by its text alone. Null and empty texts or items match nothing, and an item without
+    window. Every row is judged by its text alone. Null and empty texts or items match nothing, and an item without
     an id matches with a null `item_id`. A benchmark of more than `block_chars` takes one pass per block.
     """
     return unpack(_with_leaks(docs, benchmark, overlap, block_chars), leaks=F.sort_array("leaks"))
@@ -86,7 +87,7 @@ def _with_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, block_c
             leak = F.explode(_more_leaks(F.col("text"), none, sent)).alias("leak")
             earlier.append(materialize(docs.select("text", digest.alias("digest")).select("digest", leak).distinct()))
             sent.destroy()
-        index = QgramIndex.of(list(items), overlap.q, overlap.edit_percent)
+        index = QgramIndex.of(list(items), overlap.q, overlap.edit_percent, overlap.passage_chars)
         sent = docs.sparkSession.sparkContext.broadcast((tuple(index), list(items.values())))
     rows = pack(docs, leaks=none)
     if earlier:
@@ -96,7 +97,10 @@ def _with_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, block_c
 
 
 def _blocks(benchmark: DataFrame, overlap: Overlap, block_chars: int) -> Iterator[dict[str, list[int | None]]]:
-    """The benchmark's passages with the ids of their items, about `block_chars` characters at a time."""
+    """The benchmark's passages with the ids of their items, up to `block_chars` characters at a time.
+
+    Each id counts as one more window, which bounds the rows of a block however short the items are.
+    """
 
     @F.arrow_udf("array<string>")
     def cut(items: pa.Array) -> pa.Array:
@@ -104,13 +108,19 @@ def _blocks(benchmark: DataFrame, overlap: Overlap, block_chars: int) -> Iterato
 
     passage = F.explode(cut(F.make_valid_utf8("text"))).alias("passage")
     passages = materialize(benchmark.select(F.col("item_id").cast("long"), passage).distinct())
-    blocks = math.ceil(passages.count() * overlap.passage_chars / block_chars)
-    for block in range(blocks):
-        items = defaultdict(list)
-        for item_id, text in passages.where(F.pmod(F.xxhash64("*"), F.lit(blocks)) == block).collect():
+    total = passages.agg(F.sum(F.length("passage") + overlap.passage_chars)).first()[0]
+    parts = math.ceil((total or 0) / block_chars)
+    items, chars = defaultdict(list), 0
+    for part in range(parts):
+        for item_id, text in passages.where(F.pmod(F.xxhash64("*"), F.lit(parts)) == part).collect():
+            size = len(text) + overlap.passage_chars
+            if items and chars + size > block_chars:
+                yield items
+                items, chars = defaultdict(list), 0
             items[text].append(item_id)
-        if items:
-            yield items
+            chars += size
+    if items:
+        yield items
 
 
 def _more_leaks(text: Column, known: Column, block: Broadcast) -> Column:

@@ -1,9 +1,11 @@
-"""Finding every place where a text holds one of many passages within its edit budget.
+"""Finding every place where a text holds any window of one of many passages within its edit budget.
 
-By the q-gram lemma, a passage of n characters that matches with k edits keeps at least n + 1 - q(k + 1) of its
-q-grams, and these lie on k + 1 neighbouring diagonals of the alignment matrix. So shared q-grams are counted in
-overlapping bands of diagonals, and only bands that reach the bound are aligned (after Rasmussen, Stoye and Myers,
-2006). Hash collisions can only raise a count, so the filter loses no match.
+By the q-gram lemma, a window of n characters that matches with k edits keeps at least n + 1 - q(k + 1) of its
+q-grams, and these lie on k + 1 neighbouring diagonals of the alignment matrix. So each passage is indexed once, the
+count of shared q-grams slides along overlapping bands of diagonals, and only windows that reach the bound are aligned
+(after Rasmussen, Stoye and Myers, 2006). Hash collisions can only raise a count, so the filter loses no match.
+
+Neighbouring windows are first tried together: if the part that they share needs more than k edits, so does each.
 """
 
 from collections.abc import Iterator, Sequence
@@ -13,6 +15,7 @@ import numpy as np
 
 _CHARS_AT_ONCE = 1 << 18
 _HITS_AT_ONCE = 1 << 20
+_BANDS_AT_ONCE = 1 << 10
 _MAX_SLOT_BITS = 23
 
 # 2^32 divided by the golden ratio.
@@ -27,26 +30,31 @@ class QgramIndex(NamedTuple):
     """Passages, and where each q-gram occurs in them."""
 
     q: int
-    chars: np.ndarray  # passage, position
+    chars: np.ndarray  # the passages, end to end
+    starts: np.ndarray
     lengths: np.ndarray
+    window_lengths: np.ndarray
     budgets: np.ndarray
     first_posting: np.ndarray  # by hash slot
     passages: np.ndarray  # by posting
     offsets: np.ndarray  # by posting
 
     @classmethod
-    def of(cls, texts: Sequence[str], q: int, edit_percent: int) -> "QgramIndex":
-        """Indexes texts of at least `q` characters. A budget that would spare no q-gram is lowered until it does."""
-        lengths = np.array([len(text) for text in texts])
-        chars = code_points("".join(text.ljust(lengths.max()) for text in texts)).reshape(len(texts), -1)
-        budgets = np.minimum(lengths * edit_percent // 100, lengths // q - 1)
-        passages, offsets = np.nonzero(np.arange(chars.shape[1]) <= (lengths - q)[:, None])
+    def of(cls, texts: Sequence[str], q: int, edit_percent: int, window: int | None = None) -> "QgramIndex":
+        """Indexes texts of at least `q` characters. A budget that would spare no q-gram is lowered until it does.
+
+        Any `window` characters in a row can match. Without it, or if a text is shorter, the whole text must.
+        """
+        lengths, chars = np.array([len(text) for text in texts]), code_points("".join(texts))
+        starts, window_lengths = lengths.cumsum() - lengths, np.minimum(lengths, window or lengths)
+        budgets = np.minimum(window_lengths * edit_percent // 100, window_lengths // q - 1)
+        passages, offsets = _spread(lengths - q + 1)
         bits = min(len(passages).bit_length() + 4, _MAX_SLOT_BITS)
-        slots = _slots(chars, q, bits)[passages, offsets]
+        slots = _slots(chars, q, bits)[starts[passages] + offsets]
         order = np.argsort(slots, kind="stable")
         first_posting = np.concatenate([[0], np.bincount(slots, minlength=1 << bits).cumsum()])
         postings = [values.astype(np.int32) for values in (first_posting, passages[order], offsets[order])]
-        return cls(q, chars, lengths, budgets, *postings)
+        return cls(q, chars, starts, lengths, window_lengths, budgets, *postings)
 
     @property
     def band_step(self) -> int:
@@ -54,9 +62,9 @@ class QgramIndex(NamedTuple):
         return int(self.budgets.max()) + 1
 
     def search(self, text: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """The passage, start, end and edits of the best alignment in each band that has one within budget."""
+        """The passage, start and end of the stretches that matching windows cover, and their best one's edits."""
         bits = (len(self.first_posting) - 1).bit_length() - 1
-        overlap = self.chars.shape[1] + self.band_step
+        overlap = int(self.window_lengths.max()) + self.band_step
         start, stride = 0, _CHARS_AT_ONCE
         while start + self.q <= len(text):
             slots = _slots(text[start : start + stride + overlap], self.q, bits)
@@ -65,43 +73,113 @@ class QgramIndex(NamedTuple):
             if counts.sum() > _HITS_AT_ONCE and stride > overlap:
                 stride //= 2
                 continue
-            passages, diagonals = self._full_bands(first, counts)
-            if len(passages):
-                yield from self._align(text, passages, start + diagonals)
+            hits, shape = self._hits(first, counts)
+            bands = self._full_bands(hits, shape)
+            for part in _parts(len(bands)):
+                yield from _stretches(*self._matches(text, start, hits, shape, bands[part]), self.band_step)
             start, stride = start + stride, min(2 * stride, _CHARS_AT_ONCE)
 
-    def _full_bands(self, first: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The passage and lowest diagonal of each band with enough hits, given the postings at each position."""
-        positions = np.flatnonzero(counts)
-        first, counts = first[positions], counts[positions]
-        hits = np.arange(counts.sum())
-        postings = np.repeat(first - counts.cumsum() + counts, counts) + hits
-        longest = self.chars.shape[1]
-        steps = (np.repeat(positions + longest, counts) - self.offsets[postings]) // self.band_step
-        keys = np.sort(self.passages[postings].astype(np.int64) << 32 | steps)
-        last_needed = hits + (self.lengths - self.q * (self.budgets + 1))[keys >> 32]
-        full = np.unique(keys[(last_needed < len(keys)) & (keys.take(last_needed, mode="clip") <= keys + 1)])
-        return full >> 32, (full & 0xFFFFFFFF) * self.band_step - longest
-
-    def _align(
-        self, text: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
-    ) -> Iterator[tuple[int, int, int, int]]:
-        """Banded edit distance of whole passages to any stretch of the text, for all bands at once.
-
-        A cell holds its edits times the band's width, plus the diagonal on which its alignment began.
+    def _hits(self, first: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, tuple[int, int, int]]:
+        """The postings at each position as sorted places in a grid of passage, band and offset, and its shape."""
+        positions, longest = np.flatnonzero(counts), int(self.lengths.max())
+        shape = len(self.lengths), (len(counts) + longest) // self.band_step + 2, longest
+        owners, ranks = _spread(counts[positions])
+        postings = first[positions][owners] + ranks
+        steps = (positions[owners] + longest - self.offsets[postings]) // self.band_step
+        return np.sort(np.ravel_multi_index((self.passages[postings], steps, self.offsets[postings]), shape)), shape
+
+    def _needed(self, passages: np.ndarray) -> np.ndarray:
+        return self.window_lengths[passages] + 1 - self.q * (self.budgets[passages] + 1)
+
+    def _full_bands(self, hits: np.ndarray, shape: tuple[int, int, int]) -> np.ndarray:
+        """The bands that have enough hits for a window along their whole length."""
+        bands = hits // shape[2]
+        last_needed = np.arange(len(hits)) + self._needed(bands // shape[1]) - 1
+        return np.unique(bands[(last_needed < len(hits)) & (bands.take(last_needed, mode="clip") <= bands + 1)])
+
+    def _matches(
+        self, text: np.ndarray, origin: int, hits: np.ndarray, shape: tuple[int, int, int], bands: np.ndarray
+    ) -> np.ndarray:
+        """The passage, offset, start, end and edits of each window that matches in one of some bands."""
+        (passages, steps), longest = np.divmod(bands, shape[1]), shape[2]
+        diagonals, starts = origin + steps * self.band_step - longest, self.starts[passages]
+        lengths, budgets, needed = self.window_lengths[passages], self.budgets[passages], self._needed(passages)
+
+        def has_enough_hits(band: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+            halves = (bands[band] + np.arange(2)[:, None]) * longest
+            beyond = hits.searchsorted(halves + last + lengths[band] - self.q, "right")
+            return (beyond - hits.searchsorted(halves + first)).sum(axis=0) >= needed[band]
+
+        def align_shared_part(band: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+            asked = np.stack([starts[band] + last, lengths[band] + first - last, diagonals[band] + last])
+            return np.hstack([asked[:, :0], *(self._align(text, *asked[:, part]) for part in _parts(len(band)))])
+
+        windows, together = self.lengths[passages] - lengths + 1, (lengths.max() + 1) // 2
+        band, run = _spread((windows - 1) // together + 1)
+        runs = np.stack([band, run * together, np.minimum((run + 1) * together, windows[band]) - 1])
+        runs = runs[:, has_enough_hits(*runs)]
+        shared_start, _, edits = align_shared_part(*runs)
+        band, first, last, shared_start = np.vstack([runs, shared_start])[:, edits <= budgets[runs[0]]]
+
+        run, rank = _spread(last - first + 1)
+        band, offset, start = band[run], first[run] + rank, (shared_start + first - last)[run] + rank
+        band, offset, start = np.stack([band, offset, start])[:, has_enough_hits(band, offset, offset)]
+        found = np.stack([passages[band], offset, start, start + lengths[band], np.zeros_like(start)])
+        edited = self._differs(text, starts[band] + offset, lengths[band], start)
+        found[2:, edited] = align_shared_part(band[edited], offset[edited], offset[edited])
+        return found[:, found[-1] <= budgets[band]]
+
+    def _differs(self, text: np.ndarray, firsts: np.ndarray, lengths: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Which stretches of `chars` are not found verbatim at their places in the text."""
+        differs, rows = np.zeros(len(firsts), bool), np.arange(lengths.max(initial=0))[:, None]
+        for part in _parts(len(firsts)):
+            unequal = _at(text, places[part] + rows) != self.chars.take(firsts[part] + rows, mode="clip")
+            differs[part] = (unequal & (rows < lengths[part])).any(axis=0)
+        return differs
+
+    def _align(self, text: np.ndarray, firsts: np.ndarray, lengths: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
+        """The start, end and edits of the best banded alignment to the text, for many stretches of `chars` at once.
+
+        A cell holds its edits times the band's width, plus how far below the band's top its alignment began, so the
+        shortest of equally good alignments wins.
         """
-        width = 3 * self.band_step
-        lowest, lengths, across = diagonals - self.band_step, self.lengths[passages], np.arange(width, dtype=np.int32)
-        places = lowest + np.arange(self.chars.shape[1] + width)[:, None]
-        stretch = np.where((places >= 0) & (places < len(text)), text.take(places, mode="clip"), 0xFFFFFFFF)
-        cells, slope = np.repeat(across[:, None], len(passages), axis=1), across[:, None] * width
-        for row, wanted in enumerate(self.chars[passages].T):
+        width = 4 * self.band_step
+        lowest, across = diagonals - self.band_step, np.arange(width, dtype=np.int32)[:, None]
+        rows = np.arange(lengths.max() + width)[:, None]
+        stretch = _at(text, lowest + rows)
+        cells, slope = np.repeat(across[::-1], len(firsts), axis=1), across * width
+        for row, wanted in enumerate(self.chars.take(firsts + rows[:-width], mode="clip")):
             best = cells + np.int32(width) * (stretch[row : row + width] != wanted)
             best[:-1] = np.minimum(best[:-1], cells[1:] + width)
             cells = np.where(row < lengths, np.minimum.accumulate(best - slope) + slope, cells)
-        edits, began = np.divmod(cells.min(axis=0), width)
-        found = np.stack([passages, lowest + began, lowest + cells.argmin(axis=0) + lengths, edits], axis=1)
-        return map(tuple, found[edits <= self.budgets[passages]].tolist())
+        edits, below_top = np.divmod(cells.min(axis=0), width)
+        return np.stack([lowest + width - 1 - below_top, lowest + cells.argmin(axis=0) + lengths, edits])
+
+
+def _stretches(
+    passages: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray, edits: np.ndarray, min_shared: int
+) -> Iterator[tuple[int, int, int, int]]:
+    """Joins the matches of a passage's successive windows that share at least `min_shared` characters of the text."""
+    shared = np.minimum(ends[1:], ends[:-1]) - np.maximum(starts[1:], starts[:-1])
+    is_first = np.ones(len(passages), bool)
+    is_first[1:] = (np.diff(passages) != 0) | (np.diff(offsets) != 1) | (shared < min_shared)
+    columns = (np.minimum, passages), (np.minimum, starts), (np.maximum, ends), (np.minimum, edits)
+    return zip(*(extreme.reduceat(values, np.flatnonzero(is_first)).tolist() for extreme, values in columns))
+
+
+def _spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of an index into `counts` and a number below the count there."""
+    owners = np.repeat(np.arange(len(counts)), counts)
+    return owners, np.arange(len(owners)) - (counts.cumsum() - counts)[owners]
+
+
+def _parts(count: int) -> Iterator[slice]:
+    return (slice(start, start + _BANDS_AT_ONCE) for start in range(0, count, _BANDS_AT_ONCE))
+
+
+def _at(text: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The characters at some places, with one that matches nothing outside the text."""
+    return np.where((places >= 0) & (places < len(text)), text.take(places, mode="clip"), 0xFFFFFFFF)
 
 
 def _slots(chars: np.ndarray, q: int, bits: int) -> np.ndarray:

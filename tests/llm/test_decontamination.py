@@ -54,6 +54,43 @@ def test_matches_are_found_across_the_slices_of_a_text_with_many_hits(monkeypatc
     assert {start for _, start, _, edits in found if not edits} == set(range(0, 137 * 50, 137))
 
 
+@settings(max_examples=60, deadline=None, database=None)
+@given(st.integers(0, 10**9), st.sampled_from(["ab", "abcd", "abcdefgh😀"]))
+def test_the_search_equals_full_alignment_of_every_window(seed, alphabet):
+    rng = random.Random(seed)
+    passages = ["".join(rng.choices(alphabet, k=rng.randint(15, 60))) for _ in range(3)]
+    excerpts = [passage[rng.randint(0, max(len(passage) - 20, 0)) :][: rng.randint(16, 26)] for passage in passages]
+    text = "".join(corrupt(e, rng.randint(0, 5), rng) + "".join(rng.choices(alphabet, k=3)) for e in excerpts)
+    index, best = QgramIndex.of(passages, q=4, edit_percent=15, window=20), {}
+    for passage, _, _, edits in index.search(code_points(text)):
+        best[passage] = min(edits, best.get(passage, edits))
+    windows = [[passage[start : start + 20] for start in range(max(len(passage) - 19, 1))] for passage in passages]
+    distances = [min(edit_distance(window, text, anywhere=True) for window in own) for own in windows]
+    assert best == {n: distance for n, distance in enumerate(distances) if distance <= index.budgets[n]}
+
+
+def test_an_excerpt_is_found_at_every_offset_of_a_long_item_up_to_the_edit_budget(table):
+    item, rows = prose(1, 200).replace(" ", "-"), []
+    for offset in range(len(item) - 99):
+        for edits in (0, 10, 11):
+            # Typing errors made up for the test, spaced so that they spoil as many q-grams as they can.
+            excerpt = list(item[offset : offset + 100])
+            excerpt[7 : 8 * edits : 8] = "#" * edits
+            rows.append((offset, edits, f"{'<' * 20}{''.join(excerpt)}{'>' * 20}"))
+    docs, benchmark = table(rows, "offset int, edits int, text string"), table([(7, item)], ITEMS)
+    for row in find_leaks(docs, benchmark).collect():
+        assert [leak.edits for leak in row.leaks] == [row.edits] * (row.edits <= 10), row
+        assert row.edits or row.leaks == [(7, 20, 120, 0)]
+    assert drop_contaminated(docs, benchmark).collect() == rows[2::3]
+
+
+def test_the_parts_of_an_item_in_neighbouring_rows_are_leaks_of_their_own(table):
+    item = prose(1, 60).replace(" ", "-")
+    docs = table([(item[:150],), (item[150:300],), (item[300:380],)], "text string").coalesce(1)
+    found = find_leaks(docs, table([(7, item)], ITEMS)).collect()
+    assert [row.leaks for row in found] == [[(7, 0, 150, 0)], [(7, 0, 150, 0)], []]
+
+
 @pytest.mark.parametrize("block_chars", [10**6, 700])
 def test_leaks_are_located_in_the_original_text(table, block_chars):
     item, other, short = prose(1, 45, "bb"), prose(2, 60), "what is the capital of the moon?"
