@@ -8,9 +8,11 @@
 Shingles are compared by 64-bit hashes.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,9 @@ from fleetwear.operators.joins import broadcast_if_small, prefilter
 from fleetwear.operators.ordering import newest_per_key
 from fleetwear.sources.scratch import materialize
 
+# At most this share of the pairs whose similarity is exactly `min_percent` lie beyond the Hamming radius.
+MISS_PROBABILITY = 3e-5
+
 _SHINGLES_AT_ONCE = 4096
 
 
@@ -36,13 +41,23 @@ class Resemblance:
 
     Words are runs of anything but ASCII white space, with A-Z in lower case. A text of fewer than `shingle_words`
     words is one shingle, and a text without words has none.
+
+    The `index` follows from `min_percent` and `MISS_PROBABILITY`. A given one that is too tight raises `ValueError`.
     """
 
     shingle_words: int = 5
     min_percent: int = 80
-    index: MultiIndex = MultiIndex()
+    index: MultiIndex | None = None
     seed: int = 1
 
+    def __post_init__(self) -> None:
+        if not 1 <= self.min_percent <= 100:
+            raise ValueError("min_percent must be from 1 to 100")
+        if self.index is None:
+            object.__setattr__(self, "index", _index_for(self.min_percent))
+        if self.index.radius < (radius := _radius_for(self.min_percent, self.index.symbols)):
+            raise ValueError(f"min_percent={self.min_percent} needs a radius of {radius}, not {self.index.radius}")
+
     def shingles(self, text: bytes | None) -> np.ndarray:
         """The sorted hashes of the distinct shingles of a UTF-8 text."""
         words = np.fromiter(map(xxhash.xxh3_64_intdigest, (text or b"").lower().split()), np.uint64)
@@ -88,6 +103,27 @@ class Resemblance:
         return np.random.default_rng(self.seed).integers(0, 1 << 64, self.index.symbols, np.uint64) | np.uint64(1)
 
 
+def _index_for(min_percent: int) -> MultiIndex:
+    """The default index, widened as far as the similarity needs.
+
+    Beyond the reach of its chunks, each symbol is a key of its own, with as many bits as two had together.
+    """
+    usual = MultiIndex()
+    symbols, radius = usual.symbols, _radius_for(min_percent, usual.symbols)
+    if radius < usual.chunks * (usual.errors + 1):
+        return MultiIndex(radius=max(radius, usual.radius))
+    while (radius := _radius_for(min_percent, symbols)) == symbols:
+        symbols += usual.symbols
+    return MultiIndex(bits=2 * usual.bits, chunks=symbols, chunk_symbols=1, errors=0, radius=radius)
+
+
+def _radius_for(min_percent: int, symbols: int) -> int:
+    """The smallest radius that keeps to `MISS_PROBABILITY`, as the number of equal symbols is binomial."""
+    p = min_percent / 100
+    at_most = accumulate(math.comb(symbols, n) * p**n * (1 - p) ** (symbols - n) for n in range(symbols + 1))
+    return symbols - next(equal for equal, chance in enumerate(at_most) if chance > MISS_PROBABILITY)
+
+
 def near_duplicate_groups(
     docs: DataFrame, resemblance: Resemblance = Resemblance(), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:

@@ -101,6 +101,30 @@ def test_signatures_differ_as_often_as_independent_hashes_would():
     assert sum(math.comb(symbols, k) * 0.2**k * 0.8 ** (symbols - k) for k in range(radius + 1, symbols + 1)) < 3e-5
 
 
+@pytest.mark.parametrize("percent", [60, 30, 4])
+def test_pairs_at_a_lower_threshold_are_all_found_and_those_just_under_it_are_not(table, percent):
+    texts = []
+    for pair in range(200):
+        words, shared = [f"{pair}-{n}" for n in range(100)], percent - pair % 2
+        texts += [" ".join(words[: shared + 20]), " ".join(words[20:])]
+    found = near_duplicate_groups(table(list(enumerate(texts)), TEXTS), Resemblance(1, percent))
+    dropped = sorted(row.doc_id for row in found.where("NOT kept").collect())
+    assert len(dropped) == 100
+    assert dropped == list(range(1, 400, 4))
+
+
+def test_the_radius_suits_every_threshold_and_a_tighter_one_is_refused():
+    for percent in range(1, 101):
+        index, p = Resemblance(min_percent=percent).index, percent / 100
+        too_few = range(index.symbols - index.radius)
+        assert sum(math.comb(index.symbols, n) * p**n * (1 - p) ** (index.symbols - n) for n in too_few) < 3e-5
+    assert Resemblance(min_percent=80).index == MultiIndex()
+    with pytest.raises(ValueError, match="radius"):
+        Resemblance(min_percent=60, index=MultiIndex())
+    with pytest.raises(ValueError, match="min_percent"):
+        Resemblance(min_percent=0)
+
+
 def test_dropping_keeps_one_whole_row_per_group(table):
     text = prose(0, 80)
     rows = [(3, text, "a", 1), (1, text + " more", "b", 2), (1, text + " more", "b", 2), (None, text, "c", 3)]
