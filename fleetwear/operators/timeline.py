@@ -16,6 +16,11 @@ from fleetwear.functions.values import first_present, last_present
 BLOCK = timedelta(days=14)
 
 
+def in_blocks(df: DataFrame, by: Sequence[str], tasks: int) -> DataFrame:
+    """Adds `_block` and partitions by key and block. A fill of rows that keep this column leaves them in place."""
+    return df.withColumn("_block", period_number("datetime", BLOCK)).repartition(tasks, *by, "_block")
+
+
 def forward_fill(df: DataFrame, by: Sequence[str], columns: Sequence[str], strict: bool = False) -> DataFrame:
     """Gives each row its key's latest non-null value at or before its time, however long ago.
 
@@ -31,7 +36,10 @@ def backward_fill(df: DataFrame, by: Sequence[str], columns: Sequence[str], stri
 
 def _fill(df: DataFrame, by: Sequence[str], columns: Sequence[str], strict: bool, from_past: bool) -> DataFrame:
     """Fills within each block, and falls back on what the blocks on one side of it hand over."""
-    blocks = df.withColumn("block", period_number("datetime", BLOCK))
+    if "_block" in df.columns:
+        blocks = df.withColumnRenamed("_block", "block")
+    else:
+        blocks = df.withColumn("block", period_number("datetime", BLOCK))
     at_border = last_present if from_past else first_present
     other_blocks = _one_side(by, "block", from_past, strict=True)
     handed_over = (
@@ -41,7 +49,7 @@ def _fill(df: DataFrame, by: Sequence[str], columns: Sequence[str], strict: bool
     )
     own_block = _one_side([*by, "block"], "datetime", from_past, strict)
     filled = {name: F.coalesce(F.last(name, True).over(own_block), f"_{name}") for name in columns}
-    return blocks.join(handed_over, [*by, "block"], "left").withColumns(filled).select(*df.columns)
+    return blocks.join(handed_over, [*by, "block"], "left").withColumns(filled).select(*df.drop("_block").columns)
 
 
 def overlapping_blocks(df: DataFrame, back: timedelta = timedelta(0), ahead: timedelta = timedelta(0)) -> DataFrame:

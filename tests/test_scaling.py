@@ -76,3 +76,10 @@ def test_stored_features_are_not_shuffled_and_stay_right_when_a_sieve_is_full(sp
     machines = table([], "machineid long")
     rebuilt = build_features(readings.union(late), errors, replacements[0].union(replacements[1]), machines)
     assert assert_same_rows(store.read(machines), rebuilt)
+
+
+def test_last_replacements_take_more_tasks_for_more_readings(table, readings, as_if_large):
+    result = events.last_replacements(readings, table([(at(5), 1, "comp1")] * 2, MAINTENANCE))
+    assert "hashpartitioning(machineid, _block, 11)" in plan_of(result)
+    found = sorted((row.datetime, row.comp1_count, row.comp1_at) for row in result.collect() if row.machineid == 1)
+    assert found == [(at(hour), 2 * (hour == 5), at(5) if hour >= 5 else None) for hour in range(120)]
