@@ -62,7 +62,7 @@ def unusable_events(telemetry: DataFrame, errors: DataFrame, maintenance: DataFr
     def without_reading(events: DataFrame, times: DataFrame) -> DataFrame:
         sound = events.where("reason IS NULL")
         instants = sound.select(*KEYS).distinct()
-        unread = instants.join(prefilter(times, instants, KEYS).distinct(), KEYS, "anti")
+        unread = instants.join(prefilter(times, instants, KEYS, sieve=True).distinct(), KEYS, "anti")
         reasons = materialize(unread.select(F.struct(*KEYS).alias("instant"), F.lit("no_reading").alias("reason")))
         judged = look_up(sound.drop("reason").withColumn("instant", F.struct(*KEYS)), reasons, "instant")
         return events.unionByName(judged.drop("instant")).where("reason IS NOT NULL")

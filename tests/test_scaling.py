@@ -83,3 +83,9 @@ def test_last_replacements_take_more_tasks_for_more_readings(table, readings, as
     assert "hashpartitioning(machineid, _block, 11)" in plan_of(result)
     found = sorted((row.datetime, row.comp1_count, row.comp1_at) for row in result.collect() if row.machineid == 1)
     assert found == [(at(hour), 2 * (hour == 5), at(5) if hour >= 5 else None) for hour in range(120)]
+
+
+def test_a_prefilter_can_sieve_rows_when_its_keys_are_too_many(spark):
+    rows, wanted = spark.range(20_000), spark.range(0, 20_000, 100).selectExpr("int(id) AS id")
+    kept = {row.id for row in prefilter(rows, wanted, ["id"], limit=10, sieve=True).collect()}
+    assert set(range(0, 20_000, 100)) <= kept and len(kept) < 220
