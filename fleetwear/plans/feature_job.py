@@ -1,6 +1,6 @@
 """The feature job: from the five raw inputs to a labelled dataset in CSV."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from fleetwear.features.codes import Codes
 from fleetwear.features.events import AGE_CUTOFF
-from fleetwear.features.table import build_dataset, instants_of
+from fleetwear.features.table import Instants, build_dataset, instants_of
 from fleetwear.functions.time import Time
 from fleetwear.operators.describe import describe_numeric, preview
 from fleetwear.plans.report import Report
@@ -50,14 +50,19 @@ def run_feature_job(
         "Input rows": partial(row_counts, inputs.by_name()),
         "Unlisted codes": partial(codes.unlisted, inputs),
     }
-    # The readings are reduced once. The axis, the features and the summary of errors all start from that.
-    reduced = partial(materialize, instants_of(standard.telemetry, standard.errors))
-    instants, _ = concurrently(spark, [reduced, partial(report.add, about_inputs)])
+
+    # The readings are stored once. The axis, the features and the summary of errors all start from that.
+    def prepare() -> Instants:
+        instants = instants_of(standard.telemetry, standard.errors)
+        return replace(instants, rows=materialize(instants.rows))
+
+    instants, _ = concurrently(spark, [prepare, partial(report.add, about_inputs)])
+    axis = instants.axis()
 
     def build() -> DataFrame:
-        return materialize(build_dataset(standard, first, last, horizon_bins, age_cutoff, instants))
+        return materialize(build_dataset(standard, first, last, horizon_bins, age_cutoff, instants, axis))
 
-    about_errors = {"Errors per reading": partial(describe_numeric, instants, ERROR_CODES)}
+    about_errors = {"Errors per reading": partial(describe_numeric, instants.reduced(axis), ERROR_CODES)}
     dataset, _ = concurrently(spark, [build, partial(report.add, about_errors)])
     about_dataset = {"First rows": partial(preview, dataset, [*KEYS, "failure"])}
     concurrently(spark, [partial(write_dataset, dataset, out), partial(report.add, about_dataset)])

@@ -5,6 +5,7 @@ import re
 from contextlib import redirect_stdout
 from dataclasses import replace
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,12 +16,14 @@ from fleetwear.features.labels import with_horizon_label
 from fleetwear.features.table import build_dataset
 from fleetwear.functions.time import timestamp_bound
 from fleetwear.ingest import queries as ingest
+from fleetwear.plans.feature_job import run_feature_job
 from fleetwear.profiling import queries as profiling
 from fleetwear.profiling.audits import unusable_events
 from fleetwear.reliability import queries as reliability
 from fleetwear.sources.csv_files import parse_files
 from fleetwear.sources.csv_lines import good_lines
-from fleetwear.sources.tables import load
+from fleetwear.sources.tables import InputPaths, load
+from tests.faults import Stop
 
 
 @pytest.fixture(autouse=True)
@@ -73,7 +76,7 @@ def test_no_window_sorts_all_times_of_a_machine(spark, unruly_dir, query):
 
 def test_the_feature_table_shuffles_each_step_once_and_broadcasts_only_the_axis(spark, unruly_dir):
     plan = plan_of(features.feature_table(spark, unruly_dir))
-    shuffled = ["readings", "errors", "instants into blocks", "replacements", "bins by machine", "register"]
+    shuffled = ["errors", "readings and errors by machine", "replacements", "replacements by machine", "register"]
     assert plan.count("Exchange hashpartitioning") == len(shuffled)
     assert plan.count("BroadcastExchange") == 1
 
@@ -83,7 +86,7 @@ def test_labels_do_not_shuffle_the_feature_rows_again(fleet, horizon_bins):
     with redirect_stdout(io.StringIO()) as text:
         build_dataset(fleet, horizon_bins=horizon_bins).explain("formatted")
     shuffled = re.findall(r"\) Exchange\nInput (.*)", text.getvalue())
-    assert sum("voltmean_3h" in columns for columns in shuffled) == 1
+    assert sum("voltmean_3h" in columns for columns in shuffled) == 0
 
 
 def test_a_storm_on_one_machine_and_time_is_spread_over_tasks(spark, fleet):
@@ -109,6 +112,12 @@ def test_a_period_reaches_the_scan_of_the_readings(fleet):
     assert re.search(r"PushedFilters.*GreaterThanOrEqual\(datetime,2015-06-1[34].*LessThanOrEqual\(datetime", scan)
 
 
+def test_the_feature_job_stores_its_readings_without_shuffling_them(spark, unruly_dir, tmp_path):
+    with patch("fleetwear.plans.feature_job.materialize", side_effect=Stop) as stored, pytest.raises(Stop):
+        run_feature_job(spark, InputPaths.in_folder(unruly_dir), f"{tmp_path}/out", None, None)
+    assert plan_of(stored.call_args.args[0]).count("Exchange") == len(["errors"])
+
+
 def test_error_counts_read_no_sensor(spark, unruly_dir):
     assert "volt" not in plan_of(features.error_features(spark, unruly_dir))
 
