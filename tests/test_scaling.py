@@ -107,3 +107,19 @@ def test_errors_and_failures_pair_once_across_a_crash_without_a_state_store(spar
     pairs = sorted((row.failed_at, row.lead_hours) for row in job.result().collect())
     assert pairs == [(at(24), 24), (at(60), 24), (at(100), 10)]
     assert not (tmp_path / "job/checkpoint/state").exists()
+
+
+def test_batches_are_scored_as_mllib_scores_single_rows(table):
+    rows = table(planted_dataset(), DATASET)
+    rows = rows.withColumn("model", F.expr("IF(failure = 'comp2' AND hour(datetime) < 12, 'frail', model)"))
+    rows = rows.drop("error2count").where("failure != 'comp4'")
+    models = WalkForward.fit(rows, DATASET_SPLITS[-1:], Boosting(rounds=4, depth=5))
+    (classifier,) = models.classifiers
+    expected, odds = classifier.encoder.with_vector(rows), F.lit(1.0)
+    for comp, detector in classifier.detectors.items():
+        outputs = {detector.rawPredictionCol: f"{comp}_raw", detector.probabilityCol: "", detector.predictionCol: ""}
+        expected = detector.transform(expected, outputs)
+        odds += F.exp(2 * vector_to_array(F.col(f"{comp}_raw"))[1])
+    expected = expected.select(*rows.columns, (1 - 1 / odds).alias("risk"))
+    assert assert_same_rows(models.score(rows, eager=True).select(*expected.columns), expected)
+    assert plan_of(models.score(rows)).count(") ArrowEvalPython") == 1
