@@ -123,3 +123,12 @@ def test_batches_are_scored_as_mllib_scores_single_rows(table):
     expected = expected.select(*rows.columns, (1 - 1 / odds).alias("risk"))
     assert assert_same_rows(models.score(rows, eager=True).select(*expected.columns), expected)
     assert plan_of(models.score(rows)).count(") ArrowEvalPython") == 1
+
+
+def test_a_late_reading_has_two_days_of_its_machine_built_again(spark, table, readings, tmp_path):
+    store = SensorFeatureStore(spark, str(tmp_path))
+    store.create(readings)
+    with patch("fleetwear.incremental.features.differences", side_effect=differences) as compared:
+        store.apply(1, table([(at(25), 1, 0.0, 0.0, 0.0, 0.0)], TELEMETRY))
+    old = compared.call_args.args[0]
+    assert sorted(row[:2] for row in old.collect()) == [(1, at(hour)) for hour in range(27, 73, 3)]
