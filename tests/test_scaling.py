@@ -132,3 +132,9 @@ def test_a_late_reading_has_two_days_of_its_machine_built_again(spark, table, re
         store.apply(1, table([(at(25), 1, 0.0, 0.0, 0.0, 0.0)], TELEMETRY))
     old = compared.call_args.args[0]
     assert sorted(row[:2] for row in old.collect()) == [(1, at(hour)) for hour in range(27, 73, 3)]
+
+
+def test_component_ages_take_more_tasks_for_more_readings(table, readings, as_if_large):
+    ages = events.component_ages(readings, table([(at(-720), 2, "comp3")], MAINTENANCE))
+    assert "hashpartitioning(machineid, _block, 11)" in plan_of(ages)
+    assert sorted(row.comp3 for row in ages.collect() if row.comp3) == [(720 + hour) / 24 for hour in range(40)]
