@@ -146,3 +146,11 @@ def test_bin_statistics_shuffle_readings_once(spark, readings, tmp_path):
         store.apply(0, readings)
     assert "Exchange" not in plan_of(recorded())
     assert_same_rows(store.table.read().drop("last_delivery"), sensors.stats_3h(readings))
+
+
+def test_the_lateness_tradeoff_takes_more_tasks_for_more_readings(table, readings, as_if_large):
+    feed = feeds.as_feed(readings, table([], ERRORS), table([], MAINTENANCE))
+    with patch("fleetwear.incremental.feeds.materialize", side_effect=materialize) as stored:
+        outcome = feeds.lateness_tradeoff(feed.withColumn("arrived_at", F.col("datetime")), hours=[1]).first()
+    assert "hashpartitioning(machineid, _date, 10)" in plan_of(stored.call_args.args[0])
+    assert (outcome.feature_rows, outcome.machine_count) == (33 + 6, 2)
