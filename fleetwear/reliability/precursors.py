@@ -62,11 +62,13 @@ def sensor_profile(telemetry: DataFrame, failures: DataFrame, lookback: timedelt
     failed_at, opens = F.col("failed_at"), F.col("failed_at") - F.lit(lookback)
     failed = distinct_failures(failures).withColumnRenamed("datetime", "failed_at")
     days = failed.withColumn("day", F.explode(F.sequence(F.unix_date(day_of(opens)), F.unix_date(day_of(failed_at)))))
-    nearby = prefilter(telemetry.withColumn("day", F.unix_date(day_of("datetime"))), days, ["machineid", "day"])
+    dated = telemetry.withColumn("day", F.unix_date(day_of("datetime")))
+    nearby = prefilter(dated, days, ["machineid", "day"], sieve=True)
     readings = instant_means(nearby).withColumn("hour", period_number("datetime", HOUR))
     hours = failed.withColumn("hour", F.explode(F.sequence(period_number(opens, HOUR), period_number(failed_at, HOUR))))
+    # Spark takes the hours to be as few as the failures, and would broadcast them.
     return (
-        readings.join(hours, ["machineid", "hour"])
+        readings.join(hours.hint("merge"), ["machineid", "hour"])
         .where((F.col("datetime") >= opens) & (F.col("datetime") < failed_at))
         .groupBy("comp", F.ceil(elapsed("datetime", failed_at, HOUR)).cast("int").alias("hours_before"))
         .agg(F.count("*").alias("pair_count"), *[F.avg(name).alias(name) for name in SENSORS])

@@ -154,3 +154,8 @@ def test_the_lateness_tradeoff_takes_more_tasks_for_more_readings(table, reading
         outcome = feeds.lateness_tradeoff(feed.withColumn("arrived_at", F.col("datetime")), hours=[1]).first()
     assert "hashpartitioning(machineid, _date, 10)" in plan_of(stored.call_args.args[0])
     assert (outcome.feature_rows, outcome.machine_count) == (33 + 6, 2)
+
+
+def test_the_hours_before_failures_are_not_broadcast(fleet):
+    joins = re.findall(r"(\w+Join) Inner", plan_of(sensor_profile(fleet.telemetry, fleet.failures)))
+    assert joins == ["SortMergeJoin"]
