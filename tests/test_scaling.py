@@ -159,3 +159,10 @@ def test_the_lateness_tradeoff_takes_more_tasks_for_more_readings(table, reading
 def test_the_hours_before_failures_are_not_broadcast(fleet):
     joins = re.findall(r"(\w+Join) Inner", plan_of(sensor_profile(fleet.telemetry, fleet.failures)))
     assert joins == ["SortMergeJoin"]
+
+
+def test_rolling_error_counts_need_no_shuffle_of_blocks(fleet, unruly_dir, monkeypatch):
+    monkeypatch.setattr("fleetwear.operators.sizing.BUSY_ROWS", 50)
+    counts = events.rolling_error_counts(fleet.telemetry, fleet.errors)
+    assert shuffles_of("tick", counts) == 0
+    assert_same_rows(counts, run_sql(unruly_dir, sql.ERROR_FEATURES))
