@@ -166,3 +166,13 @@ def test_rolling_error_counts_need_no_shuffle_of_blocks(fleet, unruly_dir, monke
     counts = events.rolling_error_counts(fleet.telemetry, fleet.errors)
     assert shuffles_of("tick", counts) == 0
     assert_same_rows(counts, run_sql(unruly_dir, sql.ERROR_FEATURES))
+
+
+def test_a_delivery_rewrites_only_its_bins_when_a_sieve_is_full(spark, table, readings, tmp_path, as_if_large):
+    store, late = BinStatsStore(spark, str(tmp_path)), [row for machine in range(99) for row in ramp(machine, [4])]
+    store.create(readings)
+    with patch("fleetwear.incremental.sensor_stats.Sieve", partial(Sieve, words=1)):
+        store.apply(1, table(late, TELEMETRY), delivery=1)
+    stats = store.table.read()
+    assert [row.datetime for row in stats.collect() if row.last_delivery] == [at(6)] * 99
+    assert_same_rows(stats.drop("last_delivery"), sensors.stats_3h(readings.union(table(late, TELEMETRY))))
