@@ -176,3 +176,12 @@ def test_a_delivery_rewrites_only_its_bins_when_a_sieve_is_full(spark, table, re
     stats = store.table.read()
     assert [row.datetime for row in stats.collect() if row.last_delivery] == [at(6)] * 99
     assert_same_rows(stats.drop("last_delivery"), sensors.stats_3h(readings.union(table(late, TELEMETRY))))
+
+
+@pytest.mark.parametrize("longest_small_axis, wide_shuffles", [(100_000, 0), (0, 1)])
+def test_features_of_busy_machines_are_right(fleet, unruly_dir, monkeypatch, longest_small_axis, wide_shuffles):
+    monkeypatch.setattr("fleetwear.operators.sizing.BUSY_ROWS", 50)
+    axis = TickAxis.of(fleet.telemetry, longest_small_axis)
+    features = build_features(fleet.telemetry, fleet.errors, fleet.maintenance, fleet.machines, axis=axis)
+    assert shuffles_of("voltmean_3h", features) == wide_shuffles
+    assert_same_rows(features, run_sql(unruly_dir, sql.FEATURE_TABLE))
