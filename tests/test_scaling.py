@@ -185,3 +185,13 @@ def test_features_of_busy_machines_are_right(fleet, unruly_dir, monkeypatch, lon
     features = build_features(fleet.telemetry, fleet.errors, fleet.maintenance, fleet.machines, axis=axis)
     assert shuffles_of("voltmean_3h", features) == wide_shuffles
     assert_same_rows(features, run_sql(unruly_dir, sql.FEATURE_TABLE))
+
+
+def test_a_late_reading_rewrites_only_the_clock_windows_that_hold_it(spark, table, readings, tmp_path):
+    store = ClockStatsStore(spark, str(tmp_path))
+    store.apply(0, readings)
+    store.apply(1, table(ramp(1, [70]), TELEMETRY))
+    rewritten = spark.read.parquet(f"{tmp_path}/stats/changes/batch-1-*").collect()
+    assert sorted((row.datetime, row.voltmean_24h) for row in rewritten) == [
+        (at(hour), pytest.approx(hour - 14.5)) for hour in range(75, 97, 3)
+    ]
