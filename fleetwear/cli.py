@@ -45,7 +45,7 @@ def _features(spark: SparkSession, options: argparse.Namespace) -> Report:
     """Turn the five raw inputs into a labelled dataset in CSV."""
     paths, period = _input_paths(options), (options.first, options.last)
     fleet = *_fleet(options), options.age_cutoff
-    return run_feature_job(spark, paths, options.out, *period, options.horizon_bins, *fleet).report
+    return run_feature_job(spark, paths, options.out, *period, options.horizon_bins, *fleet, options.compress).report
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> Report:
@@ -73,7 +73,7 @@ def _onboard(spark: SparkSession, options: argparse.Namespace) -> Report:
     """Build the dataset and a first classifier of a fleet with its own codes and register columns."""
     (*_, split), settings = _training(options, RAW_SPLITS)
     places, codes = (_input_paths(options), options.out, options.models), (options.error_codes, options.components)
-    return run_onboarding_job(spark, *places, options.age_cutoff, split, *codes, settings).report
+    return run_onboarding_job(spark, *places, options.age_cutoff, split, *codes, settings, options.compress).report
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> str:
@@ -192,6 +192,8 @@ def _parser() -> argparse.ArgumentParser:
     onboard = job("onboard", _onboard, *schemas.INPUTS, "out", "models")
     for command in (train, train_raw, train_archives, onboard):
         _add_training_options(command)
+    for command in (features, onboard):
+        command.add_argument("--plain", dest="compress", action="store_false", help="do not gzip the CSV parts")
 
     job("score", _score, "features", "models", "out")
     job("backtest", _backtest, "dataset", "models", "out")

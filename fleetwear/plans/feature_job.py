@@ -38,11 +38,13 @@ def run_feature_job(
     attributes: StructType = ATTRIBUTES,
     codes: Codes = Codes(),
     age_cutoff: Time = AGE_CUTOFF,
+    compress: bool = True,
 ) -> FeatureJobResult:
     """Writes the labelled feature rows from `first` through `last` to the CSV folder `out`, replacing it.
 
     With `horizon_bins`, a failure also labels that many bins before it. The rows are complete in the shared
-    folder before `out` is touched, so bad input leaves the earlier output as it was.
+    folder before `out` is touched, so bad input leaves the earlier output as it was. As plain text they take more
+    disk than all the rest of the job, so the parts are gzipped unless `compress` is off.
     """
     inputs, report = read_inputs(spark, paths, attributes), Report(spark)
     standard = codes.standardize(inputs)
@@ -65,5 +67,5 @@ def run_feature_job(
     about_errors = {"Errors per reading": partial(describe_numeric, instants.reduced(axis), ERROR_CODES)}
     dataset, _ = concurrently(spark, [build, partial(report.add, about_errors)])
     about_dataset = {"First rows": partial(preview, dataset, [*KEYS, "failure"])}
-    concurrently(spark, [partial(write_dataset, dataset, out), partial(report.add, about_dataset)])
+    concurrently(spark, [partial(write_dataset, dataset, out, compress), partial(report.add, about_dataset)])
     return FeatureJobResult(dataset, report)

@@ -1,5 +1,6 @@
 """The whole jobs, from files to files. Broken files and lines are made up for the tests."""
 
+import gzip
 import os
 from datetime import date
 from unittest.mock import patch
@@ -46,6 +47,18 @@ def test_the_feature_job_goes_from_csv_to_csv(spark, unruly_dir, tmp_path, capsy
     assert {"Input rows", "Errors per reading", "First rows"} <= set(capsys.readouterr().out.splitlines())
 
 
+def test_the_feature_job_gzips_the_same_lines_that_it_can_write_plain(spark, unruly_dir, tmp_path):
+    inputs = [f"--{kind}={path}" for kind, path in vars(InputPaths.in_folder(unruly_dir)).items()]
+    main(["features", *inputs, "--horizon-bins=7", f"--out={tmp_path}", "--plain"])
+    plain = [part.read_bytes() for part in tmp_path.glob("part-*")]
+    main(["features", *inputs, "--horizon-bins=7", f"--out={tmp_path}"])
+    packed = [part.read_bytes() for part in tmp_path.glob("part-*")]
+    unpacked = [gzip.decompress(part) for part in packed]
+    assert all(part.startswith(b"machineid,datetime,voltmean_3h,") for part in unpacked)
+    assert sorted(b"".join(unpacked).splitlines()) == sorted(b"".join(plain).splitlines())
+    assert sum(map(len, packed)) < sum(map(len, plain)) / 2
+
+
 def test_the_feature_job_reads_the_values_of_the_telemetry_once(spark, unruly_dir, tmp_path):
     stored = []
 
