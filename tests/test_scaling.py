@@ -43,6 +43,10 @@ def shuffles_of(column: str, df) -> int:
     return sum(column in columns for columns in re.findall(r"\) Exchange\nInput (.*)", plan_of(df)))
 
 
+def rows_per_task(df) -> list[int]:
+    return [row["count"] for row in df.groupBy(F.spark_partition_id()).count().collect()]
+
+
 @contextmanager
 def writes_to(path_suffix: str):
     """Gives a function for the rows that were last written to a stored table whose path ends so."""
@@ -57,6 +61,12 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr("fleetwear.operators.sizing.BUSY_ROWS", 50)
 
 
+@pytest.fixture
+def small_files(monkeypatch):
+    """Makes a file hold two rows, so that a scan task gets at most 64."""
+    monkeypatch.setattr("fleetwear.sources.scratch.ROWS_PER_FILE", 2)
+
+
 @pytest.fixture
 def readings(table):
     """200 readings of two machines. The first reports some hours twice, with other values."""
@@ -195,3 +205,9 @@ def test_a_late_reading_rewrites_only_the_clock_windows_that_hold_it(spark, tabl
     assert sorted((row.datetime, row.voltmean_24h) for row in rewritten) == [
         (at(hour), pytest.approx(hour - 14.5)) for hour in range(75, 97, 3)
     ]
+
+
+def test_a_scratch_table_that_one_task_wrote_is_read_by_several(readings, small_files):
+    stored = materialize(readings.coalesce(1))
+    assert max(rows_per_task(stored)) <= 64
+    assert stored.count() == 200 and stored.exceptAll(readings).isEmpty()
