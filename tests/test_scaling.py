@@ -220,3 +220,10 @@ def test_features_are_refreshed_from_a_ledger_read_in_small_tasks(spark, table,
     store.apply(1, late)
     assert max(rows_per_task(ReadingLedger(spark, f"{tmp_path}/readings").totals())) <= 64
     assert assert_same_rows(store.table.read(), sensors.sensor_features(readings.union(late)))
+
+
+def test_bin_statistics_that_one_task_wrote_are_read_by_several(spark, table, tmp_path, small_files):
+    store, telemetry = BinStatsStore(spark, str(tmp_path)), table(ramp(1, range(210)), TELEMETRY)
+    store.create(telemetry)
+    assert max(rows_per_task(store.table.read())) <= 64
+    assert assert_same_rows(store.table.read().drop("last_delivery"), sensors.stats_3h(telemetry)) == 70
