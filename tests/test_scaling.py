@@ -9,6 +9,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from fleetwear.features import events, sensors, sql
@@ -28,7 +29,8 @@ from fleetwear.schemas import DATASET, ERRORS, FAILURES, MAINTENANCE, TELEMETRY
 from fleetwear.sources.scratch import materialize
 from fleetwear.sources.stored import BatchLog
 from fleetwear.streaming import jobs
-from fleetwear.streaming.job import watch_folder
+from fleetwear.streaming.job import feed_to, watch_folder
+from fleetwear.streaming.replay import Replay
 from tests.comparing import assert_same_rows, run_sql
 from tests.faults import Stop, stop_before_writing
 from tests.samples import at, planted_dataset, ramp
@@ -227,3 +229,15 @@ def test_bin_statistics_that_one_task_wrote_are_read_by_several(spark, table, tm
     store.create(telemetry)
     assert max(rows_per_task(store.table.read())) <= 64
     assert assert_same_rows(store.table.read().drop("last_delivery"), sensors.stats_3h(telemetry)) == 70
+
+
+@pytest.mark.parametrize("size, expected", [(7, [[0, 1, 2], [3, 4], [5, 6]]), (1, [[0]]), (0, [])])
+def test_a_replay_deals_rows_without_the_sort_of_a_partitioned_write(spark, tmp_path, size, expected):
+    rows, batches = materialize(spark.range(size, numPartitions=1)), []
+    with patch.object(DataFrameWriter, "partitionBy", side_effect=Stop):
+        replay = Replay(spark, {"numbers": rows})
+
+    def note(_, batch) -> None:
+        batches.append([row.id for row in batch.collect()])
+
+    assert replay.through(feed_to(replay.streams["numbers"], str(tmp_path), note, batches.copy)) == expected
