@@ -57,6 +57,14 @@ def writes_to(path_suffix: str):
         yield lambda: [rows for (log, _, rows), _ in writes.call_args_list if log.path.endswith(path_suffix)][-1]
 
 
+@contextmanager
+def senders_to(spark, *keys: str):
+    """Gives a function for the rows that each task sends to the first shuffle by these keys."""
+    frames = type(spark.range(0))
+    with patch.object(frames, "repartition", autospec=True, side_effect=frames.repartition) as shuffles:
+        yield lambda: rows_per_task(next(call.args[0] for call in shuffles.call_args_list if call.args[2:] == keys))
+
+
 @pytest.fixture
 def as_if_large(monkeypatch):
     """Makes 200 readings need ten tasks, and a machine with over 50 a busy one."""
@@ -70,6 +78,14 @@ def small_files(monkeypatch):
     monkeypatch.setattr("fleetwear.sources.scratch.ROWS_PER_FILE", 2)
 
 
+@pytest.fixture
+def large_split(table, monkeypatch):
+    """600 readings of twenty machines in one file split, which is four times what a task may sort."""
+    monkeypatch.setattr("fleetwear.operators.sizing.ROWS_PER_PASS", 150)
+    monkeypatch.setattr("fleetwear.operators.sizing._UNSORTED_TASKS", 0)
+    return materialize(table([row for machine in range(20) for row in ramp(machine, range(30))], TELEMETRY).coalesce(1))
+
+
 @pytest.fixture
 def readings(table):
     """200 readings of two machines. The first reports some hours twice, with other values."""
@@ -241,3 +257,19 @@ def test_a_replay_deals_rows_without_the_sort_of_a_partitioned_write(spark, tmp_
         batches.append([row.id for row in batch.collect()])
 
     assert replay.through(feed_to(replay.streams["numbers"], str(tmp_path), note, batches.copy)) == expected
+
+
+def test_component_ages_share_out_a_large_split_before_the_shuffle(spark, table, large_split):
+    with senders_to(spark, "machineid", "_block") as sent:
+        ages = events.component_ages(large_split, table([(at(-24), 2, "comp3")], MAINTENANCE))
+    assert sum(sent()) == 601 and max(sent()) <= 300
+    expected = [(n, at(hour), (24 + hour) / 24 if n == 2 else None) for n in range(20) for hour in range(30)]
+    assert sorted((row.machineid, row.datetime, row.comp3) for row in ages.collect()) == expected
+
+
+def test_busy_machines_share_out_a_large_split_before_they_are_averaged(spark, large_split, monkeypatch):
+    monkeypatch.setattr("fleetwear.operators.sizing.BUSY_ROWS", 10)
+    with senders_to(spark, "machineid", "datetime", "_reader") as sent:
+        means = sensors.instant_means(large_split.union(large_split))
+    assert sum(sent()) == 1200 and max(sent()) <= 300
+    assert assert_same_rows(means, large_split.select(*means.columns)) == 600
