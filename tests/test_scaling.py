@@ -13,7 +13,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from fleetwear.features import events, sensors, sql
-from fleetwear.features.table import build_features
+from fleetwear.features.table import build_dataset, build_features
 from fleetwear.incremental import feeds
 from fleetwear.incremental.features import FeatureStore, SensorFeatureStore, differences
 from fleetwear.incremental.ledger import ReadingLedger
@@ -28,6 +28,7 @@ from fleetwear.reliability.precursors import sensor_profile
 from fleetwear.schemas import DATASET, ERRORS, FAILURES, MAINTENANCE, TELEMETRY
 from fleetwear.sources.scratch import materialize
 from fleetwear.sources.stored import BatchLog
+from fleetwear.sources.tables import Inputs
 from fleetwear.streaming import jobs
 from fleetwear.streaming.job import feed_to, watch_folder
 from fleetwear.streaming.replay import Replay
@@ -273,3 +274,13 @@ def test_busy_machines_share_out_a_large_split_before_they_are_averaged(spark, l
         means = sensors.instant_means(large_split.union(large_split))
     assert sum(sent()) == 1200 and max(sent()) <= 300
     assert assert_same_rows(means, large_split.select(*means.columns)) == 600
+
+
+def test_labelled_rows_come_from_a_large_split_that_was_shared_out(spark, table, large_split):
+    logs = table([], ERRORS), table([], MAINTENANCE), table([(at(27), 2, "comp1")] * 2, FAILURES)
+    with senders_to(spark, "machineid") as sent:
+        dataset = build_dataset(Inputs(large_split, *logs, table([], "machineid long")))
+    assert sum(sent()) == 600 and max(sent()) <= 300
+    healthy = [(n, at(hour), "none") for n in range(20) for hour in (24, 27, 30) if (n, hour) != (2, 27)]
+    found = [(row.machineid, row.datetime, row.failure) for row in dataset.collect()]
+    assert sorted(found) == sorted(healthy + [(2, at(27), "comp1")] * 2)
