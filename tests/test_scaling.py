@@ -284,3 +284,13 @@ def test_labelled_rows_come_from_a_large_split_that_was_shared_out(spark, table,
     healthy = [(n, at(hour), "none") for n in range(20) for hour in (24, 27, 30) if (n, hour) != (2, 27)]
     found = [(row.machineid, row.datetime, row.failure) for row in dataset.collect()]
     assert sorted(found) == sorted(healthy + [(2, at(27), "comp1")] * 2)
+
+
+def test_features_of_a_split_that_was_shared_out_are_right(spark, fleet, unruly_dir, monkeypatch):
+    size = fleet.telemetry.count()
+    monkeypatch.setattr("fleetwear.operators.sizing.ROWS_PER_PASS", size // 6)
+    monkeypatch.setattr("fleetwear.operators.sizing._UNSORTED_TASKS", 0)
+    with senders_to(spark, "machineid") as sent:
+        features = build_features(fleet.telemetry, fleet.errors, fleet.maintenance, fleet.machines)
+    assert max(sent()) < 0.75 * size
+    assert assert_same_rows(features, run_sql(unruly_dir, sql.FEATURE_TABLE))
