@@ -24,6 +24,7 @@ from fleetwear.learning.walk_forward import WalkForward
 from fleetwear.operators.joins import prefilter
 from fleetwear.operators.sieve import Sieve
 from fleetwear.operators.ticks import TickAxis
+from fleetwear.profiling.queries import describe_features
 from fleetwear.reliability.precursors import sensor_profile
 from fleetwear.schemas import DATASET, ERRORS, FAILURES, MAINTENANCE, TELEMETRY
 from fleetwear.sources.scratch import materialize
@@ -34,7 +35,7 @@ from fleetwear.streaming.job import feed_to, watch_folder
 from fleetwear.streaming.replay import Replay
 from tests.comparing import assert_same_rows, run_sql
 from tests.faults import Stop, stop_before_writing
-from tests.samples import at, planted_dataset, ramp
+from tests.samples import at, planted_dataset, ramp, write_tables
 
 
 def plan_of(df) -> str:
@@ -294,3 +295,11 @@ def test_features_of_a_split_that_was_shared_out_are_right(spark, fleet, unruly_
         features = build_features(fleet.telemetry, fleet.errors, fleet.maintenance, fleet.machines)
     assert max(sent()) < 0.75 * size
     assert assert_same_rows(features, run_sql(unruly_dir, sql.FEATURE_TABLE))
+
+
+def test_the_feature_summary_counts_a_split_that_was_shared_out_once(spark, large_split, tmp_path):
+    folder = write_tables(tmp_path, {"telemetry": [tuple(row) for row in large_split.collect()]})
+    with senders_to(spark, "machineid") as sent:
+        volts = describe_features(spark, folder).where("column_name = 'voltmean_3h'").first()
+    assert sum(sent()) == 600 and max(sent()) <= 300
+    assert (volts.value_count, volts.p25, volts.p50, volts.p75) == (60, 22, 25, 28)
